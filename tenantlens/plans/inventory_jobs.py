@@ -64,7 +64,7 @@ def build_connection_inventory(spark: SparkSession, tables_dir: str, namespace:
     return table
 
 
-def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace: str,
+def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace: str | None = None,
                                  table: str = "connections") -> DataFrame:
     """Write the inventory over an existing snapshot table, then read the table back.
 
