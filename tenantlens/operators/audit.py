@@ -23,28 +23,38 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(right, cond, how)
 
 
-def duplicate_connections(inventory: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
-    """Groups of two or more distinct connections agreeing on ``keys``; null paths left out."""
-    return (inventory.where(F.col("connection_path").isNotNull())
+def duplicate_connections(connections: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+    """Groups of two or more distinct connections agreeing on ``keys``; null paths left out.
+
+    ``connections`` is any frame of connection rows carrying the keys and
+    connection_id: the inventory, or its connection side alone, which gives the same
+    groups at a fraction of the size since assignments never change them.
+    """
+    return (connections.where(F.col("connection_path").isNotNull())
             .groupBy(*keys)
             .agg(F.count_distinct("connection_id").alias("n_connections"))
             .where(F.col("n_connections") >= 2))
 
 
-def access_mismatches(inventory: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+def access_mismatches(connections: DataFrame, assignments: DataFrame,
+                      keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
     """Principals with partial access to a duplicate group, or different roles within it.
 
-    A principal's role set on a connection is its distinct roles there, null counting
-    as a value. The role sets are built per (connection, principal) before the group
-    keys are attached, so neither a hot connection nor a hot principal is gathered into
-    one task: the first aggregation is keyed by both, the join to the groups can be
-    split by adaptive execution, and the last aggregation is partial.
+    ``connections`` gives the group of each connection (the inventory or its connection
+    side); ``assignments`` gives (connection_id, principal_id, role) rows (the inventory
+    or the assignment set). A principal's role set on a connection is its distinct
+    roles there, null counting as a value.
+
+    The role sets are built per (connection, principal) before group keys are attached,
+    so neither a hot connection nor a hot principal is gathered into one task: the
+    first aggregation is keyed by both, the join to the group members is an inner join
+    that adaptive execution can split, and the last aggregation is partial.
     """
-    groups = duplicate_connections(inventory, keys)
-    members = (inventory.where(F.col("connection_path").isNotNull())
+    groups = duplicate_connections(connections, keys)
+    members = (connections.where(F.col("connection_path").isNotNull())
                .select("connection_id", *keys).distinct())
-    g = groups.alias("g")
     m = members.alias("m")
+    g = groups.alias("g")
     cond = None
     for k in keys:
         part = F.col(f"m.{k}").eqNullSafe(F.col(f"g.{k}"))
@@ -52,7 +62,7 @@ def access_mismatches(inventory: DataFrame, keys: list[str] = DUPLICATE_KEYS) ->
     in_groups = m.join(g, cond, "inner").select(
         "m.connection_id", *[F.col(f"m.{k}").alias(k) for k in keys], "g.n_connections")
 
-    role_sets = (inventory.where(F.col("principal_id").isNotNull())
+    role_sets = (assignments.where(F.col("principal_id").isNotNull())
                  .groupBy("connection_id", "principal_id")
                  .agg(F.struct(F.array_sort(F.collect_set("role")).alias("roles"),
                                F.max(F.col("role").isNull()).alias("has_null")).alias("role_set")))
@@ -86,7 +96,7 @@ def canonical_path(path: str | Column) -> Column:
 NEAR_KEYS = ["connection_type", "connectivity_type", "gateway_id", "path_key"]
 
 
-def near_duplicate_connections(inventory: DataFrame) -> DataFrame:
+def near_duplicate_connections(connections: DataFrame) -> DataFrame:
     """Connections pointing at one target under different spellings of the path.
 
     Connections are grouped by type, connectivity, gateway (null equal to null) and the
@@ -96,7 +106,7 @@ def near_duplicate_connections(inventory: DataFrame) -> DataFrame:
     with the connections under that spelling and in the whole group, so no group is
     ever gathered into an array.
     """
-    conns = (inventory.where(F.col("connection_path").isNotNull())
+    conns = (connections.where(F.col("connection_path").isNotNull())
              .select("connection_id", "connection_type", "connectivity_type", "gateway_id",
                      "connection_path")
              .withColumn("path_key", canonical_path("connection_path")))

@@ -34,6 +34,23 @@ def access_report(connections: DataFrame, principals: DataFrame) -> DataFrame:
     )
 
 
+def named_access_report(connections: DataFrame, names: DataFrame) -> DataFrame:
+    """The report with fresh names: the inventory's own principal_id, and its name.
+
+    ``names`` maps principal_id to principal_name, one row per id (a resolved
+    principals table, or directory names). Every inventory row gives exactly one row.
+    """
+    c = connections.alias("c")
+    n = names.select("principal_id", "principal_name").alias("n")
+    joined = c.join(n, F.col("c.principal_id") == F.col("n.principal_id"), "left")
+    return joined.select(
+        *[F.col(f"c.{name}") for name in ACCESS_REPORT_COLUMNS[:7]],
+        F.col("c.principal_type"),
+        F.col("n.principal_name"),
+        F.col("c.role"),
+    )
+
+
 def report_name_coverage(report: DataFrame) -> DataFrame:
     """Per connection type: report rows, rows with a principal, rows with a name, and the share."""
     agg = report.groupBy("connection_type").agg(

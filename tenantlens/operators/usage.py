@@ -103,15 +103,21 @@ def connections_of_principal(inventory: DataFrame, principal: str | None = None)
                  sorted_set("role").alias("roles")))
 
 
-def connection_owner_names(inventory: DataFrame, principals: DataFrame) -> DataFrame:
-    """Each connection's owners by id and by resolved name; no owners gives empty arrays."""
-    owners = (inventory.where((F.col("role") == OWNER) & F.col("principal_id").isNotNull())
+def connection_owner_names(connections: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:
+    """Each connection's owners by id and by resolved name; no owners gives empty arrays.
+
+    ``connections`` lists the connections to report (any frame with connection_id,
+    such as the inventory or its connection side), ``assignments`` holds
+    (connection_id, principal_id, role) rows and ``names`` maps principal_id to
+    principal_name. Owners of connections not in ``connections`` are left out.
+    """
+    owners = (assignments.where((F.col("role") == OWNER) & F.col("principal_id").isNotNull())
               .select("connection_id", "principal_id").distinct())
-    named = owners.join(principals.select("principal_id", "principal_name"), "principal_id", "left")
+    named = owners.join(names.select("principal_id", "principal_name"), "principal_id", "left")
     per_conn = (named.groupBy("connection_id")
                 .agg(sorted_set("principal_id").alias("owner_ids"),
                      sorted_set("principal_name").alias("owner_names")))
-    every = inventory.select("connection_id").distinct()
+    every = connections.select("connection_id").distinct()
     empty = F.array().cast("array<string>")
     return (every.join(per_conn, "connection_id", "left")
             .select("connection_id",

@@ -15,6 +15,11 @@ from tenantlens.sources.catalog import create_namespace, list_tables, publish_vi
 REPORT_VIEW = "connections_principals_view"
 
 
+def _directory_names(ex: Exports) -> DataFrame:
+    """Directory name by principal_id: what resolving any inventory id yields."""
+    return pr.directory_names(ex.table("directory_objects")).withColumnRenamed("id", "principal_id")
+
+
 def resolve_principal_names(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the inventory as ``connections``, then resolve its principals from the stored
     table and store them as ``principals``. No id is collected to the driver."""
@@ -54,9 +59,7 @@ def list_workspace_tables(spark: SparkSession, tables_dir: str, namespace: str |
 def report_name_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per connection type: how many access-report rows carry a principal name."""
     ex = Exports(spark, tables_dir)
-    inventory = ex.inventory()
-    principals = pr.resolve_principal_names(inventory, ex.table("directory_objects"))
-    return rp.report_name_coverage(rp.access_report(inventory, principals))
+    return rp.report_name_coverage(rp.named_access_report(ex.inventory(), _directory_names(ex)))
 
 
 def unresolved_principals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,16 +116,13 @@ def principal_access_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -
     ex = Exports(spark, tables_dir)
     inventory = ex.inventory()
     counts = usage.principal_access_counts(inventory)
-    names = pr.directory_names(ex.table("directory_objects")).withColumnRenamed("id", "principal_id")
-    return usage.principal_access_top_k(counts, names, k)
+    return usage.principal_access_top_k(counts, _directory_names(ex), k)
 
 
 def connection_owner_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each connection's owners by id and by resolved name."""
     ex = Exports(spark, tables_dir)
-    inventory = ex.inventory()
-    principals = pr.resolve_principal_names(inventory, ex.table("directory_objects"))
-    return usage.connection_owner_names(inventory, principals)
+    return usage.connection_owner_names(ex.connections(), ex.assignments(), _directory_names(ex))
 
 
 def connections_without_owner(spark: SparkSession, tables_dir: str) -> DataFrame:

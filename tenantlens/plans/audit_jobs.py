@@ -10,18 +10,19 @@ from tenantlens.plans.common import Exports, store
 
 def duplicate_connections(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Store and return the groups of distinct connections pointing at the same target."""
-    _, table = store(audit.duplicate_connections(Exports(spark, tables_dir).inventory()),
+    _, table = store(audit.duplicate_connections(Exports(spark, tables_dir).connections()),
                      namespace, "duplicate_connections")
     return table
 
 
 def access_mismatches(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Store and return principals with partial access or differing roles in a duplicate group."""
-    _, table = store(audit.access_mismatches(Exports(spark, tables_dir).inventory()),
+    ex = Exports(spark, tables_dir)
+    _, table = store(audit.access_mismatches(ex.connections(), ex.assignments()),
                      namespace, "access_mismatches")
     return table
 
 
 def near_duplicate_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections pointing at one target under different spellings of the path."""
-    return audit.near_duplicate_connections(Exports(spark, tables_dir).inventory())
+    return audit.near_duplicate_connections(Exports(spark, tables_dir).connections())

@@ -161,8 +161,9 @@ def test_access_mismatch_findings(spark):
             ("c1", *base, "mixed", "Owner"), ("c2", *base, "mixed", "User"),
             ("c1", *base, "nulls", None), ("c2", *base, "nulls", "User"),
             ("c1", *base, None, None)]
+    inventory = spark.createDataFrame(rows, cols)
     got = {(r.principal_id, r.finding, r.n_with_access)
-           for r in audit.access_mismatches(spark.createDataFrame(rows, cols)).collect()}
+           for r in audit.access_mismatches(inventory, inventory).collect()}
     assert got == {("partial", "partial_access", 1), ("mixed", "role_mismatch", 2), ("nulls", "role_mismatch", 2)}
 
 
@@ -224,5 +225,5 @@ def test_owner_names_and_no_owner(spark):
         "connection_id string, principal_id string, role string")
     principals = spark.createDataFrame([("a", "Ann"), ("b", None)], "principal_id string, principal_name string")
     got = {r.connection_id: (r.owner_ids, r.owner_names, r.n_owners)
-           for r in usage.connection_owner_names(inv_df, principals).collect()}
+           for r in usage.connection_owner_names(inv_df, inv_df, principals).collect()}
     assert got == {"c1": (["a", "b"], ["Ann"], 2), "c2": ([], [], 0), "c3": ([], [], 0)}
