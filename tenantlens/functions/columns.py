@@ -63,6 +63,19 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def pin_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns that later filters cannot copy back into their own condition.
+
+    A filter on a computed column is normally pushed below the projection that computes
+    it, with the expression substituted into the filter, so an expensive expression
+    (a JSON parse, a rule chain) would run once for the filter and again for the
+    output. Columns produced by a generator are not substituted, so the columns are
+    emitted through a one-element ``inline`` and computed once per row.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def tag_parent(df: DataFrame, column: str, value) -> DataFrame:
     """Stamp a constant parent key on every child row, replacing any such column."""
     return df.withColumn(column, F.lit(value))

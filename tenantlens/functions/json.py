@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import pin_columns
+
 
 def with_single_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the variant parsed from ``text`` when it holds exactly one JSON value.
@@ -19,7 +21,8 @@ def with_single_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
     text is parsed inside an array with a trailing sentinel, twice with two different
     sentinels. Only when both arrays end exactly with their sentinel was the whole text
     one JSON value (surrounding white space aside). The parses sit in their own
-    projection so each runs once per row.
+    projection and the result is pinned, so each runs once per row even when later
+    filters test the parsed value.
     """
     w0, w1 = f"_{out}_w0", f"_{out}_w1"
     parsed = df.withColumns({
@@ -32,8 +35,8 @@ def with_single_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
         & F.try_variant_get(w0, "$[2]", "variant").isNull()
         & F.try_variant_get(w1, "$[2]", "variant").isNull()
     )
-    return (parsed.withColumn(out, F.when(whole, F.try_variant_get(w0, "$[0]", "variant")))
-            .drop(w0, w1))
+    root = F.when(whole, F.try_variant_get(w0, "$[0]", "variant"))
+    return pin_columns(parsed, {out: root}).drop(w0, w1)
 
 
 def json_kind(value: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import pin_columns
 from tenantlens.functions.json import as_array, as_string, field, json_kind, with_single_json_value
 
 # Principal types and roles a deployment-pipeline role grant accepts.
@@ -98,15 +99,18 @@ def validate_grants(df: DataFrame, column: str = "payload", types=GRANT_TYPES, r
     messages = dict(GRANT_MESSAGES)
     messages["R8"] = f"'principal.type' is not one of {', '.join(types)}"
     messages["R11"] = f"'role' is not one of {', '.join(roles)}"
-    checked = parts.withColumn("error_rule", _first_failure(rules))
-    checked = checked.withColumn("error_message", _message(F.col("error_rule"), messages))
-    checked = checked.withColumn("is_valid", F.col("error_rule").isNull())
+    checked = parts.withColumn("_rule", _first_failure(rules))
+    rule = F.col("_rule")
+    outputs = {
+        "is_valid": rule.isNull(),
+        "error_rule": rule,
+        "error_message": _message(rule, messages),
+    }
     if keep_fields:
-        checked = checked.withColumns({
-            "grant_principal_id": F.when(F.col("is_valid"), as_string(pid)),
-            "grant_principal_type": F.when(F.col("is_valid"), as_string(ptype)),
-        })
-    return checked.drop("_root", "_principal", "_role", "_pid", "_ptype")
+        outputs["grant_principal_id"] = F.when(rule.isNull(), as_string(pid))
+        outputs["grant_principal_type"] = F.when(rule.isNull(), as_string(ptype))
+    checked = pin_columns(checked, outputs)
+    return checked.drop("_root", "_principal", "_role", "_pid", "_ptype", "_rule")
 
 
 def _stage_failure(stage: Column, index: Column) -> Column:
@@ -157,15 +161,16 @@ def validate_specs(df: DataFrame, column: str = "payload") -> DataFrame:
     ]
     checked = parts.withColumn("_rule", _first_failure(rules))
     stage_rule = F.col("_rule") == "stage"
-    checked = checked.withColumns({
-        "error_rule": F.when(stage_rule, bad["rule"]).otherwise(F.col("_rule")),
-        "error_stage": F.when(stage_rule, bad["stage"]).cast("int"),
+    error_rule = F.when(stage_rule, bad["rule"]).otherwise(F.col("_rule"))
+    error_stage = F.when(stage_rule, bad["stage"]).cast("int")
+    text = _message(error_rule, SPEC_MESSAGES)
+    checked = pin_columns(checked, {
         "is_valid": F.col("_rule").isNull(),
+        "error_rule": error_rule,
+        "error_stage": error_stage,
+        "error_message": F.when(error_stage.isNotNull(), F.concat(
+            F.lit("stage "), error_stage.cast("string"), F.lit(": "), text)).otherwise(text),
     })
-    text = _message(F.col("error_rule"), SPEC_MESSAGES)
-    checked = checked.withColumn("error_message", F.when(
-        F.col("error_stage").isNotNull(),
-        F.concat(F.lit("stage "), F.col("error_stage").cast("string"), F.lit(": "), text)).otherwise(text))
     return checked.drop("_root", "_name", "_desc", "_stages_v", "_stages", "_bad_stage", "_rule")
 
 

@@ -141,3 +141,11 @@ def test_validators_stay_in_one_stage_without_python(grants, specs):
         plan = plan_df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_filters_on_verdicts_do_not_repeat_the_parse(grants, specs):
+    for checked in (validate_grants(grants, keep_fields=True), validate_specs(specs)):
+        accepted, rejected = split_valid(checked)
+        for df in (accepted, rejected):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("parseJson") == 2, plan
