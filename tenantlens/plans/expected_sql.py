@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the export tables.
+"""Expected results of the jobs as SQL, written for DuckDB over the export tables.
 
 Each job whose result plain SQL can state has its own ``sql/<job>.sql`` file. Shared
 building blocks (the latest listing, the assignment set, the inventory, the validated
@@ -56,6 +56,6 @@ def compose(text: str) -> str:
     return f"WITH {prefix}\n{body}"
 
 
-def reference_sql() -> dict[str, str]:
-    """Every job's reference statement, by job name."""
+def expected_sql() -> dict[str, str]:
+    """Every job's expected-result statement, by job name."""
     return {p.stem: compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,8 +1,9 @@
 """A SparkSession configured for these jobs.
 
 Adaptive execution re-plans joins and partition counts from the sizes it observes:
-it turns a join into a broadcast only when the measured side is small, splits skewed
-join partitions, and coalesces small shuffle partitions. Timestamps are handled in
+it turns a join into a broadcast only when the measured side is small (static,
+estimate-based broadcasting is off), splits skewed join partitions, and coalesces
+small shuffle partitions. Timestamps are handled in
 UTC. On a cluster, ``spark.checkpoint.dir`` must name storage all executors share.
 """
 
@@ -14,6 +15,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast only what adaptive execution has measured: the planner's static
+    # estimates come from compressed file sizes and are no bound on the real size.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
