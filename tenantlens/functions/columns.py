@@ -76,6 +76,26 @@ def pin_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
+def project_keys(df: DataFrame, key: str) -> DataFrame:
+    """One key column, repeats and nulls kept, never collected."""
+    return df.select(key)
+
+
+def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not null; empty strings are kept."""
+    return df.where(F.col(key).isNotNull())
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; absent columns become null."""
+    if not frames:
+        raise ValueError("union_all needs at least one frame")
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result
+
+
 def tag_parent(df: DataFrame, column: str, value) -> DataFrame:
     """Stamp a constant parent key on every child row, replacing any such column."""
     return df.withColumn(column, F.lit(value))

@@ -27,6 +27,15 @@ def scan_connections(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return spark.read.schema(schemas.CONNECTION_LISTING).format(fmt).load(path)
 
 
+def scan_pipelines(spark: SparkSession, path: str) -> DataFrame:
+    """Created-pipeline documents stored as JSON files (one document per line).
+
+    Read with the declared created-pipeline schema; keeps id, name and description.
+    """
+    return (spark.read.schema(schemas.CREATED_PIPELINE_DOC).json(path)
+            .select("id", "displayName", "description"))
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a stored table by path."""
     return spark.read.format(fmt).load(path)

@@ -227,3 +227,31 @@ def test_owner_names_and_no_owner(spark):
     got = {r.connection_id: (r.owner_ids, r.owner_names, r.n_owners)
            for r in usage.connection_owner_names(inv_df, inv_df, principals).collect()}
     assert got == {"c1": (["a", "b"], ["Ann"], 2), "c2": ([], [], 0), "c3": ([], [], 0)}
+
+
+def test_keys_helpers_keep_repeats_and_empty_strings(spark):
+    from tenantlens.functions.columns import drop_null_keys, project_keys
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("", 4)], "principal_id string, n int")
+    assert sorted(r.principal_id or "<null>" for r in project_keys(df, "principal_id").collect()) == [
+        "", "<null>", "a", "a"]
+    assert sorted(r.principal_id for r in drop_null_keys(df, "principal_id").collect()) == ["", "a", "a"]
+
+
+def test_union_all_aligns_many_frames(spark):
+    from tenantlens.functions.columns import union_all
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2)], "s string, n int")
+    c = spark.createDataFrame([(3,), (3,)], "n int")
+    got = sorted((r.n, r.s) for r in union_all([a, b, c]).collect())
+    assert got == [(1, "x"), (2, "y"), (3, None), (3, None)]
+    with pytest.raises(ValueError):
+        union_all([])
+
+
+def test_scan_pipelines_reads_declared_schema(spark, tmp_path):
+    from tenantlens.sources.exports import scan_pipelines
+    path = tmp_path / "created.json"
+    path.write_text('{"id":"p1","displayName":"A","description":"d","stages":[{"id":"s","isPublic":true}],'
+                    '"extra":1}\n{"id":"p2","displayName":"\\u00e9","description":null}\n')
+    got = sorted(tuple(r) for r in scan_pipelines(spark, str(path)).collect())
+    assert got == [("p1", "A", "d"), ("p2", "é", None)]
