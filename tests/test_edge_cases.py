@@ -232,8 +232,8 @@ def test_owner_names_and_no_owner(spark):
 def test_keys_helpers_keep_repeats_and_empty_strings(spark):
     from tenantlens.functions.columns import drop_null_keys, project_keys
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("", 4)], "principal_id string, n int")
-    assert sorted(r.principal_id or "<null>" for r in project_keys(df, "principal_id").collect()) == [
-        "", "<null>", "a", "a"]
+    keys = [r.principal_id for r in project_keys(df, "principal_id").collect()]
+    assert sorted(k if k is not None else "<null>" for k in keys) == ["", "<null>", "a", "a"]
     assert sorted(r.principal_id for r in drop_null_keys(df, "principal_id").collect()) == ["", "a", "a"]
 
 
