@@ -133,3 +133,33 @@ def connections_without_owner(inventory: DataFrame) -> DataFrame:
                  F.count_if(F.col(ASSIGNED)).alias("n_assignments"))
             .where(~F.col("_owned"))
             .select("connection_id", "n_assignments"))
+
+
+def weakly_protected_connections(connections: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Connections with weak protection, and how many principals can use them.
+
+    A connection row is weak when its encryption is anything but ``Encrypted`` (an
+    unknown setting included), its credentials are ``Anonymous``, or the connection
+    test is skipped. ``reasons`` lists which, in that order. Counts come from the
+    assignment rows: distinct principals, and distinct principals holding Owner. The
+    counts are aggregated per connection before the join, keyed first by (connection,
+    principal), so a heavily shared connection is reduced before it meets one task.
+    """
+    not_encrypted = ~F.coalesce(F.col("connection_encryption") == "Encrypted", F.lit(False))
+    anonymous = F.coalesce(F.col("credential_type") == "Anonymous", F.lit(False))
+    test_skipped = F.coalesce(F.col("skip_test_connection"), F.lit(False))
+    reasons = F.array_compact(F.array(F.when(not_encrypted, F.lit("not_encrypted")),
+                                      F.when(anonymous, F.lit("anonymous_credentials")),
+                                      F.when(test_skipped, F.lit("test_skipped"))))
+    weak = (connections.where(not_encrypted | anonymous | test_skipped)
+            .select("connection_id", "connection_name", "connection_type", "connectivity_type",
+                    reasons.alias("reasons")))
+    owner = F.when(F.col("role") == OWNER, F.col("principal_id"))
+    counts = (assignments.where(F.col("principal_id").isNotNull())
+              .groupBy("connection_id")
+              .agg(F.count_distinct("principal_id").alias("n_principals"),
+                   F.count_distinct(owner).alias("n_owners")))
+    return (weak.join(counts, "connection_id", "left")
+            .select("connection_id", "connection_name", "connection_type", "connectivity_type", "reasons",
+                    F.coalesce("n_principals", F.lit(0)).alias("n_principals"),
+                    F.coalesce("n_owners", F.lit(0)).alias("n_owners")))

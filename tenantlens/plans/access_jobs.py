@@ -136,6 +136,12 @@ def connections_of_principal(spark: SparkSession, tables_dir: str, principal: st
     return usage.connections_of_principal(Exports(spark, tables_dir).inventory(), principal)
 
 
+def weakly_protected_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unencrypted, anonymous or untested connections, with how many principals can use them."""
+    ex = Exports(spark, tables_dir)
+    return usage.weakly_protected_connections(ex.connections(), ex.assignments())
+
+
 def gateway_connection_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections, assignments and principals that depend on each gateway."""
     return usage.gateway_connection_load(Exports(spark, tables_dir).inventory(marked=True))
