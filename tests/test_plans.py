@@ -31,3 +31,48 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
         assert "fetched_at" not in line and "fetch_seq" not in line
     # Rows without a principal cannot count, so the unassigned-connection branch is gone.
     assert "LeftAnti" not in plan
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_connection_is_split_in_the_inventory_join(spark):
+    from pyspark.sql import functions as F
+
+    from tenantlens import schemas
+    from tenantlens.operators import inventory as inv
+
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        conns = spark.range(1000).select(F.concat(F.lit("c"), F.col("id").cast("string")).alias("connection_id"))
+        for c in inv.CONNECTION_COLUMNS[1:]:
+            conns = conns.withColumn(c, F.lit(None).cast(schemas.CONNECTION_LISTING[c].dataType))
+        # A third of all assignments sit on connection c0.
+        assign = spark.range(60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("c0"))
+             .otherwise(F.concat(F.lit("c"), (F.col("id") % 1000).cast("string"))).alias("connection_id"),
+            F.concat(F.lit("a"), F.col("id").cast("string")).alias("connection_role_assignment_id"),
+            F.concat(F.lit("p"), (F.col("id") % 97).cast("string")).alias("principal_id"),
+            F.lit("User").alias("principal_type"), F.lit("User").alias("role")).distinct()
+        split = inv.attach_assignments(conns, assign)
+        rows = split.collect()
+        assert len(rows) == 60000
+        assert "SortMergeJoin(skew=true)" in physical_plan(split)
+        plain = conns.join(assign, "connection_id", "left")
+        assert len(plain.collect()) == 60000
+        assert "skew=true" not in physical_plan(plain)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
