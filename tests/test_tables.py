@@ -70,3 +70,21 @@ def test_view_follows_rewrites_and_listing(spark):
     spark.range(1).createOrReplaceTempView("some_temp_view")
     names = sorted(r.table_name for r in list_tables(spark, ns).collect())
     assert names == ["connections", "connections_principals_view", "principals"]
+
+
+def test_inventory_and_upsert_reruns_change_nothing(spark, odd_dir):
+    from tenantlens.plans import access_jobs, inventory_jobs
+    from tests.compare import norm
+
+    def rows(df):
+        return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=str)
+
+    ns = create_namespace(spark)
+    first = rows(inventory_jobs.build_connection_inventory(spark, odd_dir, ns))
+    second = rows(inventory_jobs.build_connection_inventory(spark, odd_dir, ns))
+    assert first == second
+    merged = rows(access_jobs.upsert_principal_names(spark, odd_dir, ns))
+    again = rows(access_jobs.upsert_principal_names(spark, odd_dir, ns))
+    assert merged == again
+    sources = {r[2] for r in merged}
+    assert sources <= {"directory", "cache", "none"} and "directory" in sources
