@@ -114,3 +114,21 @@ def test_listing_upsert_matches_latest_listing(spark, odd_dir, n_files):
     run([state_tables.start_listing_upsert(spark, source, ns, checkpoint, max_files_per_trigger=2)])
     want = latest_listing(spark.read.parquet(f"{odd_dir}/connection_listing.parquet"))
     assert rows(spark.table(f"{ns}.connections_current")) == rows(want)
+
+
+def test_session_defaults_build_and_rocksdb_state_runs(spark, odd_dir):
+    from tenantlens.session import DEFAULTS
+    provider = DEFAULTS["spark.sql.streaming.stateStore.providerClass"]
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    try:
+        source, files = staged_source(f"{odd_dir}/assignment_rows.parquet", "assignment_rows", 2)
+        release(files, source, 2)
+        ns = create_namespace(spark)
+        run([state_tables.start_assignment_ingest(spark, source, ns, tempfile.mkdtemp(prefix="stream-ckpt-"))])
+        n = spark.table(f"{ns}.assignments").count()
+        distinct = spark.read.parquet(f"{odd_dir}/assignment_rows.parquet").select(
+            "connection_id", "connection_role_assignment_id", "principal_id", "principal_type", "role").distinct().count()
+        assert n == distinct
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
