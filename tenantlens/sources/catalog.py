@@ -70,7 +70,8 @@ def write_snapshot(df: DataFrame, namespace: str, table: str, fmt: str = "parque
 
     The rows go to a new version folder beside the table's earlier versions; only when
     that write has succeeded is the table pointed at it. Readers see the old snapshot
-    or the new one, never a mix. Earlier version folders are left in place for the
+    or the new one, never a mix. A snapshot may add columns after the existing ones;
+    any other schema change is refused. Earlier version folders are left in place for the
     storage's retention policy to expire.
     """
     spark = df.sparkSession
@@ -79,10 +80,15 @@ def write_snapshot(df: DataFrame, namespace: str, table: str, fmt: str = "parque
     version = f"{root}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(version)
     if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
-            raise ValueError(f"{name} has schema {current.simpleString()}, "
-                             f"the new snapshot {df.schema.simpleString()}")
+        current = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+        new = [(f.name, f.dataType) for f in df.schema.fields]
+        if new[:len(current)] != current:
+            raise ValueError(f"{name} has columns {current}; a snapshot may only add columns "
+                             f"after them, not {new}")
+        added = df.schema.fields[len(current):]
+        if added:
+            spec = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({spec})")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:

@@ -46,11 +46,14 @@ def test_failed_write_leaves_old_snapshot(spark):
     assert values(spark.table(name)) == [7]
 
 
-def test_schema_change_is_refused(spark):
+def test_schema_may_only_grow_at_the_end(spark):
     ns = create_namespace(spark)
-    write_snapshot(frame(spark, 0, 2), ns, "t")
+    name = write_snapshot(frame(spark, 0, 2), ns, "t")
     with pytest.raises(ValueError):
-        write_snapshot(frame(spark, 0, 2).withColumn("extra", F.lit(1)), ns, "t")
+        write_snapshot(frame(spark, 0, 2).select("v", "k"), ns, "t")
+    write_snapshot(frame(spark, 5, 2).withColumn("extra", F.lit("x")), ns, "t")
+    assert spark.table(name).columns == ["k", "v", "extra"]
+    assert sorted((r.v, r.extra) for r in spark.table(name).collect()) == [(5, "x"), (6, "x")]
 
 
 def test_view_follows_rewrites_and_listing(spark):
@@ -83,6 +86,7 @@ def test_inventory_and_upsert_reruns_change_nothing(spark, odd_dir):
     first = rows(inventory_jobs.build_connection_inventory(spark, odd_dir, ns))
     second = rows(inventory_jobs.build_connection_inventory(spark, odd_dir, ns))
     assert first == second
+    access_jobs.resolve_principal_names(spark, odd_dir, ns)
     merged = rows(access_jobs.upsert_principal_names(spark, odd_dir, ns))
     again = rows(access_jobs.upsert_principal_names(spark, odd_dir, ns))
     assert merged == again
