@@ -138,3 +138,26 @@ def grants_for_unknown_deployments(checked_grants: DataFrame, created: DataFrame
     return (checked_grants.where(F.col("is_valid") & F.col("pipeline_id").isNotNull())
             .join(known, "pipeline_id", "left_anti")
             .select("grant_id", "pipeline_id", "submitted_at"))
+
+
+def deployment_admin_coverage(created: DataFrame, checked_grants: DataFrame) -> DataFrame:
+    """Per created pipeline: who would administer it, by principal type.
+
+    Counts the distinct (principal id, type) pairs of valid grant requests targeting
+    each created pipeline, split by type. ``only_users`` flags pipelines whose
+    administrators are all individual users: such access leaves with the person.
+    Pipelines without any valid grant show zeros.
+    """
+    pipelines = (scan_created_deployments(created).where(F.col("pipeline_id").isNotNull())
+                 .groupBy("pipeline_id").agg(F.min("pipeline_name").alias("pipeline_name")))
+    grants = distinct_valid_grants(checked_grants)
+    per_pipeline = (grants.groupBy("pipeline_id")
+                    .agg(F.count(F.lit(1)).alias("n_admins"),
+                         F.count_if(F.col("principal_type") == "User").alias("n_users"),
+                         F.count_if(F.col("principal_type") == "Group").alias("n_groups"),
+                         F.count_if(F.col("principal_type") == "ServicePrincipal").alias("n_service_principals")))
+    counts = ["n_admins", "n_users", "n_groups", "n_service_principals"]
+    joined = pipelines.join(per_pipeline, "pipeline_id", "left")
+    return (joined.select("pipeline_id", "pipeline_name",
+                          *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+            .withColumn("only_users", (F.col("n_admins") > 0) & (F.col("n_users") == F.col("n_admins"))))

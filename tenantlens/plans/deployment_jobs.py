@@ -158,3 +158,9 @@ def grants_for_unknown_deployments(spark: SparkSession, tables_dir: str) -> Data
     """Valid grant requests whose target pipeline was never created."""
     ex = Exports(spark, tables_dir)
     return dep.grants_for_unknown_deployments(_checked_grants(spark, tables_dir), ex.table("created_pipelines"))
+
+
+def deployment_admin_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per created pipeline, its prospective administrators by type; user-only ones flagged."""
+    ex = Exports(spark, tables_dir)
+    return dep.deployment_admin_coverage(ex.table("created_pipelines"), _checked_grants(spark, tables_dir))
