@@ -110,8 +110,10 @@ def test_listing_upsert_matches_latest_listing(spark, odd_dir, n_files):
     source, files = staged_source(f"{odd_dir}/connection_listing.parquet", "connection_listing", n_files)
     ns = create_namespace(spark)
     checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-")
-    release(files, source, n_files)
+    release(files, source, (n_files + 1) // 2)
     run([state_tables.start_listing_upsert(spark, source, ns, checkpoint, max_files_per_trigger=2)])
+    release(files, source, n_files)
+    run([state_tables.start_listing_upsert(spark, source, ns, checkpoint, max_files_per_trigger=1)])
     want = latest_listing(spark.read.parquet(f"{odd_dir}/connection_listing.parquet"))
     assert rows(spark.table(f"{ns}.connections_current")) == rows(want)
 
