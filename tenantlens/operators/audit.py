@@ -119,3 +119,26 @@ def near_duplicate_connections(connections: DataFrame) -> DataFrame:
     return (_null_safe_join(spellings.alias("s"), groups.alias("g"), NEAR_KEYS, "inner")
             .select(*[F.col(f"s.{k}").alias(k) for k in NEAR_KEYS], "s.connection_path",
                     "s.n_connections", "g.group_connections", "g.n_spellings"))
+
+
+ACCESS_KEYS = ["connection_id", "principal_id", "principal_type", "role"]
+
+
+def access_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Access rows that appeared or disappeared between two inventory snapshots.
+
+    An access row is a distinct (connection, principal id, principal type, role) of an
+    inventory row with a principal. Both snapshots are tagged and grouped once on the
+    four keys (nulls group together), so no join and no pairing of rows is needed;
+    ``change`` is ``added`` or ``removed``.
+    """
+    def side(df: DataFrame, old: bool) -> DataFrame:
+        return (df.where(F.col("principal_id").isNotNull()).select(*ACCESS_KEYS)
+                .withColumn("_old", F.lit(old)).withColumn("_new", F.lit(not old)))
+
+    both = (side(older, True).unionByName(side(newer, False))
+            .groupBy(*ACCESS_KEYS)
+            .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")))
+    change = F.when(~F.col("_old"), "added").when(~F.col("_new"), "removed")
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*ACCESS_KEYS, "change"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.functions.columns import rename_columns
+from tenantlens.operators import audit
 from tenantlens.operators import export_quality as quality
 from tenantlens.operators import inventory as inv
 from tenantlens.operators import principals as pr
@@ -78,6 +79,24 @@ def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace
     return spark.table(name)
 
 
+def inventory_access_changes(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                             table: str = "connections") -> DataFrame:
+    """Rebuild the stored inventory and report the access rows it gained or lost.
+
+    The changes against the stored snapshot (none stored counts as empty) are written
+    to ``access_changes`` first; only then is the new inventory swapped in. A run that
+    stops between the two leaves the old snapshot, and a rerun reports the same
+    changes.
+    """
+    ns = create_namespace(spark, namespace)
+    name = f"{ns}.{table}"
+    newer = Exports(spark, tables_dir).inventory()
+    older = spark.table(name) if spark.catalog.tableExists(name) else newer.limit(0)
+    changes = write_snapshot(audit.access_changes(older, newer), ns, "access_changes")
+    write_snapshot(newer, ns, table)
+    return spark.table(changes)
+
+
 def distinct_principal_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct principal ids of the inventory, one null included when present."""
     return pr.distinct_keys(Exports(spark, tables_dir).inventory(), "principal_id")

@@ -255,3 +255,14 @@ def test_scan_pipelines_reads_declared_schema(spark, tmp_path):
                     '"extra":1}\n{"id":"p2","displayName":"\\u00e9","description":null}\n')
     got = sorted(tuple(r) for r in scan_pipelines(spark, str(path)).collect())
     assert got == [("p1", "A", "d"), ("p2", "é", None)]
+
+
+def test_access_changes_with_null_keys(spark):
+    cols = "connection_id string, principal_id string, principal_type string, role string"
+    older = spark.createDataFrame([("c1", "p1", "User", None), ("c1", "p2", "User", "Owner"),
+                                   ("c1", "p2", "User", "Owner"), ("c2", None, None, None)], cols)
+    newer = spark.createDataFrame([("c1", "p1", "User", None), ("c1", "p2", "User", "User"),
+                                   ("c3", "p3", None, "Owner")], cols)
+    got = sorted((tuple(r)) for r in audit.access_changes(older, newer).collect())
+    assert got == [("c1", "p2", "User", "Owner", "removed"), ("c1", "p2", "User", "User", "added"),
+                   ("c3", "p3", None, "Owner", "added")]

@@ -92,3 +92,15 @@ def test_inventory_and_upsert_reruns_change_nothing(spark, odd_dir):
     assert merged == again
     sources = {r[2] for r in merged}
     assert sources <= {"directory", "cache", "none"} and "directory" in sources
+
+
+def test_access_changes_job_first_run_adds_all_then_nothing(spark, odd_dir):
+    from tenantlens.plans import inventory_jobs
+
+    ns = create_namespace(spark)
+    first = inventory_jobs.inventory_access_changes(spark, odd_dir, ns)
+    access = spark.table(f"{ns}.connections").where("principal_id IS NOT NULL").select(
+        "connection_id", "principal_id", "principal_type", "role").distinct().count()
+    assert first.count() == access and {r.change for r in first.collect()} == {"added"}
+    second = inventory_jobs.inventory_access_changes(spark, odd_dir, ns)
+    assert second.count() == 0
