@@ -76,3 +76,35 @@ def test_hot_connection_is_split_in_the_inventory_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_principal_is_split_in_the_report_join(spark):
+    from pyspark.sql import functions as F
+
+    from tenantlens.operators import report
+
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        # A third of all inventory rows belong to principal g0, as a tenant-wide group would.
+        inventory = spark.range(60000).select(
+            F.concat(F.lit("c"), (F.col("id") % 5000).cast("string")).alias("connection_id"),
+            *[F.lit("x").alias(c) for c in ["connection_name", "gateway_id", "connectivity_type",
+                                             "connection_path", "connection_type"]],
+            F.when(F.col("id") % 3 == 0, F.lit("g0"))
+             .otherwise(F.concat(F.lit("p"), (F.col("id") % 900).cast("string"))).alias("principal_id"),
+            F.lit("Group").alias("principal_type"), F.lit("User").alias("role"))
+        principals = spark.range(900).select(
+            F.concat(F.lit("p"), F.col("id").cast("string")).alias("principal_id"),
+            F.lit("name").alias("principal_name")).union(
+            spark.createDataFrame([("g0", "All staff")], "principal_id string, principal_name string"))
+        joined = report.access_report(inventory, principals)
+        assert len(joined.collect()) == 60000
+        assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
