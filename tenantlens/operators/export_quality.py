@@ -13,10 +13,11 @@ from tenantlens.schemas import CONNECTION_LISTING
 def repeated_listing_rows(listing: DataFrame) -> DataFrame:
     """Connection ids listed more than once, with how many of their rows differ.
 
-    Shuffled once on connection_id; both aggregation levels reuse that partitioning.
+    Identical rows are counted by an aggregation over all columns, whose map side
+    collapses copies, before the per-connection aggregation.
     """
     cols = [f.name for f in CONNECTION_LISTING.fields]
-    per_row = listing.select(*cols).repartition("connection_id").groupBy(*cols).count()
+    per_row = listing.select(*cols).groupBy(*cols).count()
     return (per_row.groupBy("connection_id")
             .agg(F.sum("count").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_distinct_rows"),
@@ -43,10 +44,13 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
     """Rows fetched earlier than some row that arrived before them (smaller fetch_seq).
 
     The watermark of a row is the greatest fetched_at over all smaller fetch_seq values,
-    a running maximum over the whole export. It is computed without a global sort in
-    one task: fetch_seq is cut into equal-width ranges, each range takes the running
-    maximum of its own rows in a window, and the maxima of earlier ranges (one small row
-    per range) are carried in by a join.
+    a running maximum over the whole export. Rows equal in fetch_seq are copies of one
+    fetch, so the running maximum is taken over distinct fetch_seq values (an
+    aggregation that collapses copies on the map side), without a global sort in one
+    task: fetch_seq is cut into equal-width ranges, each range takes the running
+    maximum of its own values in a window, and the maxima of earlier ranges (one small
+    row per range) are carried in by a join. The late fetch_seq values are then joined
+    back to the rows, so every copy of a late row is reported.
     """
     stats = rows.agg(F.min("fetch_seq").alias("lo"), F.max("fetch_seq").alias("hi"),
                      F.count(F.lit(1)).alias("n")).first()
@@ -57,18 +61,21 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
             F.lit(None).cast("double").alias("lateness_seconds")).limit(0)
     n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_buckets))
-    bucketed = rows.withColumn("_bucket", F.floor((F.col("fetch_seq") - F.lit(stats["lo"])) / F.lit(width)))
+    per_seq = (rows.groupBy("fetch_seq").agg(F.max("fetched_at").alias("_at"))
+               .withColumn("_bucket", F.floor((F.col("fetch_seq") - F.lit(stats["lo"])) / F.lit(width))))
     before = (Window.partitionBy("_bucket").orderBy("fetch_seq")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    local = bucketed.withColumn("_local", F.max("fetched_at").over(before))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max("fetched_at").alias("_bucket_max"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = per_seq.withColumn("_local", F.max("_at").over(before))
+    per_bucket = per_seq.groupBy("_bucket").agg(F.max("_at").alias("_bucket_max"))
     earlier = (per_bucket.withColumn(
         "_carried", F.max("_bucket_max").over(
             Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .select("_bucket", "_carried"))
-    watermark = F.greatest("_local", "_carried")
-    return (local.join(earlier, "_bucket", "left")
-            .withColumn("watermark_at", watermark)
+    late = (local.join(earlier, "_bucket", "left")
+            .withColumn("watermark_at", F.greatest("_local", "_carried"))
+            .where(F.col("_at") < F.col("watermark_at"))
+            .select("fetch_seq", "watermark_at"))
+    return (rows.join(late, "fetch_seq", "inner")
             .where(F.col("fetched_at") < F.col("watermark_at"))
             .select("fetch_seq", "connection_role_assignment_id", "fetched_at", "watermark_at",
                     ((F.unix_micros("watermark_at") - F.unix_micros("fetched_at"))

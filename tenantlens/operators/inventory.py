@@ -24,16 +24,16 @@ ASSIGNED = "_assigned"
 def latest_listing(listing: DataFrame) -> DataFrame:
     """Current state of each connection: its rows with the latest ``listed_at``, repeats once.
 
-    One shuffle on connection_id serves both the window and the de-duplication, since
-    rows that are equal in every column are also equal in connection_id.
+    Exact repeats are removed first, by an aggregation whose map side already collapses
+    them, so even a connection delivered many times over reaches the window as a few
+    distinct rows.
     """
     cols = [f.name for f in CONNECTION_LISTING.fields]
     newest = F.max("listed_at").over(Window.partitionBy("connection_id"))
-    return (listing.select(*cols)
+    return (listing.select(*cols).distinct()
             .withColumn("_newest", newest)
             .where(F.col("listed_at") == F.col("_newest"))
-            .drop("_newest")
-            .distinct())
+            .drop("_newest"))
 
 
 def rename_assignment_export(rows: DataFrame) -> DataFrame:
