@@ -4,6 +4,7 @@ import pytest
 
 from tenantlens.operators.validation import duplicate_stage_names, split_valid, validate_grants, validate_specs
 
+# Made-up request documents for the test; many are deliberately broken.
 GRANT_CASES = [
     ('{"principal":{"id":"p-1","type":"Group"},"role":"Admin"}', None),
     ('{"principal":{"id":"","type":"User"},"role":"Admin","extra":1}', None),
@@ -44,6 +45,7 @@ def stage(name, public="false"):
     return '{"displayName":"%s","description":"","isPublic":%s}' % (name, public)
 
 
+# Made-up pipeline specs for the test; many are deliberately broken.
 SPEC_CASES = [
     ('{%s,"stages":[%s,%s,%s]}' % (H, stage("a"), stage("b"), stage("c", "true")), None, None),
     ('{"displayName":"","description":"","stages":[%s],"extra":1}' % stage("a"), None, None),

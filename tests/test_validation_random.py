@@ -129,6 +129,7 @@ def render(rng, value):
 
 
 def documents(rng, base, n):
+    """Made-up documents for the test: valid ones, randomly broken a few times each."""
     docs = []
     for _ in range(n):
         value = base()
