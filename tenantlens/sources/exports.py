@@ -27,6 +27,22 @@ def scan_connections(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return spark.read.schema(schemas.CONNECTION_LISTING).format(fmt).load(path)
 
 
+def read_raw_export(spark: SparkSession, path: str, schema=None, fmt: str = "csv", **options) -> DataFrame:
+    """An export that carries the raw headers ("Connection Id", "Principal Id", ...).
+
+    The headers are mapped to snake case, columns missing from the export become typed
+    nulls, and values are cast to the declared schema (by default the connection
+    listing's). Extra reader options (delimiter, encoding, ...) pass through.
+    """
+    from tenantlens.functions.columns import conform_schema, rename_columns
+
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    raw = reader.options(**options).load(path)
+    return conform_schema(rename_columns(raw), schema or schemas.CONNECTION_LISTING)
+
+
 def scan_pipelines(spark: SparkSession, path: str) -> DataFrame:
     """Created-pipeline documents stored as JSON files (one document per line).
 

@@ -266,3 +266,23 @@ def test_access_changes_with_null_keys(spark):
     got = sorted((tuple(r)) for r in audit.access_changes(older, newer).collect())
     assert got == [("c1", "p2", "User", "Owner", "removed"), ("c1", "p2", "User", "User", "added"),
                    ("c3", "p3", None, "Owner", "added")]
+
+
+def test_raw_export_headers_round_trip(spark, tmp_path):
+    from tenantlens.functions.columns import EXPORT_HEADERS
+    from tenantlens.sources.exports import read_raw_export
+
+    raw = {v: k for k, v in EXPORT_HEADERS.items()}
+    rows = [("c1", " name ", None, "ShareableCloud", "h/db", "SQL", "Private", "OAuth2", "None",
+             "Encrypted", "true"),
+            ("c2", "n2", "g1", "OnPremisesGateway", None, "Web", None, "Basic", "None", None, "false")]
+    cols = [f.name for f in schemas.CONNECTION_LISTING.fields if f.name != "listed_at"]
+    df = spark.createDataFrame(rows, ", ".join(f"`{raw[c]}` string" for c in cols))
+    path = str(tmp_path / "listing_csv")
+    (df.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    got = read_raw_export(spark, path)
+    assert got.schema == schemas.CONNECTION_LISTING
+    by_id = {r.connection_id: r for r in got.collect()}
+    assert by_id["c1"].connection_name == " name " and by_id["c1"].skip_test_connection is True
+    assert by_id["c2"].connection_path is None and by_id["c2"].listed_at is None
