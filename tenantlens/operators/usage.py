@@ -72,7 +72,10 @@ def principal_access_top_k(counts: DataFrame, names: DataFrame, k: int = 100) ->
     top = counts.orderBy(F.desc("n_connections"), F.asc("principal_id")).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("n_connections"), F.asc("principal_id"))))
-    named = ranked.join(names.select("principal_id", "principal_name"), "principal_id", "left")
+    # At most k ids, so this broadcast has a fixed bound whatever the data size.
+    wanted = names.select("principal_id", "principal_name").join(
+        F.broadcast(top.select("principal_id")), "principal_id", "left_semi")
+    named = ranked.join(wanted, "principal_id", "left")
     return named.select(F.col("rank").cast("int").alias("rank"), "principal_id",
                         "principal_name", "n_connections")
 
