@@ -47,7 +47,8 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
     a running maximum over the whole export. Rows equal in fetch_seq are copies of one
     fetch, so the running maximum is taken over distinct fetch_seq values (an
     aggregation that collapses copies on the map side), without a global sort in one
-    task: fetch_seq is cut into equal-width ranges, each range takes the running
+    task: fetch_seq is cut into equal-width ranges (at least one per core of the
+    cluster, at most ``rows_per_bucket`` rows each on average), each range takes the running
     maximum of its own values in a window, and the maxima of earlier ranges (one small
     row per range) are carried in by a join. The late fetch_seq values are then joined
     back to the rows, so every copy of a late row is reported.
@@ -59,7 +60,9 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
             "fetch_seq", "connection_role_assignment_id", "fetched_at",
             F.col("fetched_at").alias("watermark_at"),
             F.lit(None).cast("double").alias("lateness_seconds")).limit(0)
-    n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+    # Enough ranges to keep every core busy, and more once ranges would grow too big.
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, parallelism, math.ceil(stats["n"] / rows_per_bucket))
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_buckets))
     per_seq = (rows.groupBy("fetch_seq").agg(F.max("fetched_at").alias("_at"))
                .withColumn("_bucket", F.floor((F.col("fetch_seq") - F.lit(stats["lo"])) / F.lit(width))))
