@@ -9,9 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.sources.catalog import create_namespace, run_folder
+from tenantlens.sources.exports import export_path
 from tenantlens.streaming import requests, state_tables
 
 
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name filter that stream one export.
+
+    An export stored as a folder of part files is streamed whole; one stored as a
+    single file is streamed from its parent folder, filtered to its name (a file
+    stream reads folders only).
+    """
+    path = export_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, "*"
+    return tables_dir.rstrip("/"), f"{name}.parquet"
+
+
 def _finish(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -22,14 +39,16 @@ def _finish(queries) -> None:
 def stream_grant_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grant changes appended by the streaming validator once all requests are processed."""
     out = run_folder(spark, "grant_change_stream")
-    _finish(requests.start_grant_change_stream(spark, tables_dir, out, glob="grant_requests.parquet"))
+    source, glob = _stream_source(spark, tables_dir, "grant_requests")
+    _finish(requests.start_grant_change_stream(spark, source, out, glob=glob))
     return spark.read.parquet(f"{out}/changes")
 
 
 def stream_deployment_create_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create changes appended by the streaming validator once all requests are processed."""
     out = run_folder(spark, "create_change_stream")
-    _finish(requests.start_create_change_stream(spark, tables_dir, out, glob="pipeline_requests.parquet"))
+    source, glob = _stream_source(spark, tables_dir, "pipeline_requests")
+    _finish(requests.start_create_change_stream(spark, source, out, glob=glob))
     return spark.read.parquet(f"{out}/changes")
 
 
@@ -37,8 +56,8 @@ def stream_assignment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The de-duplicated assignment table after streaming the whole flat export."""
     ns = create_namespace(spark)
     checkpoint = run_folder(spark, "assignment_ingest_checkpoint")
-    _finish([state_tables.start_assignment_ingest(spark, tables_dir, ns, checkpoint,
-                                                  glob="assignment_rows.parquet")])
+    source, glob = _stream_source(spark, tables_dir, "assignment_rows")
+    _finish([state_tables.start_assignment_ingest(spark, source, ns, checkpoint, glob=glob)])
     return spark.table(f"{ns}.assignments")
 
 
@@ -46,6 +65,6 @@ def stream_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state connections table after streaming the whole listing."""
     ns = create_namespace(spark)
     checkpoint = run_folder(spark, "listing_upsert_checkpoint")
-    _finish([state_tables.start_listing_upsert(spark, tables_dir, ns, checkpoint,
-                                               glob="connection_listing.parquet")])
+    source, glob = _stream_source(spark, tables_dir, "connection_listing")
+    _finish([state_tables.start_listing_upsert(spark, source, ns, checkpoint, glob=glob)])
     return spark.table(f"{ns}.connections_current")

@@ -134,3 +134,15 @@ def test_session_defaults_build_and_rocksdb_state_runs(spark, odd_dir):
         assert n == distinct
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_stream_jobs_read_folder_shaped_exports(spark, small_dir):
+    from tenantlens.plans import deployment_jobs, streaming_jobs
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    for name in ("grant_requests", "pipeline_requests"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = rows(streaming_jobs.stream_grant_changes(spark, folder))
+    assert got == rows(deployment_jobs.stage_role_grants(spark, small_dir))
+    got = rows(streaming_jobs.stream_deployment_create_changes(spark, folder))
+    assert got == rows(deployment_jobs.stage_deployment_creates(spark, small_dir))
