@@ -64,3 +64,19 @@ def test_quarantine_and_accepted_hold_every_request(spark, odd_dir):
     assert n == total
     no_target = spark.table(f"{ns}.grant_quarantine").where(F.col("error_rule") == "no_target")
     assert no_target.where(F.col("pipeline_id").isNotNull()).count() == 0
+
+
+def test_request_jobs_do_not_depend_on_partitioning(spark, odd_dir):
+    from tenantlens.plans import deployment_jobs
+    jobs = [deployment_jobs.validate_deployment_specs, deployment_jobs.distinct_valid_grants,
+            deployment_jobs.bind_workspaces, deployment_jobs.deployment_binding_status,
+            deployment_jobs.duplicate_stage_names]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows(job(spark, odd_dir)) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
