@@ -1,16 +1,5 @@
-"""Every job function by name, found in the plans modules."""
+"""Every job function by name, as the command-line runner finds them in the plans modules."""
 
-import inspect
+from tenantlens.__main__ import jobs as all_jobs
 
-from tenantlens.plans import access_jobs, audit_jobs, deployment_jobs, inventory_jobs, streaming_jobs
-
-MODULES = (inventory_jobs, access_jobs, audit_jobs, deployment_jobs, streaming_jobs)
-
-
-def all_jobs():
-    jobs = {}
-    for mod in MODULES:
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_"):
-                jobs[name] = fn
-    return jobs
+__all__ = ["all_jobs"]
