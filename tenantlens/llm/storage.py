@@ -17,3 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, purpose)}/{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -39,13 +39,22 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table
 
 
-def encode(text: str | None) -> bytes:
-    """UTF-8 bytes with A-Z lower-cased; null counts as empty."""
-    return (text or "").encode("utf-8", "surrogatepass").lower()
+#: For ``bytes.translate``: ASCII characters other than letters become spaces.
+LETTERS_ONLY = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
 
-def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the start offset of every word of one byte string."""
+def encode(text: str | None, table: bytes | None = None) -> bytes:
+    """UTF-8 bytes with A-Z lower-cased, then mapped by ``table``; null counts as empty."""
+    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    return data.translate(table) if table else data
+
+
+def hash_words(data: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start offset of every word of one byte string.
+
+    With ``prefixes`` the hashes are a table with a row for whole words and one for the
+    first so many bytes of each word (0 where a word isn't longer than that).
+    """
     raw = np.frombuffer(data, np.uint8)
     space = np.concatenate(([True], _IS_SPACE[raw], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
@@ -53,7 +62,15 @@ def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, _U64)
     np.cumsum(_BYTE_CODES[raw] * _power_table(_BASE, len(raw))[:len(raw)], out=sums[1:])
     inverse = _power_table(pow(_BASE, -1, 1 << 64), len(raw) + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+    whole = mix((sums[ends] - sums[starts]) * inverse[starts])
+    if not prefixes:
+        return whole, starts
+    rows = [whole]
+    for size in prefixes:
+        stops = np.minimum(starts + size, ends)
+        part = mix((sums[stops] - sums[starts]) * inverse[starts] + _U64(size))
+        rows.append(np.where(starts + size < ends, part, _U64(0)))
+    return np.stack(rows), starts
 
 
 def _pieces(data: bytes) -> Iterator[bytes]:
@@ -69,24 +86,25 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
-def words_of_texts(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in text order."""
+def words_of_texts(texts: Iterable[str | None], prefixes: tuple[int, ...] = (),
+                   table: bytes | None = None) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in text order; see ``hash_words`` and ``encode``."""
     group: list[bytes] = []
     size = 0
 
     def flush() -> Iterator[np.ndarray]:
         if group:
-            hashes, starts = hash_words(b"\n".join(group))
+            hashes, starts = hash_words(b"\n".join(group), prefixes)
             ends = np.cumsum([len(x) + 1 for x in group])
-            yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
+            yield from np.split(hashes, np.searchsorted(starts, ends[:-1]), axis=-1)
 
     for text in texts:
-        data = encode(text)
+        data = encode(text, table)
         if size + len(data) > BLOCK_BYTES:
             yield from flush()
             group, size = [], 0
         if len(data) > BLOCK_BYTES:
-            yield np.concatenate([hash_words(piece)[0] for piece in _pieces(data)])
+            yield np.concatenate([hash_words(piece, prefixes)[0] for piece in _pieces(data)], axis=-1)
             continue
         group.append(data)
         size += len(data) + 1
