@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.llm.exact_duplicates import duplicate_report
 from tenantlens.llm.mixing import mixing_report
 from tenantlens.llm.near_duplicates import near_duplicate_groups
+from tenantlens.llm.quality import quality_scores
+from tenantlens.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the smallest id of its group of near duplicates."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, learnt from the labelled ones."""
+    return quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of each document, learnt from the labelled ones."""
+    return toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
