@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.llm.components import connected_components
-from tenantlens.llm.storage import stored
+from tenantlens.llm.storage import spare_name, stored
 from tenantlens.llm.words import mix, shingle_set, words_of_texts
 
 #: Share of a set that similar documents must have in common within their signatures. A
@@ -231,3 +231,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return (labelled.join(smallest, "label").select("key", "n_shingles", "component_id")
             .union(rows.where("node IS NULL").select("key", "n_shingles", F.col("key").alias("component_id")))
             .withColumnRenamed("key", key))
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", broadcast_rows: int = 500_000,
+                            **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that with the smallest key.
+
+    A null key comes last. Rows that repeat both key and text are one document here; remove
+    exact duplicates first. The list of dropped rows is broadcast only when it was counted
+    to have at most ``broadcast_rows`` rows of 8 bytes.
+    """
+    row = F.xxhash64(key, text)
+    keyed = docs.select(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), row.alias("row")).alias("key"),
+                        F.col(text).alias("text"))
+    dropped = stored(near_duplicate_groups(keyed, "key", "text", **options)
+                     .where("key <> component_id").select(F.col("key.row").alias("row")), "dropped")
+    mark = spare_name(docs, "row")
+    dropped = dropped.withColumnRenamed("row", mark)
+    side = F.broadcast(dropped) if dropped.count() <= broadcast_rows else dropped
+    return docs.withColumn(mark, row).join(side, mark, "left_anti").select(*docs.columns)

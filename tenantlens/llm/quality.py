@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from tenantlens.llm.labelled import held_out, training_texts
+from tenantlens.llm.storage import spare_name
 from tenantlens.llm.words import SPACES, fold, words_of_texts
 
 FEATURES = ("log_words", "word_length", "symbols", "upper_case", "digits", "punctuation", "pipes", "line_length",
@@ -190,3 +191,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 def verdicts(rows: DataFrame, key: str, threshold: float) -> DataFrame:
     return rows.select(F.col("key").alias(key), held_out(F.col("key")).alias("held_out"), "score",
                        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, text: str = "text", threshold: float = 0.3, **training) -> DataFrame:
+    """The rows of ``docs`` whose quality score reaches ``threshold``."""
+    model = train_quality_model(docs, labels, text=text, **training)
+    score = spare_name(docs, "score")
+    return scored(docs, lambda t: model.score(text_features(t)), text, score).where(F.col(score) >= threshold).drop(score)
