@@ -107,7 +107,11 @@ def _candidate_cells(texts: DataFrame, width: int, percent: int) -> DataFrame:
     enough = 1 + F.floor(SIGNATURE_OVERLAP * smallest_partner)
     shared = (meeting(entries).drop("pivot")
               .withColumn("shared", F.count("*").over(Window.partitionBy("node"))).where(F.col("shared") >= enough))
-    return meeting(shared).select("pivot", "node").distinct()
+    # The shared shingles of a similar pair lie in at most as many cells as either node has,
+    # so they meet in a cell that holds at least an equal part of what each must share.
+    return (meeting(shared).groupBy("pivot", "node", "n").agg(F.count("*").alias("here"))
+            .withColumn("cells", F.count("*").over(Window.partitionBy("node")))
+            .where(F.col("here") * F.col("cells") >= enough).select("pivot", "node"))
 
 
 def _slot_filter(nodes: DataFrame) -> np.ndarray:
@@ -164,6 +168,23 @@ def similar_sets(sets: list[np.ndarray], queries: Iterable[int], percent: int) -
                 yield q, int(other)
 
 
+def _forest(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The pairs that connect something new: as few as keep the same groups together."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    kept = []
+    for a, b in pairs:
+        if (x := top(a)) != (y := top(b)):
+            above[x] = y
+            kept.append((a, b))
+    return kept
+
+
 def _search(percent: int):
     def rows(batches):
         for batch in batches:
@@ -173,7 +194,7 @@ def _search(percent: int):
         for _, group in groupby(rows(batches), key=lambda r: r[:3]):
             members = list(group)
             sets = [np.frombuffer(m[5], np.uint64) for m in members]
-            found = list(similar_sets(sets, [i for i, m in enumerate(members) if m[4]], percent))
+            found = _forest(similar_sets(sets, [i for i, m in enumerate(members) if m[4]], percent))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([members[i][3] for i, _ in found], pa.int64()),
@@ -218,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     cells = stored(_candidate_cells(texts, width, percent), "cells")
-    wanted = _slot_filter(cells.select("node").distinct())
+    wanted = _slot_filter(cells.select(F.explode(F.array("pivot", "node")).alias("node")))
     profiles = stored(texts.mapInArrow(_profiles(width, wanted),
                                        f"key {kind}, n_shingles long, node long, shingles binary"), "shingles")
     sets = (profiles.where("shingles IS NOT NULL").groupBy("node")
