@@ -57,7 +57,7 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     decoded = with_decoded_text(with_token_ids(documents, model), model)
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          F.col("decoded").eqNullSafe(F.translate("text", "▁", " ")).alias("round_trip"))
+                          F.col("decoded").eqNullSafe(F.replace("text", F.lit("▁"), F.lit(" "))).alias("round_trip"))
 
 
 def line_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,7 +208,8 @@ class PieceModel:
     def _advance(self, units: list[str]) -> Iterator[bytes]:
         width = max(map(len, units))
         rows = np.arange(len(units))
-        codes = np.array([[*map(ord, u), *[0] * (width - len(u))] for u in units], np.int64)
+        padded = "".join([u.ljust(width, "\0") for u in units]).encode("utf-32-le", "surrogatepass")
+        codes = np.frombuffer(padded, np.uint32).reshape(len(units), width)
         found = self.lookup(_piece_keys(codes, self.longest))
         best = np.full((len(units), width + 1), -np.inf)
         best[:, 0] = 0.0
@@ -231,26 +232,46 @@ class PieceModel:
             best[:, end] = np.where(unknown, best[:, end - 1] + (0 if self.is_bpe else lowest), top)
             last[:, end] = np.where(unknown, -2, np.where(np.isfinite(top), piece[rows, chosen], -1))
             length[:, end] = np.where(unknown, 1, chosen + 1)
-        for unit, ends, lengths in zip(units, np.where(last < 0, last, self.ids[last]).tolist(), length.tolist()):
-            ids: list[int] = []
-            end = len(unit)
-            while end:
-                if ends[end] == -2:
-                    letter = unit[end - 1].encode("utf-8", "surrogatepass")
-                    ids.extend([self.byte_ids[b] for b in reversed(letter)] if self.byte_ids else [self.unknown_id])
-                else:
-                    ids.append(ends[end])
-                end -= lengths[end]
-            yield np.array(ids[::-1], np.int32).tobytes()
-
-    def _remembered(self, units: list[str]) -> dict[str, bytes]:
+        yield from self._trace(units, last, length)
+
+    def _trace(self, units: list[str], last: np.ndarray, length: np.ndarray) -> Iterator[bytes]:
+        """Follow the back pointers of all units at once, then write each unit's ids in order."""
+        rows = np.arange(len(units))
+        end = np.array([len(u) for u in units])
+        steps = []
+        while end.any():
+            steps.append(np.where(end > 0, last[rows, end], -1))
+            end = end - np.where(end > 0, length[rows, end], 0)
+        pieces = np.stack(steps[::-1], 1)
+        strange = (pieces == -2).any(1)
+        used = pieces >= 0
+        packed = self.ids[pieces[used]].astype(np.int32).tobytes()
+        stops = np.cumsum(used.sum(1) * 4).tolist()
+        for row, (start, stop) in enumerate(zip([0, *stops], stops)):
+            yield self._with_unknown(units[row], pieces[row]) if strange[row] else packed[start:stop]
+
+    def _with_unknown(self, unit: str, pieces: np.ndarray) -> bytes:
+        """Ids of a unit some of whose letters have no piece: their UTF-8 bytes, or the unknown id."""
+        ids: list[int] = []
+        at = 0
+        for piece in pieces[pieces != -1].tolist():
+            if piece == -2:
+                letter = unit[at].encode("utf-8", "surrogatepass")
+                ids.extend([self.byte_ids[b] for b in letter] if self.byte_ids else [self.unknown_id])
+                at += 1
+            else:
+                ids.append(int(self.ids[piece]))
+                at += len(self.pieces[ids[-1]])
+        return np.array(ids, np.int32).tobytes()
+
+    def _remembered(self, units: set[str]) -> dict[str, bytes]:
         """The packed ids of all ``units``; those not seen before are segmented together."""
         memory = _memory.setdefault(self.name, {})
-        new = [u for u in set(units) if u not in memory]
+        new = list(units - memory.keys())
         if new:
             if len(memory) + len(new) > REMEMBERED_UNITS:
                 memory.clear()
-                new = list(set(units))
+                new = list(units)
             memory.update(zip(new, self.segment(new)))
         return memory
 
@@ -273,9 +294,9 @@ class PieceModel:
         yield from self._encode_units(group)
 
     def _encode_units(self, group: list[list[str] | None]) -> Iterator[np.ndarray | None]:
-        memory = self._remembered([u for units in group if units for u in units])
+        memory = self._remembered(set().union(*(units for units in group if units)))
         for units in group:
-            yield None if units is None else np.frombuffer(b"".join([memory[u] for u in units]), np.int32)
+            yield None if units is None else np.frombuffer(b"".join(map(memory.__getitem__, units)), np.int32)
 
     def decode(self, ids: Iterable[np.ndarray | None]) -> Iterator[str | None]:
         """The text of each row of ids, without the space that encoding puts in front."""
@@ -284,7 +305,7 @@ class PieceModel:
             if row is None:
                 yield None
                 continue
-            data = b"".join([output[i] for i in row.tolist()])
+            data = b"".join(map(output.__getitem__, row.tolist()))
             yield data.removeprefix(b" ").decode("utf-8", "replace")
 
 

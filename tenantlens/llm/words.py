@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
 SPACES = b" \t\n\x0b\x0c\r"
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
