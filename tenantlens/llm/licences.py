@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.llm.storage import stored
+
 UNKNOWN = "unknown"
 #: Notices by which public licences are applied to a work, by family.
 NOTICES = (
@@ -103,14 +105,16 @@ def train_classifier(notices: Sequence[tuple[str, str]], others: Sequence[str],
 
 def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     notices: Sequence[tuple[str, str]] = NOTICES, background: int = 2_000,
-                    min_similarity: float = 0.6) -> DataFrame:
+                    min_similarity: float = 0.6,
+                    broadcast_rows: int = 200_000) -> DataFrame:
     """(key, paragraph, family, probability, similarity, confirmed, notice_text): one row for each notice.
 
     A paragraph is a line of the whole text, numbered from 0. Only paragraphs for which some
     family is likelier than ``unknown`` appear. ``similarity`` is the share of the
     paragraph's word pairs that the closest notice of the family has. At most
     ``background`` paragraphs are fetched for training. Null and empty texts have no
-    notices; rows that repeat key and text give one row.
+    notices; rows that repeat key and text give one row. The paragraphs found are broadcast
+    only when they were counted to be at most ``broadcast_rows``.
     """
     spark = docs.sparkSession
     paragraphs = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("paragraph", "content"))
@@ -120,15 +124,20 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
     families, pairs, weights, intercepts = train_classifier(notices, others)
     table = spark.createDataFrame([(a, b, w.tolist()) for (a, b), w in zip(pairs, weights)], "a string, b string, weights array<double>")
     table = F.broadcast(table.select(F.xxhash64("a", "b").alias("pair"), "weights"))
+    # Only numbers are shuffled: a hash stands for key, place and content of a paragraph.
+    identity = F.xxhash64("key", "paragraph", "content")
     totals = [(F.sum(F.get("weights", F.lit(i))) + float(intercepts[i])).alias(f"z{i}") for i in range(len(families))]
-    scores = (paragraphs.select("key", "paragraph", "content", F.explode(_pair_keys(F.col("content"))).alias("pair"))
-              .join(table, "pair").dropDuplicates(["key", "paragraph", "content", "pair"])
-              .groupBy("key", "paragraph", "content").agg(*totals))
+    scores = (paragraphs.select(identity.alias("id"), F.explode(_pair_keys(F.col("content"))).alias("pair"))
+              .join(table.select("pair"), "pair", "left_semi").distinct().join(table, "pair").groupBy("id").agg(*totals))
     z = [F.col(f"z{i}") for i in range(len(families))]
     best = F.greatest(*z)
-    likely = scores.where(best > z[0]).select(
-        "key", "paragraph", "content", (F.exp(F.lit(0.0)) / sum((F.exp(v - best) for v in z), F.lit(0.0))).alias("probability"),
-        F.coalesce(*(F.when(v == best, F.lit(f)) for v, f in zip(z, families))).alias("family"))
+    likely = stored(scores.where(best > z[0]).select(
+        "id", (F.lit(1.0) / sum((F.exp(v - best) for v in z), F.lit(0.0))).alias("probability"),
+        F.coalesce(*(F.when(v == best, F.lit(f)) for v, f in zip(z, families))).alias("family")), "licences")
+    if likely.count() <= broadcast_rows:
+        likely = F.broadcast(likely)
+    likely = (paragraphs.withColumn("id", identity).join(likely, "id").drop("id")
+              .dropDuplicates(["key", "paragraph", "content"]))
     known = spark.createDataFrame(list(notices), "family string, notice string").select("family", _pair_keys(F.col("notice")).alias("known"))
     own = _pair_keys(F.col("content"))
     similarity = F.max(F.size(F.array_intersect("own", "known")) / F.size("own"))

@@ -267,7 +267,7 @@ class PieceModel:
     def _remembered(self, units: set[str]) -> dict[str, bytes]:
         """The packed ids of all ``units``; those not seen before are segmented together."""
         memory = _memory.setdefault(self.name, {})
-        new = list(units - memory.keys())
+        new = list(units.difference(memory))
         if new:
             if len(memory) + len(new) > REMEMBERED_UNITS:
                 memory.clear()

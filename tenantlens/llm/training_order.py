@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from tenantlens.sources.catalog import run_folder
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 _memory: dict[int, tuple] = {}
 
 
@@ -64,7 +65,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _pack(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), np.uint16).tobytes()
+        return array("H", self.coder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """No token crosses a single space, so words with their space are encoded on their own."""
@@ -74,10 +75,9 @@ class WordTokenizer:
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(rest):
-            if word not in known:
-                known[word] = self._pack(" " + word)
-        return self._pack(first) + b"".join([known[w] for w in rest])
+        for word in set(rest).difference(known):
+            known[word] = self._pack(" " + word)
+        return self._pack(first) + b"".join(map(known.__getitem__, rest))
 
 
 def _tokenizer(ranks: bytes) -> WordTokenizer:
