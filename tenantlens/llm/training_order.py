@@ -1,10 +1,12 @@
 """Token sequences written in training order, as shards that are read from front to back.
 
 Documents become one stream of token ids per input partition, cut into sequences of equal
-length. A keyed Feistel permutation gives every sequence its slot in the global order: a
-bijection, so there is no sort key to store and none of the slots is used twice. Slots are
-dealt in ranges, one shard file each, and all records have the same size. Slot k is record
-k % shard_size of shard k // shard_size, so a stopped run resumes with one seek.
+length. Each has a number, below a bound that text sizes give without tokenizing, and a
+keyed Feistel permutation sends that number to a place of its own in the global order.
+Places are dealt in ranges, one shard file each, and all records have the same size. The
+slots are the places in use, counted from 0: record r of a shard has the slot after all
+earlier shards' records and r more. File sizes tell where that is, so a stopped run resumes
+with one seek.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.llm.storage import stored
@@ -32,8 +34,8 @@ REMEMBERED_WORDS = 1_000_000
 _memory: dict[int, tuple] = {}
 
 
-def feistel_slots(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray:
-    """Map each index below ``size`` to its own slot below ``size``.
+def feistel_places(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray:
+    """Map each index below ``size`` to its own place below ``size``.
 
     The network permutes a power of four that holds ``size``; a result outside is permuted
     again until it falls inside (cycle-walking), which keeps the map a bijection.
@@ -99,19 +101,11 @@ def _streams(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[
                 yield key, tokenizer.encode(text or "") + end
 
 
-def _count(ranks: bytes, length: int):
-    def run(batches):
-        tokens = sum(len(ids) // 2 for _, ids in _streams(batches, ranks))
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
-                                          "sequences": pa.array([-(-tokens // length)], pa.int64())})
-    return run
-
-
-def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: int, seed: int, shard_size: int,
+def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: int, seed: int, span: int,
          key_type: pa.DataType):
-    """Sequences of one input partition with their slots."""
+    """Sequences of one input partition with their places."""
     def run(batches):
-        start, expected = starts.get(TaskContext.get().partitionId(), (0, 0))
+        start, bound = starts.get(TaskContext.get().partitionId(), (0, 0))
         buffer, keys, done = bytearray(), [], 0
         size, first = 2 * length, None
 
@@ -121,12 +115,14 @@ def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: i
             if not rows:
                 return
             records = [bytes(buffer[i * size:(i + 1) * size]) for i in range(rows)]
-            slots = feistel_slots(np.arange(start + done, start + done + rows), total, seed)
+            if done + rows > bound:
+                raise RuntimeError("the input partitions changed after they were measured; store the documents first")
+            places = feistel_places(np.arange(start + done, start + done + rows), total, seed)
             begun = np.searchsorted([at for at, _ in keys], np.arange(rows) * size, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array(slots // shard_size), pa.array([keys[i][1] for i in begun], key_type),
+                [pa.array(places), pa.array(places // span), pa.array([keys[i][1] for i in begun], key_type),
                  pa.array([len(r) // 2 for r in records], pa.int32()), pa.array(records, pa.binary())],
-                ["slot", "shard", "first_key", "n_tokens", "record"])
+                ["place", "shard", "first_key", "n_tokens", "record"])
             done += rows
             open_key = [k for k in keys if k[0] <= rows * size][-1:]
             keys = [(0, k) for _, k in open_key] + [(at - rows * size, k) for at, k in keys if at > rows * size]
@@ -138,16 +134,14 @@ def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: i
             if len(buffer) > 4 << 20:
                 yield from out(False)
         yield from out(True)
-        if done != expected:
-            raise RuntimeError("the input partitions changed between counting and writing; store the documents first")
     return run
 
 
 def _write_shards(folder: str, length: int, padding: int):
-    """One file for each shard; rows arrive sorted by slot. A repeated task writes the same file again."""
+    """One file for each shard; rows arrive sorted by place. A repeated task writes the same file again."""
     def run(batches):
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
-        shard, sink, part = None, None, ""
+        shard, sink, part, row = None, None, "", 0
 
         def close():
             if sink is not None:
@@ -155,13 +149,16 @@ def _write_shards(folder: str, length: int, padding: int):
                 files.move(part, f"{root}/{_shard_name(shard)}")
 
         for batch in batches:
+            positions = []
             for number, record in zip(batch.column("shard").to_pylist(), batch.column("record").to_pylist()):
                 if number != shard:
                     close()
-                    shard, part = number, f"{root}/{uuid.uuid4().hex}.tmp"
+                    shard, part, row = number, f"{root}/{uuid.uuid4().hex}.tmp", 0
                     sink = files.open_output_stream(part)
                 sink.write(record + np.full(length - len(record) // 2, padding, np.uint16).tobytes())
-            yield batch.drop_columns(["record"])
+                positions.append(row)
+                row += 1
+            yield batch.drop_columns(["record", "place"]).append_column("row", pa.array(positions, pa.int64()))
         close()
     return run
 
@@ -171,17 +168,17 @@ def _shard_name(shard: int) -> str:
 
 
 def write_training_order(docs: DataFrame, folder: str | None = None, key: str = "doc_id", text: str = "text",
-                         vocabulary: str | None = None, length: int = 2048, shard_size: int = 4096,
+                         vocabulary: str | None = None, length: int = 2048, span: int = 10_000,
                          seed: int = 17) -> DataFrame:
     """Tokenize ``docs`` and write all sequences in a seeded order; return the index of the records.
 
     ``vocabulary`` is a file of BPE ranks (by default ``byte_bpe_50k.tiktoken`` in
     TOKENIZER_DIR). Records hold ``length`` ids as little-endian uint16; the last one of an
-    input partition is filled up with the end-of-text id. The index has one row for each
-    record: slot, shard, offset (bytes into the shard), first_key (of the document in which
-    it begins), n_tokens and path. A null or empty text is an end-of-text id alone; no
-    documents give no records. ``docs`` must be read from files, so that both scans see the
-    same partitions; a change is noticed and raised.
+    input partition is filled up with the end-of-text id. A shard takes ``span`` places, of
+    which one in two to four is in use. The index has one row for each record: slot, shard,
+    offset (bytes into the shard), first_key (of the document in which it begins), n_tokens
+    and path. A null or empty text is an end-of-text id alone; no documents give no records.
+    ``docs`` must be read from files, so that both scans see the same partitions.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
@@ -192,30 +189,36 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
     files, root = pyarrow.fs.FileSystem.from_uri(folder)
     files.create_dir(root)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    counts = sorted((r.part, r.sequences) for r in
-                    texts.mapInArrow(_count(ranks, length), "part int, sequences long").collect())
+    # A token has at least one byte, and each document ends with one token more.
+    bytes_at_most = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
+    sizes = texts.groupBy(F.spark_partition_id().alias("part")).agg(bytes_at_most.alias("tokens")).collect()
     starts, total = {}, 0
-    for part, n in counts:
-        starts[part] = total, n
-        total += n
+    for part, tokens in sorted((r.part, r.tokens) for r in sizes):
+        starts[part] = total, -(-tokens // length)
+        total += starts[part][1]
     kind = texts.schema["key"].dataType.simpleString()
     key_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
-    rows = texts.mapInArrow(_cut(ranks, length, starts, total, seed, shard_size, key_type),
-                            f"slot long, shard long, first_key {kind}, n_tokens int, record binary")
-    written = (rows.repartition("shard").sortWithinPartitions("slot")
-               .mapInArrow(_write_shards(folder, length, padding), f"slot long, shard long, first_key {kind}, n_tokens int"))
-    return stored(written.select("slot", "shard", ((F.col("slot") % shard_size) * 2 * length).alias("offset"),
-                                 "first_key", "n_tokens", F.concat(F.lit(f"{folder}/shard-"), F.lpad(
-                                     F.col("shard").cast("string"), 8, "0"), F.lit(".u16")).alias("path")), "training_order")
-
-
-def read_training_order(folder: str, start: int = 0, length: int = 2048, shard_size: int = 4096) -> Iterator[np.ndarray]:
+    rows = texts.mapInArrow(_cut(ranks, length, starts, total, seed, span, key_type),
+                            f"place long, shard long, first_key {kind}, n_tokens int, record binary")
+    written = stored(rows.repartition("shard").sortWithinPartitions("place").mapInArrow(
+        _write_shards(folder, length, padding), f"shard long, first_key {kind}, n_tokens int, row long"), "training_order")
+    before = F.sum("records").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    shards = written.groupBy("shard").agg(F.count("*").alias("records")).select("shard", F.coalesce(before, F.lit(0)).alias("start"))
+    return written.join(shards, "shard").select(
+        (F.col("start") + F.col("row")).alias("slot"), "shard", (F.col("row") * 2 * length).alias("offset"), "first_key",
+        "n_tokens", F.concat(F.lit(f"{folder}/shard-"), F.lpad(F.col("shard").cast("string"), 8, "0"), F.lit(".u16")).alias("path"))
+
+
+def read_training_order(folder: str, start: int = 0, length: int = 2048) -> Iterator[np.ndarray]:
     """The records from slot ``start`` on, in order, reading each shard from front to back."""
     files, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
-    shard, skip = divmod(start, shard_size)
-    while files.get_file_info(f"{root}/{_shard_name(shard)}").type == pyarrow.fs.FileType.File:
-        with files.open_input_file(f"{root}/{_shard_name(shard)}") as source:
-            source.seek(skip * 2 * length)
-            while record := source.read(2 * length):
-                yield np.frombuffer(record, np.uint16)
-        shard, skip = shard + 1, 0
+    for shard in sorted(files.get_file_info(pyarrow.fs.FileSelector(root)), key=lambda f: f.path):
+        if not shard.path.endswith(".u16"):
+            continue
+        records = shard.size // (2 * length)
+        if start < records:
+            with files.open_input_file(shard.path) as source:
+                source.seek(start * 2 * length)
+                while record := source.read(2 * length):
+                    yield np.frombuffer(record, np.uint16)
+        start = max(0, start - records)
