@@ -69,7 +69,7 @@ def access_mismatches(connections: DataFrame, assignments: DataFrame,
 
     per_principal = (role_sets.join(in_groups, "connection_id", "inner")
                      .groupBy(*keys, "principal_id", "n_connections")
-                     .agg(F.count_distinct("connection_id").alias("n_with_access"),
+                     .agg(F.count(F.lit(1)).alias("n_with_access"),
                           F.min("role_set").alias("_lo"), F.max("role_set").alias("_hi")))
     finding = (F.when(F.col("n_with_access") < F.col("n_connections"), "partial_access")
                .when(F.col("_lo") != F.col("_hi"), "role_mismatch"))
@@ -82,15 +82,14 @@ def canonical_path(path: str | Column) -> Column:
     """A path's spelling-insensitive form.
 
     Lower case; white space trimmed and inner runs collapsed; backslashes as slashes;
-    trailing slashes dropped; the default port of http and https dropped.
+    trailing slashes and spaces dropped; the default port of http and https dropped.
     """
     p = F.col(path) if isinstance(path, str) else path
-    p = F.lower(F.trim(p))
-    p = F.regexp_replace(p, r"\s+", " ")
+    p = F.lower(F.trim(F.regexp_replace(p, r"\s+", " ")))
     p = F.regexp_replace(p, r"\\", "/")
     p = F.regexp_replace(p, r"^(https://[^/:]+):443(/|$)", "$1$2")
     p = F.regexp_replace(p, r"^(http://[^/:]+):80(/|$)", "$1$2")
-    return F.regexp_replace(p, r"/+$", "")
+    return F.regexp_replace(p, r"[/ ]+$", "")
 
 
 NEAR_KEYS = ["connection_type", "connectivity_type", "gateway_id", "path_key"]
@@ -109,7 +108,7 @@ def near_duplicate_connections(connections: DataFrame) -> DataFrame:
     conns = (connections.where(F.col("connection_path").isNotNull())
              .select("connection_id", "connection_type", "connectivity_type", "gateway_id",
                      "connection_path")
-             .withColumn("path_key", canonical_path("connection_path")))
+             .withColumn("path_key", canonical_path("connection_path")).where("path_key <> ''"))
     groups = (conns.groupBy(*NEAR_KEYS)
               .agg(F.count_distinct("connection_id").alias("group_connections"),
                    F.count_distinct("connection_path").alias("n_spellings"))

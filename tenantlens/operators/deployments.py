@@ -97,9 +97,9 @@ def deployment_binding_status(bound: DataFrame) -> DataFrame:
                       F.count_if(F.col("status") == "no_stage").alias("_n_no_stage")))
     result = (per_stage.groupBy("pipeline_id")
               .agg(F.count_if(F.col("_has_stage")).alias("n_stages"),
-                   F.count_if(F.col("_n_bound") >= 1).alias("n_bound_stages"),
+                   F.count_if(F.col("_has_stage") & (F.col("_n_bound") >= 1)).alias("n_bound_stages"),
                    F.sum("_n_no_stage").cast("bigint").alias("n_no_stage"),
-                   F.count_if(F.col("_n_bound") >= 2).alias("n_conflicts")))
+                   F.count_if(F.col("_has_stage") & (F.col("_n_bound") >= 2)).alias("n_conflicts")))
     complete = ((F.col("n_bound_stages") == F.col("n_stages")) & (F.col("n_no_stage") == 0)
                 & (F.col("n_conflicts") == 0))
     return result.withColumn("complete", complete)

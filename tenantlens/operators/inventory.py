@@ -73,13 +73,14 @@ def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | N
     Spark can split a skewed partition of either side of an inner join at run time, but
     never the non-preserved side of an outer join. Assignments are skewed by
     connection, so the matches come from an inner join and the unmatched left rows
-    from an anti join against the distinct right keys. A null key never matches.
+    from an anti join against the distinct right keys. Both read the same left rows with
+    a key, so their shuffle is shared; rows with a null key never match and pass by.
     ``marker``, when given, names a boolean column that is true on matched rows.
     """
     right_cols = [c for c in right.columns if c != key]
-    matched = left.join(right, key, "inner")
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
-    unmatched = left.join(keys, key, "left_anti")
+    keyed, assigned = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
+    matched = keyed.join(assigned, key, "inner")
+    unmatched = keyed.join(assigned.select(key).distinct(), key, "left_anti").unionByName(left.where(F.col(key).isNull()))
     for c in right_cols:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     if marker:

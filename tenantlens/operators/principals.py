@@ -7,7 +7,7 @@ matter, and the empty string is an id of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import sorted_set
@@ -60,12 +60,17 @@ def unresolved_principals(inventory: DataFrame, directory: DataFrame) -> DataFra
                     "n_connections"))
 
 
+def _folded(column: str) -> Column:
+    """Lower case letter by letter: two letters for which ``lower`` looks further are mapped first."""
+    return F.lower(F.translate(column, "\u0130\u03a3", "i\u03c3"))
+
+
 def case_variant_principal_ids(unresolved: DataFrame, directory: DataFrame) -> DataFrame:
     """Pairs of an unresolved id and a different directory id equal to it ignoring case."""
     dir_ids = (directory.groupBy("id")
                .agg(F.min("display_name").alias("directory_name"))
-               .withColumn("_folded", F.lower("id")))
-    ids = unresolved.select("principal_id").distinct().withColumn("_folded", F.lower("principal_id"))
+               .withColumn("_folded", _folded("id")))
+    ids = unresolved.select("principal_id").distinct().withColumn("_folded", _folded("principal_id"))
     return (ids.join(dir_ids, "_folded", "inner")
             .where(F.col("id") != F.col("principal_id"))
             .select("principal_id", F.col("id").alias("directory_id"), "directory_name"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantlens.operators import approx
 from tenantlens.operators import principals as pr
@@ -90,20 +89,21 @@ def stale_principal_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_principal_names(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Refresh the stored principals table in place from fresh directory names.
 
-    The earlier run's table (the principal cache) is the stored table; the merge reads
-    it and replaces it by one atomic swap, so a stopped merge leaves it as before or as
-    after, and running the merge again changes nothing.
+    The earlier run's names (the principal cache, when nothing is stored yet) are merged
+    with the directory's. The result with each name's source becomes table
+    ``principal_sources``; its ids and names then replace ``principals`` in one atomic
+    swap. A stopped merge leaves ``principals`` as before or as after, and running it
+    again changes nothing.
     """
     ex = Exports(spark, tables_dir)
     ns = create_namespace(spark, namespace)
-    stored = f"{ns}.principals"
-    if not spark.catalog.tableExists(stored):
-        cache = ex.table("principal_cache").select("principal_id", "principal_name",
-                                                   F.lit("cache").alias("source"))
-        write_snapshot(cache, ns, "principals")
+    name = f"{ns}.principals"
+    older = spark.table(name) if spark.catalog.tableExists(name) else ex.table("principal_cache")
     fresh = pr.resolve_principal_names(ex.inventory(), ex.table("directory_objects"))
-    write_snapshot(pr.merge_principal_names(fresh, spark.table(stored)), ns, "principals")
-    return spark.table(stored)
+    merged = pr.merge_principal_names(fresh, older.select("principal_id", "principal_name"))
+    _, sources = store(merged, ns, "principal_sources")
+    write_snapshot(sources.select("principal_id", "principal_name"), ns, "principals")
+    return sources
 
 
 def principal_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

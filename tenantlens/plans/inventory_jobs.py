@@ -11,7 +11,7 @@ from tenantlens.operators import inventory as inv
 from tenantlens.operators import principals as pr
 from tenantlens.plans.common import Exports, store
 from tenantlens.schemas import CONNECTION_LISTING
-from tenantlens.sources.catalog import create_namespace, write_snapshot
+from tenantlens.sources.catalog import create_namespace, show_version, write_snapshot, write_version
 from tenantlens.sources.exports import export_path, scan_connections as read_listing
 
 # The raw headers the flat assignment export carries for its five renamed columns.
@@ -70,30 +70,30 @@ def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace
     """Write the inventory over an existing snapshot table, then read the table back.
 
     The new snapshot is written beside the old one and swapped in by one catalog
-    operation, so a failed or stopped write leaves the old snapshot intact. The
-    inventory is then rewritten from the table itself, which must lose nothing.
+    operation, so a failed or stopped write leaves the old snapshot intact.
     """
     ns = create_namespace(spark, namespace)
-    name = write_snapshot(Exports(spark, tables_dir).inventory(), ns, table)
-    write_snapshot(spark.table(name), ns, table)
-    return spark.table(name)
+    return spark.table(write_snapshot(Exports(spark, tables_dir).inventory(), ns, table))
 
 
 def inventory_access_changes(spark: SparkSession, tables_dir: str, namespace: str | None = None,
                              table: str = "connections") -> DataFrame:
     """Rebuild the stored inventory and report the access rows it gained or lost.
 
-    The changes against the stored snapshot (none stored counts as empty) are written
-    to ``access_changes`` first; only then is the new inventory swapped in. A run that
+    The new inventory is written once, beside the stored one (none stored counts as
+    empty). The changes between the two go to ``access_changes``; only then is the new
+    inventory swapped in. A run that
     stops between the two leaves the old snapshot, and a rerun reports the same
     changes.
     """
     ns = create_namespace(spark, namespace)
     name = f"{ns}.{table}"
-    newer = Exports(spark, tables_dir).inventory()
+    inventory = Exports(spark, tables_dir).inventory()
+    version = write_version(inventory, ns, table)
+    newer = spark.read.schema(inventory.schema).parquet(version)
     older = spark.table(name) if spark.catalog.tableExists(name) else newer.limit(0)
     changes = write_snapshot(audit.access_changes(older, newer), ns, "access_changes")
-    write_snapshot(newer, ns, table)
+    show_version(newer, version, ns, table)
     return spark.table(changes)
 
 

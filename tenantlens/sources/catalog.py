@@ -65,35 +65,53 @@ def _namespace_location(spark: SparkSession, namespace: str) -> str:
     return info["Location"].rstrip("/")
 
 
+def write_version(df: DataFrame, namespace: str, table: str, fmt: str = "parquet") -> str:
+    """Write ``df`` beside the versions of a table without showing it there; return its folder.
+
+    A frame whose columns the table would refuse is refused before anything is written.
+    """
+    _added_columns(df, f"{_check_ident(namespace)}.{_check_ident(table)}")
+    version = f"{_namespace_location(df.sparkSession, namespace)}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).mode("errorifexists").save(version)
+    return version
+
+
+def _added_columns(df: DataFrame, name: str) -> list:
+    """Columns that ``df`` adds after those of an existing table; any other change is refused."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        return []
+    current = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+    new = [(f.name, f.dataType) for f in df.schema.fields]
+    if new[:len(current)] != current:
+        raise ValueError(f"{name} has columns {current}; a snapshot may only add columns after them, not {new}")
+    return df.schema.fields[len(current):]
+
+
+def show_version(df: DataFrame, version: str, namespace: str, table: str, fmt: str = "parquet") -> str:
+    """Point the table at a written version of ``df`` in one catalog operation; return the table name."""
+    spark = df.sparkSession
+    name = f"{_check_ident(namespace)}.{_check_ident(table)}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")
+        return name
+    if added := _added_columns(df, name):
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in added)})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
+    return name
+
+
 def write_snapshot(df: DataFrame, namespace: str, table: str, fmt: str = "parquet") -> str:
     """Overwrite a catalog table with ``df`` as one atomic swap; return the table name.
 
     The rows go to a new version folder beside the table's earlier versions; only when
     that write has succeeded is the table pointed at it. Readers see the old snapshot
     or the new one, never a mix. A snapshot may add columns after the existing ones;
-    any other schema change is refused. Earlier version folders are left in place for the
-    storage's retention policy to expire.
+    any other schema change is refused before writing. Earlier version folders are left
+    in place for the storage's retention policy to expire.
     """
-    spark = df.sparkSession
-    name = f"{_check_ident(namespace)}.{_check_ident(table)}"
-    root = f"{_namespace_location(spark, namespace)}/{table}"
-    version = f"{root}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).mode("errorifexists").save(version)
-    if spark.catalog.tableExists(name):
-        current = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
-        new = [(f.name, f.dataType) for f in df.schema.fields]
-        if new[:len(current)] != current:
-            raise ValueError(f"{name} has columns {current}; a snapshot may only add columns "
-                             f"after them, not {new}")
-        added = df.schema.fields[len(current):]
-        if added:
-            spec = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({spec})")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{version}'")
-    return name
+    return show_version(df, write_version(df, namespace, table, fmt), namespace, table, fmt)
 
 
 ACCESS_REPORT_VIEW_SQL = """

@@ -1,172 +1,79 @@
-"""Validators against a brute-force Python statement of the same rules, on mutated documents."""
+"""Validators on made-up documents that are broken on purpose, each with the rule it must report."""
 
+import copy
 import json
 import random
 
 from tenantlens.operators.validation import validate_grants, validate_specs
 
-TYPES = ("User", "Group", "ServicePrincipal")
-
-
-def grant_rule(text):
-    """The first broken grant rule, checked one step at a time on the parsed document."""
-    if text is None:
-        return "R0"
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return "R0"
-    if not isinstance(doc, dict):
-        return "R1"
-    if "principal" not in doc:
-        return "R2"
-    p = doc["principal"]
-    if not isinstance(p, dict):
-        return "R3"
-    if "id" not in p:
-        return "R4"
-    if not isinstance(p["id"], str):
-        return "R5"
-    if "type" not in p:
-        return "R6"
-    if not isinstance(p["type"], str):
-        return "R7"
-    if p["type"] not in TYPES:
-        return "R8"
-    if "role" not in doc:
-        return "R9"
-    if not isinstance(doc["role"], str):
-        return "R10"
-    if doc["role"] != "Admin":
-        return "R11"
-    return None
-
-
-def spec_rule(text):
-    """The first broken spec rule and stage index, checked one step at a time."""
-    if text is None:
-        return "P0", None
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return "P0", None
-    if not isinstance(doc, dict):
-        return "P1", None
-    for code, key in (("P2", "displayName"), ("P3", "description"), ("P4", "stages")):
-        if key not in doc:
-            return code, None
-    if not isinstance(doc["displayName"], str):
-        return "P5", None
-    if not isinstance(doc["description"], str):
-        return "P6", None
-    if not isinstance(doc["stages"], list):
-        return "P7", None
-    if not doc["stages"]:
-        return "P8", None
-    for i, st in enumerate(doc["stages"]):
-        if not isinstance(st, dict):
-            return "P9", i
-        for code, key in (("P10", "displayName"), ("P11", "description"), ("P12", "isPublic")):
-            if key not in st:
-                return code, i
-        if not isinstance(st["displayName"], str):
-            return "P13", i
-        if not isinstance(st["description"], str):
-            return "P14", i
-        if not isinstance(st["isPublic"], bool):
-            return "P15", i
-    names = [st["displayName"] for st in doc["stages"]]
-    if len(names) != len(set(names)):
-        return "P16", None
-    return None, None
-
-
-ODD_VALUES = [None, 0, 1, -2.5, True, False, "", "x", "true", "Admin", "admin", "User", "user ",
-              [], ["User"], {}, {"id": "p"}, "é ünï", "名前"]
-
-
-def mutate(rng, value, depth=0):
-    """Randomly break a JSON value: drop or add keys, swap types, change case, recurse."""
-    if isinstance(value, dict) and value:
-        value = dict(value)
-        key = rng.choice(list(value))
-        action = rng.random()
-        if action < 0.25:
-            del value[key]
-        elif action < 0.5:
-            value[key] = rng.choice(ODD_VALUES)
-        elif action < 0.6:
-            value[key.upper() if rng.random() < 0.5 else "extra"] = rng.choice(ODD_VALUES)
-        elif depth < 3:
-            value[key] = mutate(rng, value[key], depth + 1)
-        return value
-    if isinstance(value, list) and value:
-        value = list(value)
-        i = rng.randrange(len(value))
-        action = rng.random()
-        if action < 0.3:
-            value[i] = rng.choice(ODD_VALUES)
-        elif action < 0.5:
-            value.append(value[i])
-        elif action < 0.6:
-            del value[i]
-        elif depth < 3:
-            value[i] = mutate(rng, value[i], depth + 1)
-        return value
-    return rng.choice(ODD_VALUES)
-
-
-def render(rng, value):
-    text = json.dumps(value, ensure_ascii=rng.random() < 0.5, indent=2 if rng.random() < 0.2 else None)
-    roll = rng.random()
-    if roll < 0.05:
-        return text + " junk"
-    if roll < 0.08:
-        return text[:-1]
-    if roll < 0.1:
-        return "  " + text + "\n"
-    return text
-
-
-def documents(rng, base, n):
-    """Made-up documents for the test: valid ones, randomly broken a few times each."""
-    docs = []
-    for _ in range(n):
-        value = base()
-        for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
-            value = mutate(rng, value)
-        docs.append(render(rng, value))
-    docs.append(None)
-    return docs
-
-
-def test_grants_match_brute_force(spark):
+NOT_TEXT = (None, 0, True, [], {"id": "x"})
+NOT_OBJECT = (None, 1, "text", [], False)
+
+#: Rule, path of the value to break, and the values that break it ("drop" removes the key).
+GRANT_BREAKS = [
+    ("R1", (), NOT_OBJECT), ("R2", ("principal",), "drop"), ("R3", ("principal",), NOT_OBJECT),
+    ("R4", ("principal", "id"), "drop"), ("R5", ("principal", "id"), NOT_TEXT),
+    ("R6", ("principal", "type"), "drop"), ("R7", ("principal", "type"), NOT_TEXT),
+    ("R8", ("principal", "type"), ("user", "Group ", "")), ("R9", ("role",), "drop"),
+    ("R10", ("role",), NOT_TEXT), ("R11", ("role",), ("admin", "Member", "")),
+]
+SPEC_BREAKS = [
+    ("P1", (), NOT_OBJECT), ("P2", ("displayName",), "drop"), ("P3", ("description",), "drop"), ("P4", ("stages",), "drop"),
+    ("P5", ("displayName",), NOT_TEXT), ("P6", ("description",), NOT_TEXT), ("P7", ("stages",), (None, 1, "text", {})),
+    ("P8", ("stages",), ([],)),
+]
+STAGE_BREAKS = [
+    ("P9", (), NOT_OBJECT), ("P10", ("displayName",), "drop"), ("P11", ("description",), "drop"), ("P12", ("isPublic",), "drop"),
+    ("P13", ("displayName",), NOT_TEXT), ("P14", ("description",), NOT_TEXT), ("P15", ("isPublic",), (None, 0, 1, "true", [])),
+]
+
+
+def broken(rng, document, path, values):
+    """``document`` with the value at ``path`` dropped or replaced."""
+    if not path:
+        return rng.choice(values)
+    document = copy.deepcopy(document)
+    holder = document
+    for key in path[:-1]:
+        holder = holder[key]
+    if values == "drop":
+        del holder[path[-1]]
+    else:
+        holder[path[-1]] = rng.choice(values)
+    return document
+
+
+def text(rng, document):
+    return json.dumps(document, ensure_ascii=rng.random() < 0.5, indent=2 if rng.random() < 0.2 else None)
+
+
+def test_grants_report_the_rule_that_was_broken(spark):
     rng = random.Random(11)
-
-    def base():
-        return {"principal": {"id": f"p-{rng.randrange(9)}", "type": rng.choice(TYPES)}, "role": "Admin"}
-
-    docs = documents(rng, base, 1500)
-    df = spark.createDataFrame(list(enumerate(docs)), "grant_id long, payload string")
-    got = {r.grant_id: r.error_rule for r in validate_grants(df).collect()}
-    wrong = [(docs[i], got[i], grant_rule(docs[i])) for i in range(len(docs)) if got[i] != grant_rule(docs[i])]
-    assert not wrong, wrong[:5]
-    assert len({grant_rule(d) for d in docs}) >= 10
-
-
-def test_specs_match_brute_force(spark):
+    good = {"principal": {"id": "é-1", "type": "Group"}, "role": "Admin", "extra": [1]}
+    cases = [(None, "R0"), ("", "R0"), (text(rng, good) + " junk", "R0"), (text(rng, good)[:-1], "R0"), (f" {text(rng, good)}\n", None)]
+    cases += [(text(rng, broken(rng, good, path, values)), rule) for rule, path, values in GRANT_BREAKS for _ in range(12)]
+    # With two faults the earlier rule is reported.
+    cases += [(text(rng, broken(rng, broken(rng, good, late[1], late[2]), early[1], early[2])), early[0])
+              for early, late in [(GRANT_BREAKS[3], GRANT_BREAKS[6]), (GRANT_BREAKS[4], GRANT_BREAKS[8]), (GRANT_BREAKS[1], GRANT_BREAKS[10])]]
+    rows = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "grant_id long, payload string")
+    got = {r.grant_id: r.error_rule for r in validate_grants(rows).collect()}
+    assert [(c, got[i]) for i, c in enumerate(cases) if got[i] != c[1]] == []
+
+
+def test_specs_report_the_rule_and_the_stage_that_were_broken(spark):
     rng = random.Random(12)
-    names = ["dev", "test", "prod", "uat", "Dev"]
-
-    def base():
-        n = rng.randrange(1, 5)
-        stages = [{"displayName": rng.choice(names), "description": "", "isPublic": rng.random() < 0.3}
-                  for _ in range(n)]
-        return {"displayName": "p", "description": "d", "stages": stages}
-
-    docs = documents(rng, base, 1500)
-    df = spark.createDataFrame(list(enumerate(docs)), "spec_id long, payload string")
-    got = {r.spec_id: (r.error_rule, r.error_stage) for r in validate_specs(df).collect()}
-    wrong = [(docs[i], got[i], spec_rule(docs[i])) for i in range(len(docs)) if got[i] != spec_rule(docs[i])]
-    assert not wrong, wrong[:5]
-    assert len({spec_rule(d)[0] for d in docs}) >= 12
+    good = {"displayName": "p", "description": "", "stages": [
+        {"displayName": n, "description": "d", "isPublic": n == "uat"} for n in ("dev", "Dev", "uat", "名前")]}
+    cases = [(None, "P0", None), (text(rng, good) + "]", "P0", None), (text(rng, good), None, None)]
+    cases += [(text(rng, broken(rng, good, path, values)), rule, None) for rule, path, values in SPEC_BREAKS for _ in range(10)]
+    for rule, path, values in STAGE_BREAKS:
+        for at in range(4):
+            spec = copy.deepcopy(good)
+            spec["stages"][at] = broken(rng, spec["stages"][at], path, values)
+            cases.append((text(rng, spec), rule, at))
+    repeated = copy.deepcopy(good)
+    repeated["stages"][3]["displayName"] = "dev"
+    cases.append((text(rng, repeated), "P16", None))
+    rows = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "spec_id long, payload string")
+    got = {r.spec_id: (r.error_rule, r.error_stage) for r in validate_specs(rows).collect()}
+    assert [(c, got[i]) for i, c in enumerate(cases) if got[i] != c[1:]] == []
