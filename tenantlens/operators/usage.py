@@ -55,12 +55,13 @@ def access_by_type_and_role(inventory: DataFrame) -> DataFrame:
 
 def principal_access_counts(inventory: DataFrame) -> DataFrame:
     """Per non-null principal: connections it can use, its rows, and connections it owns."""
-    owned = F.when(F.col("role") == OWNER, F.col("connection_id"))
-    return (inventory.where(F.col("principal_id").isNotNull())
-            .groupBy("principal_id")
-            .agg(F.count_distinct("connection_id").alias("n_connections"),
-                 F.count(F.lit(1)).alias("n_assignments"),
-                 F.count_distinct(owned).alias("n_owned")))
+    per_connection = (inventory.where(F.col("principal_id").isNotNull())
+                      .groupBy("principal_id", "connection_id")
+                      .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col("role") == OWNER).alias("_owns")))
+    return (per_connection.groupBy("principal_id")
+            .agg(F.count("connection_id").alias("n_connections"),
+                 F.sum("_rows").alias("n_assignments"),
+                 F.count_if(F.col("_owns") & F.col("connection_id").isNotNull()).alias("n_owned")))
 
 
 def principal_access_top_k(counts: DataFrame, names: DataFrame, k: int = 100) -> DataFrame:

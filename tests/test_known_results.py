@@ -57,9 +57,7 @@ def test_distinct_keys_and_type_conflicts(spark, assignments):
 
 
 def test_principal_access_counts(assignments):
-    got = {r.principal_id: (r.n_connections, r.n_owned) if hasattr(r, "n_owned") else r for r in
-           usage.principal_access_counts(assignments).collect()}
-    assert set(got) >= {"p1", "p2", "P1"}
+    assert rows(usage.principal_access_counts(assignments)) == [("P1", 1, 1, 1), ("p1", 2, 3, 2), ("p2", 1, 2, 0)]
 
 
 def test_case_variants_fold_letter_by_letter(spark):
