@@ -106,13 +106,21 @@ class PieceModel:
             keys[group] = _piece_keys(np.array([[ord(c) for c in self.pieces[self.ids[n]]] for n in group]), size)[:, -1, -1]
         self.lookup = _Lookup(keys, np.arange(len(self.ids)))
         self.borders = "".join(c for c in "\n\t\r" if not any(c in self.pieces[i] for i in usable))
-        self.units = re.compile(f"{SPACE}*[^{SPACE}{self.borders}]+|{SPACE}+" + (f"|[{self.borders}]+" if self.borders else ""))
+        self.units = self._unit_pattern([self.pieces[i] for i in usable])
         self.output = [p.replace(SPACE, " ").encode("utf-8", "surrogatepass") for p in self.pieces]
         for value, i in enumerate(self.byte_ids):
             self.output[i] = bytes([value])
         for i in self.silent:
             self.output[i] = b""
 
+    def _unit_pattern(self, pieces: list[str]) -> re.Pattern:
+        """Spaces with the word after them; if no piece joins letters to other signs, words end there too."""
+        numerals = "".join(sorted({c for p in pieces for c in p if c.isalnum() and not c.isalpha()}))
+        letters, others = rf"[^\W\d_{numerals}]", rf"(?:[\d_{numerals}]|[^\w{SPACE}{self.borders}])"
+        mixed = re.compile(f"{letters}{others}|{others}{letters}")
+        words = f"[^{SPACE}{self.borders}]+" if any(map(mixed.search, pieces)) else f"(?:{letters}+|{others}+)"
+        return re.compile(f"{SPACE}*{words}|{SPACE}+" + (f"|[{self.borders}]+" if self.borders else ""))
+
     def _learn_merges(self, usable: list[int]) -> None:
         """Order the pieces by merge priority and find the last merge that makes each one."""
         order = sorted(usable, key=lambda i: (len(self.pieces[i]) > 1, -self.scores[i], i))
@@ -179,30 +187,30 @@ class PieceModel:
         """The ids of each unit, packed as int32."""
         if not self.is_bpe:
             return self._segment(units)
-        spaces = [len(u) - len(u.lstrip(SPACE)) for u in units]
-        out = self._segment([u if n < 2 else u[n - 1:] if n < len(u) else "" for u, n in zip(units, spaces)])
+        spaces = {i: len(u) - len(u.lstrip(SPACE)) for i, u in enumerate(units) if u.startswith(SPACE * 2)}
+        single_spaced = list(units)
+        for i, n in spaces.items():
+            single_spaced[i] = units[i][n - 1:] if n < len(units[i]) else ""
+        out = self._segment(single_spaced)
         single = np.array([self.space_runs.get(1, -1)], np.int32).tobytes()
-        for i, (unit, n) in enumerate(zip(units, spaces)):
-            if n > 1:
-                alone = n == len(unit) or out[i].startswith(single)
-                out[i] = self._spaces(n if alone else n - 1) + (out[i][4:] if alone else out[i])
+        for i, n in spaces.items():
+            alone = n == len(units[i]) or out[i].startswith(single)
+            out[i] = self._spaces(n if alone else n - 1) + (out[i][4:] if alone else out[i])
         return out
 
     def _segment(self, units: Sequence[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(units)
-        order = sorted(range(len(units)), key=lambda i: len(units[i]))
-        at = 0
-        while at < len(order) and not units[order[at]]:
-            at += 1
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        order = np.argsort(sizes, kind="stable")
+        sizes = sizes[order]
+        at = int(np.searchsorted(sizes, 1))
         while at < len(order):
-            size, end = len(units[order[at]]), at
-            while end < len(order) and len(units[order[end]]) <= size + size // 8 and \
-                    (end - at + 1) * len(units[order[end]]) * self.longest <= max(_TABLE_CELLS, len(units[order[end]]) * self.longest):
-                end += 1
-            group = order[at:end]
+            widest = sizes[at] + sizes[at] // 8
+            fitting = max(1, _TABLE_CELLS // int(widest * self.longest))
+            group = order[at:min(at + fitting, int(np.searchsorted(sizes, widest, "right")))].tolist()
             for i, ids in zip(group, self._advance([units[i] for i in group])):
                 out[i] = ids
-            at = end
+            at += len(group)
         return out
 
     def _advance(self, units: list[str]) -> Iterator[bytes]:
