@@ -11,7 +11,7 @@ from tenantlens.llm.licences import licence_notices
 from tenantlens.llm.mixing import mixing_report
 from tenantlens.llm.near_duplicates import near_duplicate_groups
 from tenantlens.llm.quality import quality_scores
-from tenantlens.llm.sentencepiece_codec import load_model, with_decoded_text, with_token_ids
+from tenantlens.llm.sentencepiece_codec import load_model, with_token_ids
 from tenantlens.llm.toxicity import toxicity_scores
 from tenantlens.llm.training_order import write_training_order
 from tenantlens.llm.warc import archived_pages
@@ -53,9 +53,8 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The piece ids of each document, and whether decoding them returns its text."""
-    model = load_model()
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = with_decoded_text(with_token_ids(documents, model), model)
+    decoded = with_token_ids(documents, load_model(), decoded="decoded")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
                           F.col("decoded").eqNullSafe(F.replace("text", F.lit("▁"), F.lit(" "))).alias("round_trip"))
 

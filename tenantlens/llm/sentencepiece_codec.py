@@ -346,16 +346,26 @@ def _slices(batch: pa.RecordBatch, size: int = 1000) -> Iterator[pa.RecordBatch]
         yield batch.slice(at, size)
 
 
-def with_token_ids(docs: DataFrame, model: PieceModel, text: str = "text", column: str = "token_ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text (array of int; null for a null text)."""
+def with_token_ids(docs: DataFrame, model: PieceModel, text: str = "text", column: str = "token_ids",
+                   decoded: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of each whole text (array of int; null for a null text).
+
+    Given a name for ``decoded``, that column holds what the ids decode to, from the same
+    pass over the texts: a check of the round trip without a second set of Python workers.
+    """
     column = spare_name(docs, column)
+    added = [StructField(column, ArrayType(IntegerType()))]
+    if decoded is not None:
+        added.append(StructField(decoded, StringType()))
 
     def run(batches):
         for batch in batches:
             for part in _slices(batch):
-                yield part.append_column(column, _int_lists(list(model.encode(part.column(text).to_pylist()))))
+                ids = list(model.encode(part.column(text).to_pylist()))
+                out = part.append_column(column, _int_lists(ids))
+                yield out if decoded is None else out.append_column(decoded, pa.array(model.decode(ids), pa.string()))
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 
 def with_decoded_text(tokens: DataFrame, model: PieceModel, column: str = "token_ids", text: str = "decoded") -> DataFrame:

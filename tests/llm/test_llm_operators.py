@@ -133,12 +133,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    odd = ["   indented\n\tcode  x", "日本 café 😀", " ", "aaaaaaaaaa " * 30, "x" * 5000]
+    odd = ["   indented\n\tcode  x", "日本 café 😀", " ", "aaaaaaaaaa " * 30, "x" * 5000,
+           "don't m² x²y 3rd_a,b  (c)d½e"]
     texts = spark.createDataFrame([(t, 1) for t in [*odd, *made_up_texts()]], "text string, token_ids int")
     model = load_model()
     for row in with_decoded_text(with_token_ids(texts, model), model, "token_ids_").collect():
         assert row.token_ids_ == (None if row.text is None else library.encode(row.text))
         assert row.decoded == row.text
+    for row in with_token_ids(texts, model, decoded="decoded").collect():
+        assert row.decoded == row.text
 
 
 def test_permutation_uses_every_place_once():
