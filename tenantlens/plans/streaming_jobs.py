@@ -1,16 +1,19 @@
 """The streaming jobs run over the exports until every available row is processed.
 
-Each run gets its own output and checkpoint folders under the shared folder; the
+Given a namespace and a checkpoint folder, a job goes on where its last run with them
+stopped. Without them it starts afresh in places of its own under the shared folder. The
 exports folder is the stream source, filtered to the one table the job ingests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.sources.catalog import create_namespace, run_folder
 from tenantlens.sources.exports import export_path
-from tenantlens.streaming import requests, state_tables
+from tenantlens.streaming import batch_log, requests, state_tables
 
 
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -29,42 +32,38 @@ def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
     return tables_dir.rstrip("/"), f"{name}.parquet"
 
 
-def _finish(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def _run(spark: SparkSession, tables_dir: str, export: str, start: Callable,
+         namespace: str | None, checkpoint: str | None) -> str:
+    """Process every row of an export that is there now; return the namespace with the results."""
+    namespace = create_namespace(spark, namespace)
+    source, glob = _stream_source(spark, tables_dir, export)
+    start(spark, source, namespace, checkpoint or run_folder(spark, f"{export}_checkpoint"), glob=glob).awaitTermination()
+    return namespace
 
 
-def stream_grant_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_grant_changes(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
     """Grant changes appended by the streaming validator once all requests are processed."""
-    out = run_folder(spark, "grant_change_stream")
-    source, glob = _stream_source(spark, tables_dir, "grant_requests")
-    _finish(requests.start_grant_change_stream(spark, source, out, glob=glob))
-    return spark.read.parquet(f"{out}/changes")
+    ns = _run(spark, tables_dir, "grant_requests", requests.start_grant_change_stream, namespace, checkpoint)
+    return batch_log.read_log(spark, f"{ns}.grant_changes")
 
 
-def stream_deployment_create_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_deployment_create_changes(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                                     checkpoint: str | None = None) -> DataFrame:
     """Create changes appended by the streaming validator once all requests are processed."""
-    out = run_folder(spark, "create_change_stream")
-    source, glob = _stream_source(spark, tables_dir, "pipeline_requests")
-    _finish(requests.start_create_change_stream(spark, source, out, glob=glob))
-    return spark.read.parquet(f"{out}/changes")
+    ns = _run(spark, tables_dir, "pipeline_requests", requests.start_create_change_stream, namespace, checkpoint)
+    return batch_log.read_log(spark, f"{ns}.create_changes")
 
 
-def stream_assignment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_assignment_ingest(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
     """The de-duplicated assignment table after streaming the whole flat export."""
-    ns = create_namespace(spark)
-    checkpoint = run_folder(spark, "assignment_ingest_checkpoint")
-    source, glob = _stream_source(spark, tables_dir, "assignment_rows")
-    _finish([state_tables.start_assignment_ingest(spark, source, ns, checkpoint, glob=glob)])
+    ns = _run(spark, tables_dir, "assignment_rows", state_tables.start_assignment_ingest, namespace, checkpoint)
     return spark.table(f"{ns}.assignments")
 
 
-def stream_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listing_upsert(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
     """The current-state connections table after streaming the whole listing."""
-    ns = create_namespace(spark)
-    checkpoint = run_folder(spark, "listing_upsert_checkpoint")
-    source, glob = _stream_source(spark, tables_dir, "connection_listing")
-    _finish([state_tables.start_listing_upsert(spark, source, ns, checkpoint, glob=glob)])
+    ns = _run(spark, tables_dir, "connection_listing", state_tables.start_listing_upsert, namespace, checkpoint)
     return spark.table(f"{ns}.connections_current")

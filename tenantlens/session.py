@@ -19,10 +19,6 @@ DEFAULTS = {
     # estimates come from compressed file sizes and are no bound on the real size.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    # Streaming state (one entry per distinct assignment tuple) lives in RocksDB, off
-    # the JVM heap, so it can grow with the exports.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

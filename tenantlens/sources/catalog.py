@@ -59,7 +59,8 @@ def create_namespace(spark: SparkSession, namespace: str | None = None, location
     return name
 
 
-def _namespace_location(spark: SparkSession, namespace: str) -> str:
+def namespace_folder(spark: SparkSession, namespace: str) -> str:
+    """Where the files of a namespace's tables lie."""
     rows = spark.sql(f"DESCRIBE NAMESPACE {namespace}").collect()
     info = {r[0]: r[1] for r in rows}
     return info["Location"].rstrip("/")
@@ -71,7 +72,7 @@ def write_version(df: DataFrame, namespace: str, table: str, fmt: str = "parquet
     A frame whose columns the table would refuse is refused before anything is written.
     """
     _added_columns(df, f"{_check_ident(namespace)}.{_check_ident(table)}")
-    version = f"{_namespace_location(df.sparkSession, namespace)}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    version = f"{namespace_folder(df.sparkSession, namespace)}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(version)
     return version
 

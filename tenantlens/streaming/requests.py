@@ -1,63 +1,71 @@
 """Validate request documents as they arrive; append changes and quarantined rejects.
 
-Validation is stateless, so each output is a plain append stream into Spark's file
-sink, which commits every micro-batch exactly once through its own log: a restart
-resumes from the checkpoint and a batch that was already committed is not written
-again. The two outputs are two queries over the same source, each with its own
-checkpoint.
+Each micro-batch goes to two catalog tables, one of changes and one of rejected requests.
+A stopped stream that is started again with its checkpoint goes on where it stopped; the
+batch that was under way runs again and adds only what is not there yet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tenantlens import schemas
 from tenantlens.operators import changes
 from tenantlens.operators import validation as val
+from tenantlens.streaming import batch_log
 
 
-def read_request_stream(spark: SparkSession, source_dir: str, schema, glob: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of one request kind arriving in ``source_dir``, as a stream."""
+def read_export_stream(spark: SparkSession, source_dir: str, schema: StructType, glob: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of one export arriving in ``source_dir``, as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName(name))
+def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool, name: str) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``handle``: all files there now, or for good."""
+    writer = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
+    return writer.start()
+
+
+def _start(requests: DataFrame, check: Callable, outputs: dict[str, Callable], namespace: str, checkpoint: str,
+           available_now: bool, name: str) -> StreamingQuery:
+    spark = requests.sparkSession
+    nothing = check(spark.createDataFrame([], requests.schema))
+    for table, output in outputs.items():
+        batch_log.create_log(spark, namespace, table, output(nothing).schema)
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = check(batch)
+        for table, output in outputs.items():
+            batch_log.append_batch(output(checked), namespace, table, checkpoint, batch_id)
 
+    return start_batches(requests, log_batch, checkpoint, available_now, name)
 
-def start_grant_change_stream(spark: SparkSession, source_dir: str, out_dir: str,
+
+def start_grant_change_stream(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
                               glob: str = "grant_requests*.parquet", available_now: bool = True,
-                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the grant-change and grant-quarantine streams under ``out_dir``."""
-    requests = read_request_stream(spark, source_dir, schemas.GRANT_REQUESTS, glob, max_files_per_trigger)
-    checked = val.validate_grants(requests)
-    accepted = checked.where("is_valid")
-    return [
-        _append(changes.grant_changes(accepted), f"{out_dir}/changes", f"{out_dir}/_checkpoints/changes",
-                available_now, "grant_changes"),
-        _append(changes.grant_quarantine(checked), f"{out_dir}/quarantine",
-                f"{out_dir}/_checkpoints/quarantine", available_now, "grant_quarantine"),
-    ]
-
-
-def start_create_change_stream(spark: SparkSession, source_dir: str, out_dir: str,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append to ``grant_changes`` and ``grant_quarantine`` in ``namespace``."""
+    requests = read_export_stream(spark, source_dir, schemas.GRANT_REQUESTS, glob, max_files_per_trigger)
+    outputs = {"grant_changes": lambda checked: changes.grant_changes(checked.where("is_valid")),
+               "grant_quarantine": changes.grant_quarantine}
+    return _start(requests, val.validate_grants, outputs, namespace, checkpoint, available_now, "grant_changes")
+
+
+def start_create_change_stream(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
                                glob: str = "pipeline_requests*.parquet", available_now: bool = True,
-                               max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the create-change and spec-quarantine streams under ``out_dir``."""
-    requests = read_request_stream(spark, source_dir, schemas.PIPELINE_REQUESTS, glob, max_files_per_trigger)
-    checked = val.validate_specs(requests)
-    accepted = checked.where("is_valid")
-    return [
-        _append(changes.pipeline_changes(accepted), f"{out_dir}/changes", f"{out_dir}/_checkpoints/changes",
-                available_now, "create_changes"),
-        _append(changes.spec_quarantine(checked), f"{out_dir}/quarantine",
-                f"{out_dir}/_checkpoints/quarantine", available_now, "create_quarantine"),
-    ]
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append to ``create_changes`` and ``create_quarantine`` in ``namespace``."""
+    requests = read_export_stream(spark, source_dir, schemas.PIPELINE_REQUESTS, glob, max_files_per_trigger)
+    outputs = {"create_changes": lambda checked: changes.pipeline_changes(checked.where("is_valid")),
+               "create_quarantine": changes.spec_quarantine}
+    return _start(requests, val.validate_specs, outputs, namespace, checkpoint, available_now, "create_changes")

@@ -1,45 +1,44 @@
-"""Streams that keep a current-state table up to date by merging each micro-batch.
-
-Each micro-batch is merged into a catalog table and the merged table replaces the old
-one by one atomic swap. Merges are idempotent: re-running a batch after a failure
-(which Structured Streaming does for the last uncommitted batch on restart) leaves the
-same table.
-"""
+"""Streams that keep a current state: each micro-batch is reduced, logged and folded on reading."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tenantlens import schemas
 from tenantlens.functions.columns import rename_columns
 from tenantlens.operators.inventory import ASSIGNMENT_TUPLE, latest_listing
-from tenantlens.sources.catalog import write_snapshot
-
-
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def _null_safe_anti(table: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        part = table[k].eqNullSafe(keys_df[k])
-        cond = part if cond is None else cond & part
-    return table.join(keys_df, cond, "left_anti")
-
-
-ASSIGNMENT_STATE = (
-    "connection_id string, connection_role_assignment_id string, principal_id string, "
-    "principal_type string, role string, n_rows bigint, first_fetched_at timestamp, "
-    "last_fetched_at timestamp")
+from tenantlens.streaming import batch_log
+from tenantlens.streaming.requests import read_export_stream, start_batches
+
+ASSIGNMENT_STATE = StructType([
+    *(StructField(name, StringType()) for name in ASSIGNMENT_TUPLE),
+    StructField("n_rows", LongType()),
+    StructField("first_fetched_at", TimestampType()),
+    StructField("last_fetched_at", TimestampType())])
+ASSIGNMENT_FOLD = f"""
+SELECT {', '.join(ASSIGNMENT_TUPLE)}, sum(n_rows) AS n_rows,
+       min(first_fetched_at) AS first_fetched_at, max(last_fetched_at) AS last_fetched_at
+FROM {{rows}}
+GROUP BY {', '.join(ASSIGNMENT_TUPLE)}
+"""
+LISTING_COLUMNS = ", ".join(schemas.CONNECTION_LISTING.names)
+LISTING_FOLD = f"""
+SELECT {LISTING_COLUMNS}
+FROM (SELECT *, max(listed_at) OVER (PARTITION BY connection_id) AS newest
+      FROM (SELECT DISTINCT {LISTING_COLUMNS} FROM {{rows}}))
+WHERE listed_at = newest
+"""
 
 
-def merge_assignment_counts(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace the rows of the updated tuples by their new totals (nulls equal in keys)."""
-    keys = updates.select(*ASSIGNMENT_TUPLE)
-    return _null_safe_anti(table, keys, ASSIGNMENT_TUPLE).unionByName(updates)
+def count_assignments(rows: DataFrame) -> DataFrame:
+    """One row per assignment tuple (nulls equal): its rows, first and last fetch time."""
+    return rows.groupBy(*ASSIGNMENT_TUPLE).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"))
 
 
 def start_assignment_ingest(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
@@ -48,67 +47,44 @@ def start_assignment_ingest(spark: SparkSession, source_dir: str, namespace: str
                             ) -> StreamingQuery:
     """De-duplicate the flat assignment export into ``namespace.table`` as it arrives.
 
-    A streaming aggregation keyed by the five-column tuple keeps, per tuple, its row
-    count and first and last fetch time in the state store. There is no watermark, so
-    no row is dropped for arriving late; the state holds one entry per distinct tuple.
-    Each batch's updated tuples are upserted into the table.
-    """
-    name = f"{namespace}.{table}"
-    if not spark.catalog.tableExists(name):
-        write_snapshot(_empty(spark, ASSIGNMENT_STATE), namespace, table)
-    reader = spark.readStream.schema(schemas.ASSIGNMENT_ROWS).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = rename_columns(reader.parquet(source_dir))
-    totals = (rows.groupBy(*ASSIGNMENT_TUPLE)
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.min("fetched_at").alias("first_fetched_at"),
-                   F.max("fetched_at").alias("last_fetched_at")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merged = merge_assignment_counts(session.table(name), batch)
-        write_snapshot(merged, namespace, table)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint).queryName(f"{table}_ingest"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def merge_listing(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold listing rows into a current-state table keyed by connection_id.
-
-    For each connection in the batch, its stored rows and new rows are pooled and the
-    rows with the latest listing time kept, identical rows once: a later row replaces
-    the stored ones, an equal-time different row joins them, an earlier or identical
-    row changes nothing. Connections absent from the batch keep their rows.
+    Each batch logs its own tuples with their counts; the view adds the counts up. Late rows
+    count like any other, and the stream itself keeps no state.
     """
-    cols = [f.name for f in schemas.CONNECTION_LISTING.fields]
-    ids = batch.select("connection_id").distinct()
-    untouched = table.join(ids, "connection_id", "left_anti").select(*cols)
-    touched = table.join(ids, "connection_id", "left_semi").select(*cols)
-    return untouched.unionByName(latest_listing(touched.unionByName(batch.select(*cols))))
+    log = batch_log.create_log(spark, namespace, f"{table}_batches", ASSIGNMENT_STATE)
+    batch_log.state_view(spark, namespace, table, log, ASSIGNMENT_STATE, ASSIGNMENT_FOLD)
+    rows = rename_columns(read_export_stream(spark, source_dir, schemas.ASSIGNMENT_ROWS, glob, max_files_per_trigger))
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_log.append_batch(count_assignments(batch), namespace, f"{table}_batches", checkpoint, batch_id)
+
+    return start_batches(rows, log_batch, checkpoint, available_now, f"{table}_ingest")
+
+
+def compact_assignments(spark: SparkSession, namespace: str, table: str = "assignments") -> bool:
+    """Store the assignment table's state, so that reading it folds only later batches."""
+    return batch_log.compact(spark, namespace, table, f"{namespace}.{table}_batches", ASSIGNMENT_STATE, ASSIGNMENT_FOLD)
 
 
 def start_listing_upsert(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
                          table: str = "connections_current", glob: str = "connection_listing*.parquet",
                          available_now: bool = True, max_files_per_trigger: int | None = None
                          ) -> StreamingQuery:
-    """Keep ``namespace.table`` equal to the latest listing of each connection as rows arrive."""
-    name = f"{namespace}.{table}"
-    if not spark.catalog.tableExists(name):
-        write_snapshot(_empty(spark, schemas.CONNECTION_LISTING), namespace, table)
-    reader = spark.readStream.schema(schemas.CONNECTION_LISTING).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    listing = reader.parquet(source_dir)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        write_snapshot(merge_listing(session.table(name), batch), namespace, table)
-
-    writer = (listing.writeStream.outputMode("append").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint).queryName(f"{table}_upsert"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Keep ``namespace.table`` equal to the latest listing of each connection as rows arrive.
+
+    A later row replaces the stored ones, an equal-time different row joins them, an
+    earlier or identical row changes nothing.
+    """
+    log = batch_log.create_log(spark, namespace, f"{table}_batches", schemas.CONNECTION_LISTING)
+    batch_log.state_view(spark, namespace, table, log, schemas.CONNECTION_LISTING, LISTING_FOLD)
+    listing = read_export_stream(spark, source_dir, schemas.CONNECTION_LISTING, glob, max_files_per_trigger)
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_log.append_batch(latest_listing(batch), namespace, f"{table}_batches", checkpoint, batch_id)
+
+    return start_batches(listing, log_batch, checkpoint, available_now, f"{table}_upsert")
+
+
+def compact_listing(spark: SparkSession, namespace: str, table: str = "connections_current") -> bool:
+    """Store the current listing, so that reading it folds only later batches."""
+    return batch_log.compact(spark, namespace, table, f"{namespace}.{table}_batches", schemas.CONNECTION_LISTING,
+                             LISTING_FOLD)

@@ -11,7 +11,7 @@ from tenantlens.operators import changes
 from tenantlens.operators import validation as val
 from tenantlens.operators.inventory import latest_listing
 from tenantlens.sources.catalog import create_namespace
-from tenantlens.streaming import requests, state_tables
+from tenantlens.streaming import batch_log, requests, state_tables
 from tests.compare import norm
 
 
@@ -55,30 +55,42 @@ def run(queries):
         assert q.exception() is None
 
 
+def forget_last_commit(checkpoint):
+    """Undo the last commit, as after a stop between the table write and the commit."""
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    checksum = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
 def test_grant_stream_restart_matches_batch(spark, odd_dir):
     source, files = staged_source(f"{odd_dir}/grant_requests.parquet", "grant_requests", 6)
-    out = tempfile.mkdtemp(prefix="stream-out-")
+    ns = create_namespace(spark)
+    checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-")
+    run([requests.start_grant_change_stream(spark, source, ns, checkpoint)])
+    assert batch_log.read_log(spark, f"{ns}.grant_changes").count() == 0  # no file has arrived yet
     release(files, source, 3)
-    run(requests.start_grant_change_stream(spark, source, out, max_files_per_trigger=1))
+    run([requests.start_grant_change_stream(spark, source, ns, checkpoint, max_files_per_trigger=1)])
+    forget_last_commit(checkpoint)
     release(files, source, 6)
-    run(requests.start_grant_change_stream(spark, source, out, max_files_per_trigger=2))
-    got = spark.read.parquet(f"{out}/changes")
+    run([requests.start_grant_change_stream(spark, source, ns, checkpoint, max_files_per_trigger=2)])
+    got = batch_log.read_log(spark, f"{ns}.grant_changes")
     checked = val.validate_grants(spark.read.parquet(f"{odd_dir}/grant_requests.parquet"))
-    want = changes.grant_changes(checked.where("is_valid"))
-    assert rows(got) == rows(want)
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert got.count() + quarantined.count() == checked.count()
+    assert rows(got) == rows(changes.grant_changes(checked.where("is_valid")))
+    assert rows(batch_log.read_log(spark, f"{ns}.grant_quarantine")) == rows(changes.grant_quarantine(checked))
 
 
 def test_create_stream_matches_batch(spark, odd_dir):
     source, files = staged_source(f"{odd_dir}/pipeline_requests.parquet", "pipeline_requests", 4)
-    out = tempfile.mkdtemp(prefix="stream-out-")
+    ns = create_namespace(spark)
     release(files, source, 4)
-    run(requests.start_create_change_stream(spark, source, out, max_files_per_trigger=1))
+    run([requests.start_create_change_stream(spark, source, ns, tempfile.mkdtemp(prefix="stream-ckpt-"),
+                                             max_files_per_trigger=1)])
     checked = val.validate_specs(spark.read.parquet(f"{odd_dir}/pipeline_requests.parquet"))
     want = changes.pipeline_changes(checked.where("is_valid"))
-    assert rows(spark.read.parquet(f"{out}/changes")) == rows(want)
-    assert rows(spark.read.parquet(f"{out}/quarantine")) == rows(changes.spec_quarantine(checked))
+    assert rows(batch_log.read_log(spark, f"{ns}.create_changes")) == rows(want)
+    assert rows(batch_log.read_log(spark, f"{ns}.create_quarantine")) == rows(changes.spec_quarantine(checked))
 
 
 def test_assignment_ingest_replays_a_batch_idempotently(spark, odd_dir):
@@ -87,13 +99,8 @@ def test_assignment_ingest_replays_a_batch_idempotently(spark, odd_dir):
     checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-")
     release(files, source, 2)
     run([state_tables.start_assignment_ingest(spark, source, ns, checkpoint, max_files_per_trigger=1)])
-    # Forget that the last batch was committed, as after a stop between the table
-    # write and the commit: the restart runs that batch again.
-    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
-    checksum = f"{checkpoint}/commits/.{commits[-1]}.crc"
-    if os.path.exists(checksum):
-        os.remove(checksum)
+    forget_last_commit(checkpoint)
+    assert state_tables.compact_assignments(spark, ns)
     release(files, source, 5)
     run([state_tables.start_assignment_ingest(spark, source, ns, checkpoint, max_files_per_trigger=2)])
     got = spark.table(f"{ns}.assignments")
@@ -112,28 +119,20 @@ def test_listing_upsert_matches_latest_listing(spark, odd_dir, n_files):
     checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-")
     release(files, source, (n_files + 1) // 2)
     run([state_tables.start_listing_upsert(spark, source, ns, checkpoint, max_files_per_trigger=2)])
+    assert state_tables.compact_listing(spark, ns)
     release(files, source, n_files)
     run([state_tables.start_listing_upsert(spark, source, ns, checkpoint, max_files_per_trigger=1)])
     want = latest_listing(spark.read.parquet(f"{odd_dir}/connection_listing.parquet"))
     assert rows(spark.table(f"{ns}.connections_current")) == rows(want)
 
 
-def test_session_defaults_build_and_rocksdb_state_runs(spark, odd_dir):
-    from tenantlens.session import DEFAULTS
-    provider = DEFAULTS["spark.sql.streaming.stateStore.providerClass"]
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
-    try:
-        source, files = staged_source(f"{odd_dir}/assignment_rows.parquet", "assignment_rows", 2)
-        release(files, source, 2)
-        ns = create_namespace(spark)
-        run([state_tables.start_assignment_ingest(spark, source, ns, tempfile.mkdtemp(prefix="stream-ckpt-"))])
-        n = spark.table(f"{ns}.assignments").count()
-        distinct = spark.read.parquet(f"{odd_dir}/assignment_rows.parquet").select(
-            "connection_id", "connection_role_assignment_id", "principal_id", "principal_type", "role").distinct().count()
-        assert n == distinct
-    finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+def test_a_job_called_again_goes_on(spark, small_dir):
+    from tenantlens.plans import streaming_jobs
+
+    ns, checkpoint = create_namespace(spark), tempfile.mkdtemp(prefix="stream-ckpt-")
+    first = rows(streaming_jobs.stream_assignment_ingest(spark, small_dir, ns, checkpoint))
+    assert rows(streaming_jobs.stream_assignment_ingest(spark, small_dir, ns, checkpoint)) == first
+    assert spark.sql(f"SHOW PARTITIONS {ns}.assignments_batches").count() == 1
 
 
 def test_stream_jobs_read_folder_shaped_exports(spark, small_dir):
