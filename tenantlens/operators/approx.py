@@ -6,14 +6,12 @@ mergeable per-partition summaries instead of an exact group-by over all keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.inventory import ASSIGNED
-from tenantlens.sources.catalog import shared_dir
 
 
 def approx_distinct_principals_by_connection_type(inventory: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -39,51 +37,17 @@ def approx_quantiles(values: DataFrame, column: str, quantiles=QUANTILES, accura
             .select(qs[F.col("_i")].alias("q"), F.col("value").cast("bigint").alias("value")))
 
 
-def misra_gries_summary(key: str, capacity: int):
-    """A ``mapInPandas`` function giving a frequent-items summary of each partition.
-
-    At most ``capacity`` counters are kept. Counts are exact within each Arrow batch
-    and folded into the summary; whenever it holds more than ``capacity`` keys, the
-    (capacity+1)-th largest count is subtracted from all and non-positive keys are
-    dropped. Each kept count undercounts its key by at most (rows seen) / (capacity + 1).
-    The partition's row count travels along under a null key. The function is built
-    here, as a closure, so it is shipped to the Python workers by value.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            counts = batch[key].value_counts(dropna=True)
-            seen += int(counts.sum())
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = [*summary.index.astype(object), None]
-        yield pd.DataFrame({key: keys, "n": [*summary.values.astype("int64"), seen]})
-
-    return summarize
-
-
-def approx_heavy_principals(inventory: DataFrame, share: float = 0.01, capacity: int = 2_000) -> DataFrame:
+def approx_heavy_principals(inventory: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Principals holding at least ``share`` of all assignment rows, with estimated counts.
 
-    A mergeable Misra-Gries summary: every partition keeps at most ``capacity``
-    counters and the summaries are summed per key. Each estimate undercounts by at most
-    M / (capacity + 1), under 0.0005 M with the default, so keeping estimates of at
-    least share * M - M / (capacity + 1) reports every principal at or above the share
-    and none below (share - 0.001) * M. Only the summaries, at most ``capacity`` rows
-    per partition, are shuffled; they are checkpointed so the total M and the final
-    filter do not recompute the inventory.
+    One aggregation over a frequent-items sketch of at most ``tracked`` principals per task,
+    whose parts merge. An estimate is never below the true count and at most
+    3.5 / ``tracked`` of all rows above it, so every principal at or above the share is
+    reported and none that is below it by more than that error.
     """
-    shared_dir(inventory.sparkSession)
-    rows = inventory.where(F.col(ASSIGNED) & F.col("principal_id").isNotNull()).select("principal_id")
-    summaries = rows.mapInPandas(misra_gries_summary("principal_id", capacity),
-                                 "principal_id string, n bigint")
-    merged = summaries.groupBy("principal_id").agg(F.sum("n").alias("n")).checkpoint()
-    total_row = merged.where(F.col("principal_id").isNull()).first()
-    total = int(total_row["n"]) if total_row is not None and total_row["n"] is not None else 0
-    floor = share * total - total / (capacity + 1)
-    return (merged.where(F.col("principal_id").isNotNull() & (F.col("n") >= F.lit(floor))
-                         & (F.col("n") > 0))
-            .select("principal_id", F.col("n").alias("n_rows_est")))
+    reported = math.ceil(1 / (share - 3.5 / tracked)) + 1  # no more principals can reach the share
+    rows = inventory.where(F.col(ASSIGNED) & F.col("principal_id").isNotNull())
+    top = rows.agg(F.expr(f"approx_top_k(principal_id, {reported}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (top.select(F.explode("top").alias("t"), "total")
+            .where(F.col("t.count") >= F.col("total") * F.lit(share))
+            .select(F.col("t.item").alias("principal_id"), F.col("t.count").alias("n_rows_est")))

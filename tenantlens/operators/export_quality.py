@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,25 +48,23 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
     a running maximum over the whole export. Rows equal in fetch_seq are copies of one
     fetch, so the running maximum is taken over distinct fetch_seq values (an
     aggregation that collapses copies on the map side), without a global sort in one
-    task: fetch_seq is cut into equal-width ranges (at least one per core of the
-    cluster, at most ``rows_per_bucket`` rows each on average), each range takes the running
+    task: fetch_seq is cut at its approximate quantiles into ranges of similar row counts (at
+    least one per core of the cluster, about ``rows_per_bucket`` rows each, at most 1,000 ranges
+    or one per core), each range takes the running
     maximum of its own values in a window, and the maxima of earlier ranges (one small
     row per range) are carried in by a join. The late fetch_seq values are then joined
     back to the rows, so every copy of a late row is reported.
     """
-    stats = rows.agg(F.min("fetch_seq").alias("lo"), F.max("fetch_seq").alias("hi"),
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    cells = max(1_000, parallelism)
+    stats = rows.agg(F.percentile_approx("fetch_seq", [i / cells for i in range(1, cells)], 10 * cells).alias("cuts"),
                      F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return rows.select(
-            "fetch_seq", "connection_role_assignment_id", "fetched_at",
-            F.col("fetched_at").alias("watermark_at"),
-            F.lit(None).cast("double").alias("lateness_seconds")).limit(0)
     # Enough ranges to keep every core busy, and more once ranges would grow too big.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, parallelism, math.ceil(stats["n"] / rows_per_bucket))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_buckets))
-    per_seq = (rows.groupBy("fetch_seq").agg(F.max("fetched_at").alias("_at"))
-               .withColumn("_bucket", F.floor((F.col("fetch_seq") - F.lit(stats["lo"])) / F.lit(width))))
+    n_ranges = min(cells, max(parallelism, math.ceil(stats["n"] / rows_per_bucket)))
+    cuts = sorted({float(c) for c in (stats["cuts"] or [])[cells // n_ranges - 1::cells // n_ranges]})
+    per_seq = rows.groupBy("fetch_seq").agg(F.max("fetched_at").alias("_at")).where(F.col("fetch_seq").isNotNull())
+    ranges = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_seq", outputCol="_bucket")
+    per_seq = ranges.transform(per_seq.withColumn("_seq", F.col("fetch_seq").cast("double"))).drop("_seq")
     before = (Window.partitionBy("_bucket").orderBy("fetch_seq")
               .rowsBetween(Window.unboundedPreceding, -1))
     local = per_seq.withColumn("_local", F.max("_at").over(before))
@@ -87,19 +86,14 @@ def late_assignment_arrivals(rows: DataFrame, rows_per_bucket: int = 2_000_000)
 
 def assignment_export_overlap(flat: DataFrame, paged: DataFrame) -> DataFrame:
     """Connections whose assignments came through both collectors, and where they differ."""
-    n_flat = flat.groupBy("connection_id").agg(F.count(F.lit(1)).alias("n_flat"))
-    n_paged = paged.groupBy("connection_id").agg(F.count(F.lit(1)).alias("n_paged"))
     ids = ["connection_id", "connection_role_assignment_id"]
-    f_ids = (flat.select(*ids).where(F.col("connection_role_assignment_id").isNotNull())
-             .distinct().withColumn("_in_flat", F.lit(True)))
-    p_ids = (paged.select(*ids).where(F.col("connection_role_assignment_id").isNotNull())
-             .distinct().withColumn("_in_paged", F.lit(True)))
-    sides = (f_ids.join(p_ids, ids, "full")
-             .groupBy("connection_id")
-             .agg(F.count_if(F.col("_in_paged").isNull()).alias("n_only_flat"),
-                  F.count_if(F.col("_in_flat").isNull()).alias("n_only_paged")))
-    return (n_flat.join(n_paged, "connection_id", "inner")
-            .join(sides, "connection_id", "left")
-            .select("connection_id", "n_flat", "n_paged",
-                    F.coalesce("n_only_flat", F.lit(0)).alias("n_only_flat"),
-                    F.coalesce("n_only_paged", F.lit(0)).alias("n_only_paged")))
+    both = (flat.select(*ids, F.lit(1).alias("_flat"), F.lit(0).alias("_paged"))
+            .unionByName(paged.select(*ids, F.lit(0).alias("_flat"), F.lit(1).alias("_paged"))))
+    per_id = both.where(F.col("connection_id").isNotNull()).groupBy(*ids).agg(
+        F.sum("_flat").alias("_flat"), F.sum("_paged").alias("_paged"))
+    named = F.col("connection_role_assignment_id").isNotNull()
+    return (per_id.groupBy("connection_id")
+            .agg(F.sum("_flat").alias("n_flat"), F.sum("_paged").alias("n_paged"),
+                 F.count_if(named & (F.col("_paged") == 0)).alias("n_only_flat"),
+                 F.count_if(named & (F.col("_flat") == 0)).alias("n_only_paged"))
+            .where((F.col("n_flat") > 0) & (F.col("n_paged") > 0)))

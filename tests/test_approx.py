@@ -62,6 +62,6 @@ def test_heavy_principals_with_small_summaries(spark):
     exact = {}
     for i in ids:
         exact[i] = exact.get(i, 0) + 1
-    got = approx.approx_heavy_principals(df, capacity=2000).collect()
+    got = approx.approx_heavy_principals(df, tracked=4000).collect()
     check_heavy(got, exact, len(ids))
     assert {r.principal_id for r in got} >= {"hot", *[f"warm{i}" for i in range(5)]}

@@ -5,8 +5,8 @@ import pytest
 from tests.jobs import all_jobs
 
 # The one job that runs a pandas function: the per-partition frequent-items summary.
-PYTHON_ALLOWED = {"approx_heavy_principals"}
-EAGER = {"approx_heavy_principals", "late_assignment_arrivals"}
+PYTHON_ALLOWED = set()
+EAGER = {"late_assignment_arrivals"}
 
 
 def physical_plan(df):
