@@ -33,7 +33,8 @@ from tenantlens.llm.words import mix, shingle_set, words_of_texts
 #: Share of a set that similar documents must have in common within their signatures. A
 #: larger share makes signatures longer and leaves fewer candidates; results are the same.
 SIGNATURE_OVERLAP = 0.15
-#: Slots of the filter that tells the second scan which sets to keep: 4 MB as bits.
+#: Slots of the filters that tell which shingles are shared and which sets to keep: 4 MB as bits.
+#: When more hashes than that come, filters let more pass; results are the same.
 FILTER_SLOTS = 1 << 25
 #: Shingles that a search task holds at most per side; larger cells are dealt in blocks.
 BLOCK_SHINGLES = 4_000_000
@@ -93,34 +94,65 @@ def _profiles(width: int, wanted: np.ndarray):
     return run
 
 
+def _marked(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the int64 ``values`` a filter of ``_slot_filter`` may hold."""
+    slot = values % FILTER_SLOTS
+    return (wanted[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _enough(n: int, percent: int) -> int:
+    """Shingles that two similar sets share at least within their signatures, one of them of size ``n``."""
+    return 1 + int(SIGNATURE_OVERLAP * required_overlap(n, percent))
+
+
+def _shared_part(percent: int, shared: np.ndarray):
+    """The shared shingles of each signature, if there are enough for a partner."""
+    def run(batches):
+        for batch in batches:
+            nodes, sizes, needs, parts = [], [], [], []
+            columns = batch.column("node").to_pylist(), batch.column("n").to_pylist(), batch.column("signature")
+            for node, n, signature in zip(*columns):
+                values = signature.values.to_numpy()
+                part = values[_marked(shared, values)]
+                if len(part) >= (need := _enough(n, percent)):
+                    nodes.append(node)
+                    sizes.append(len(part))
+                    needs.append(need)
+                    parts.append(part)
+            if nodes:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(nodes, sizes), pa.int64()), pa.array(np.repeat(needs, sizes), pa.int64()),
+                     pa.array(np.concatenate(parts), pa.int64())], ["node", "need", "shingle"])
+    return run
+
+
+def _pivots(entries: DataFrame) -> DataFrame:
+    """(shingle, pivot) of the shingles that several nodes hold; partial sums keep common ones small."""
+    return (entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+            .where("pivot < last").select("shingle", "pivot"))
+
+
 def _candidate_cells(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(pivot, node): nodes that share enough signature shingles with others, by cell."""
-    entries = (texts.select("text").mapInArrow(_signatures(width, percent), "node long, n long, signature array<long>")
-               .select("node", "n", F.explode("signature").alias("shingle")))
-
-    def meeting(df: DataFrame) -> DataFrame:
-        by = Window.partitionBy("shingle")
-        return (df.withColumn("pivot", F.min("node").over(by)).withColumn("last", F.max("node").over(by))
-                .where("pivot < last").drop("last"))
-
-    smallest_partner = F.ceil(F.lit(percent) * F.col("n") / 100)
-    enough = 1 + F.floor(SIGNATURE_OVERLAP * smallest_partner)
-    shared = (meeting(entries).drop("pivot")
-              .withColumn("shared", F.count("*").over(Window.partitionBy("node"))).where(F.col("shared") >= enough))
+    signatures = stored(texts.select("text").mapInArrow(
+        _signatures(width, percent), "node long, n long, signature array<long>"), "signatures")
+    shared = _slot_filter(_pivots(signatures.select("node", F.explode("signature").alias("shingle"))), "shingle")
+    entries = stored(signatures.mapInArrow(_shared_part(percent, shared), "node long, need long, shingle long"), "signatures")
     # The shared shingles of a similar pair lie in at most as many cells as either node has,
     # so they meet in a cell that holds at least an equal part of what each must share.
-    return (meeting(shared).groupBy("pivot", "node", "n").agg(F.count("*").alias("here"))
-            .withColumn("cells", F.count("*").over(Window.partitionBy("node")))
-            .where(F.col("here") * F.col("cells") >= enough).select("pivot", "node"))
+    by_node = Window.partitionBy("node")
+    return (entries.join(_pivots(entries), "shingle").groupBy("pivot", "node", "need").agg(F.count("*").alias("here"))
+            .withColumn("cells", F.count("*").over(by_node)).withColumn("all", F.sum("here").over(by_node))
+            .where("all >= need AND here * cells >= need").select("pivot", "node"))
 
 
-def _slot_filter(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of node hashes, at most FILTER_SLOTS bits whatever the input."""
-    slot = F.pmod(F.col("node"), F.lit(FILTER_SLOTS))
-    rows = (nodes.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits")).toArrow())
+def _slot_filter(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of the hashes in ``column``, at most FILTER_SLOTS bits whatever the input."""
+    slot = F.pmod(F.col(column), F.lit(FILTER_SLOTS))
+    words = (rows.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits")).toArrow())
     out = np.zeros(FILTER_SLOTS // 64, np.int64)
-    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
@@ -239,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     cells = stored(_candidate_cells(texts, width, percent), "cells")
-    wanted = _slot_filter(cells.select(F.explode(F.array("pivot", "node")).alias("node")))
+    wanted = _slot_filter(cells.select(F.explode(F.array("pivot", "node")).alias("node")), "node")
     profiles = stored(texts.mapInArrow(_profiles(width, wanted),
                                        f"key {kind}, n_shingles long, node long, shingles binary"), "shingles")
     sets = (profiles.where("shingles IS NOT NULL").groupBy("node")
