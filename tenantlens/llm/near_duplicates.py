@@ -244,7 +244,9 @@ def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("outside", F.expr(f"100 * common < {percent} * (n + pivot_n - common)")), "cells")
     reach = 1 - percent / 100 + 1e-9
     nearest = members.where("outside").groupBy("pivot").agg(F.min("distance").alias("nearest"))
-    open_members = members.join(nearest, "pivot").where(F.col("distance") >= F.col("nearest") - reach)
+    # Stored, so that the join ends here and Spark may split the cell of a common pivot.
+    open_members = stored(members.join(nearest, "pivot").where(F.col("distance") >= F.col("nearest") - reach)
+                          .select("pivot", "node", "n", "outside"), "cells")
     blocks = (open_members.groupBy("pivot").agg(F.sum("n").alias("total"), F.count("*").alias("rows"))
               .where("rows > 1").select("pivot", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
