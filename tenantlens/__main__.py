@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from tenantlens.plans import access_jobs, audit_jobs, deployment_jobs, inventory_jobs, streaming_jobs
+from tenantlens.sources.exports import store_raw_listing
 
 MODULES = (inventory_jobs, access_jobs, audit_jobs, deployment_jobs, streaming_jobs)
 
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the exports")
     parser.add_argument("--namespace", help="catalog namespace for stored tables")
+    parser.add_argument("--raw-listing", metavar="CSV", help="a connection listing with its raw headers (\"Connection Id\", ...); "
+                        "it is stored first, as the listing of an exports folder that has none")
     parser.add_argument("--output", help="write the result as Parquet here (overwrite)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -51,6 +54,8 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if spark is None:
         from tenantlens.session import build_session
         spark = build_session(app_name=f"tenantlens-{args.job}")
+    if args.raw_listing:
+        store_raw_listing(spark, args.raw_listing, args.tables_dir)
     kwargs = {}
     if args.namespace and "namespace" in inspect.signature(fn).parameters:
         kwargs["namespace"] = args.namespace

@@ -8,6 +8,7 @@ all-null export still yields a typed frame and the scan prunes unused columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantlens import schemas
 from tenantlens.functions.columns import conform_schema, rename_columns
@@ -42,6 +43,17 @@ def read_raw_export(spark: SparkSession, path: str, schema=None, fmt: str = "csv
     return conform_schema(rename_columns(raw), schema or schemas.CONNECTION_LISTING)
 
 
+def store_raw_listing(spark: SparkSession, path: str, tables_dir: str, **options) -> None:
+    """Store a connection listing with raw headers as the listing of an exports folder.
+
+    Rows without a listing time get the time of this call, so the listing counts as the
+    current state. A folder that already has a listing is refused.
+    """
+    listed_at = F.coalesce("listed_at", F.current_timestamp())
+    (read_raw_export(spark, path, **options).withColumn("listed_at", listed_at)
+     .write.parquet(export_path(tables_dir, "connection_listing")))
+
+
 def scan_pipelines(spark: SparkSession, path: str) -> DataFrame:
     """Created-pipeline documents stored as JSON files (one document per line).
 
