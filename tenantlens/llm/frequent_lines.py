@@ -45,11 +45,17 @@ def text_statistics(docs: DataFrame, text: str) -> DataFrame:
 
 def frequent_lines(docs: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.02,
                    min_docs: int = 20) -> DataFrame:
-    """(line, n_docs): keys of lines in more than ``max_share`` of a host's documents, and more than ``min_docs``."""
-    rows = docs.select(F.col(host).alias("host"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    limits = rows.groupBy("host").agg((F.count("*") * max_share).alias("limit"))
-    keys = F.array_distinct(F.transform(_lines(F.col("text")), lambda line: _line_key(F.col("host"), line)))
-    return (rows.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n_docs"))
+    """(line, n_docs): keys of lines in more than ``max_share`` of a host's documents, and more than ``min_docs``.
+
+    Rows of a host with the same text count as one document, or a text with many copies
+    would turn its own lines into boilerplate.
+    """
+    content = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(host).alias("host"), F.xxhash64(content).alias("document"), _lines(content).alias("lines"))
+    limits = rows.groupBy("host").agg((F.count_distinct("document") * max_share).alias("limit"))
+    keys = F.array_distinct(F.transform("lines", lambda line: _line_key(F.col("host"), line)))
+    return (rows.select("host", "document", keys.alias("keys")).dropDuplicates(["host", "document"])
+            .select("host", F.explode("keys").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n_docs"))
             .where(F.col("n_docs") > min_docs).join(limits.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
             .where("n_docs > limit").select("line", "n_docs"))
 

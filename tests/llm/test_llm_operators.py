@@ -164,7 +164,7 @@ def test_shards_hold_every_token_and_resume(spark, docs, tmp_path):
 def test_line_rules(spark):
     body = "\n".join(f"line {i} of this text has words w{i} x{i} y{i} z{i}" for i in range(10))
     rows = [(i, "Menu  home\n" + body.replace("text", f"text{i}"), "h", "x", 0.0) for i in range(30)]
-    rows += [(100 + i, "shared " * 3 + "\n" + "\n".join(f"common line {j} a{j} b{j} c{j} d{j}" for j in range(12)), "h", "x", 0.0) for i in range(25)]
+    rows += [(100 + i, f"own{i} " * 3 + "\n" + "\n".join(f"common line {j} a{j} b{j} c{j} d{j}" for j in range(12)), "h", "x", 0.0) for i in range(25)]
     rows += [(200, None, None, None, None), (201, "a b c a b c", "h", "x", 0.0), (202, "#x\n#x\n\n", "h", "x", 0.0)]
     docs = spark.createDataFrame(rows, DOCS)
     found = {r.doc_id: r for r in line_frequency_report(docs, max_share=0.3).collect()}
@@ -176,6 +176,13 @@ def test_line_rules(spark):
     assert cleaned[0] == rows[0][1].removeprefix("Menu  home\n") and cleaned[200] is None
 
 
+def test_copies_of_a_text_are_one_document_for_its_lines(spark):
+    texts = ["\n".join(f"line {i} of text {n} has words w{i} x{i} y{i} z{i}" for i in range(10)) for n in range(30)]
+    docs = spark.createDataFrame([(i, texts[max(0, i - 40)], "h", "x", 0.0) for i in range(70)], DOCS)
+    assert all(r.kept and r.removed_chars == 0 for r in line_frequency_report(docs).collect())
+    assert without_frequent_lines(docs).exceptAll(docs).count() == 0
+
+
 def test_licences(spark):
     rows = [(1, "some words here\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
             (3, "a licence to nothing in particular"), (4, None), (5, ""), (2, "Licensed under the Apache License, Version 2.0.")]
