@@ -65,27 +65,30 @@ def train_classifier(notices: Sequence[tuple[str, str]], others: Sequence[str],
                      steps: int = 300) -> tuple[list[str], list[tuple[str, str]], np.ndarray, np.ndarray]:
     """(families, word pairs, weights, intercepts) of a softmax regression, scaled to be calibrated.
 
-    ``others`` are paragraphs without a licence. Half of the altered copies are kept apart
-    to choose the factor that makes the probabilities fit.
+    ``others`` are paragraphs without a licence. Half of them, of each notice's altered
+    copies and of its shuffled ones are kept apart to choose the factor that makes the
+    probabilities fit.
     """
     draw = np.random.default_rng(seed)
     families = [UNKNOWN, *dict.fromkeys(f for f, _ in notices)]
     filler = sorted({w for t in others for w in t.split()})[:5000] or ["text"]
     rows = [(UNKNOWN, t) for t in others]
+    apart = [i % 2 == 1 for i in range(len(others))]
     for family, notice in notices:
         words = notice.split()
-        for _ in range(copies):
+        for copy in range(copies):
             kept = [w if draw.random() > 0.06 else str(draw.choice(filler)) for w in words if draw.random() > 0.06]
             rows.append((family, " ".join(kept)))
             shuffled = list(draw.permutation(words))  # licence words in no licence's order
             rows.append((UNKNOWN, " ".join([*shuffled[:len(words) // 2], *draw.choice(filler, 4)])))
+            apart += [copy % 2 == 1] * 2
     pairs = list(dict.fromkeys(p for _, notice in notices for p in _pairs(notice)))
     column = {p: i for i, p in enumerate(pairs)}
     x, y = np.zeros((len(rows), len(pairs))), np.zeros((len(rows), len(families)))
     for i, (family, text) in enumerate(rows):
         x[i, [column[p] for p in _pairs(text) if p in column]] = 1
         y[i, families.index(family)] = 1
-    apart = np.arange(len(rows)) % 2 == 1
+    apart = np.array(apart)
 
     def softmax(z: np.ndarray) -> np.ndarray:
         e = np.exp(z - z.max(1, keepdims=True))

@@ -14,7 +14,7 @@ from tenantlens.llm.components import connected_components
 from tenantlens.llm.exact_duplicates import RadixTrie, distinct_texts, duplicate_report
 from tenantlens.llm.frequent_lines import line_frequency_report, without_frequent_lines
 from tenantlens.llm.labelled import held_out
-from tenantlens.llm.licences import licence_notices
+from tenantlens.llm.licences import NOTICES, licence_notices, train_classifier
 from tenantlens.llm.mixing import mixed_documents, mixing_report, route, source_targets
 from tenantlens.llm.near_duplicates import near_duplicate_groups, similar_sets, without_near_duplicates
 from tenantlens.llm.quality import quality_scores, train_additive_model
@@ -183,6 +183,21 @@ def test_copies_of_a_text_are_one_document_for_its_lines(spark):
     assert without_frequent_lines(docs).exceptAll(docs).count() == 0
 
 
+def test_training_half_holds_every_class(spark):
+    ordinary = ["some words here", "more ordinary words", "a third line of text"]
+    for n in (0, 1, 2, 3):
+        families, pairs, weights, intercepts = train_classifier(NOTICES, ordinary[:n])
+        column = {p: i for i, p in enumerate(pairs)}
+
+        def family(text):
+            words = re.findall("[a-z0-9]+", text.lower())
+            found = {column[p] for p in zip(["", *words], [*words, ""]) if p in column}
+            return families[int(np.argmax(weights[sorted(found)].sum(0) + intercepts))]
+
+        assert {f for f, notice in NOTICES if family(notice) != f} == set()
+        assert family("License the under MIT released some") == "unknown"
+
+
 def test_licences(spark):
     rows = [(1, "some words here\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
             (3, "a licence to nothing in particular"), (4, None), (5, ""), (2, "Licensed under the Apache License, Version 2.0.")]
