@@ -3,8 +3,8 @@
 A logistic regression over word pairs tells licence families and ``unknown`` apart. It is
 trained on known notices, on notices with words left out or exchanged, and on paragraphs
 of the documents as ``unknown``; its confidence is calibrated on copies kept apart. A
-prediction counts as confirmed when the paragraph also shares enough word pairs with a
-notice of that family. Training takes a bounded sample; scoring is DataFrame operations.
+family counts as confirmed when the paragraph also holds enough of one of its notices, and
+the words that tell the licence and its version stand there or in the lines around. Training takes a bounded sample; scoring is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,45 +19,58 @@ from pyspark.sql import functions as F
 from tenantlens.llm.storage import stored
 
 UNKNOWN = "unknown"
-#: Notices by which public licences are applied to a work, by family.
+#: The GNU licences share their wording but for name and version.
+GNU_NOTICES = ("This work is licensed under the [{name}] Public License, [version {version}].",
+              "This program is free software: you can redistribute it and/or modify it under the terms of the [{name}] "
+              "Public License as published by the Free Software Foundation, either [version {version}] of the License, or "
+              "(at your option) any later version.")
+#: Notices by which public licences are applied to a work, by family. Words in brackets tell
+#: the licence and its version from others of similar wording.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License. See the LICENSE file for details."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    ("MIT", "Released under the [MIT License]."),
+    ("MIT", "Licensed under the [MIT License]. See the LICENSE file for details."),
+    ("MIT", "Permission is hereby granted, free of charge, to any [person obtaining] a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    ("ISC", "Released under the [ISC License]."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is hereby granted"),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
-    ("proprietary", "Copyright. All rights reserved."),
+    *((family, notice.format(name=name, version=version)) for family, name, version in (
+        ("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU General", "3"), ("AGPL-3.0", "GNU Affero General", "3"),
+        ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3")) for notice in GNU_NOTICES),
+    ("BSD", "Redistribution and use in [source and binary forms], with or without modification, are permitted provided "
+            "that the following conditions are met"),
+    ("BSD-2-Clause", "Released under the [BSD 2-Clause] License."),
+    ("BSD-3-Clause", "Released under the [BSD 3-Clause] License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the [Eclipse Public License 2.0]"),
+    ("Unlicense", "This is free and [unencumbered software] released into the public domain."),
+    *((f"CC-{short}-4.0", notice) for short, long in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for notice in (f"Licensed under [CC {short} 4.0].",
+                     f"This work is licensed under a [Creative Commons {long} 4.0] International License.")),
+    ("CC0-1.0", "Dedicated to the public domain under [CC0 1.0] Universal."),
+    ("proprietary", "Copyright. [All rights reserved]."),
 )
 
 
 def _pairs(text: str) -> list[tuple[str, str]]:
-    words = ["", *re.findall(r"[a-z0-9]+", text.lower()), ""]
+    words = re.findall(r"[a-z0-9]+", text.lower())
     return list(dict.fromkeys(zip(words, words[1:])))
 
 
+def _telling_pairs(notice: str) -> list[tuple[str, str]]:
+    return [p for part in re.findall(r"\[(.*?)\]", notice) for p in _pairs(part)]
+
+
 def _pair_keys(paragraph: Column) -> Column:
-    """The distinct adjacent word pairs of a paragraph as numbers; its start and end count as words."""
-    words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(paragraph), F.lit("[a-z0-9]+"), F.lit(0)), F.array(F.lit("")))
-    return F.array_distinct(F.transform(F.arrays_zip(F.slice(words, 1, F.size(words) - 1).alias("a"),
-                                                     F.slice(words, 2, F.size(words) - 1).alias("b")),
+    """The distinct adjacent word pairs of a paragraph as numbers."""
+    words = F.regexp_extract_all(F.lower(paragraph), F.lit("[a-z0-9]+"), F.lit(0))
+    return F.array_distinct(F.transform(F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("a"),
+                                                     F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))).alias("b")),
                                         lambda p: F.xxhash64(p["a"], p["b"])))
 
 
@@ -82,7 +95,9 @@ def train_classifier(notices: Sequence[tuple[str, str]], others: Sequence[str],
             shuffled = list(draw.permutation(words))  # licence words in no licence's order
             rows.append((UNKNOWN, " ".join([*shuffled[:len(words) // 2], *draw.choice(filler, 4)])))
             apart += [copy % 2 == 1] * 2
-    pairs = list(dict.fromkeys(p for _, notice in notices for p in _pairs(notice)))
+    ordinary = {p for t in others for p in _pairs(t)}  # would add up in long paragraphs
+    pairs = list(dict.fromkeys(p for _, notice in notices for p in _pairs(notice)
+                               if p not in ordinary or p in _telling_pairs(notice)))
     column = {p: i for i, p in enumerate(pairs)}
     x, y = np.zeros((len(rows), len(pairs))), np.zeros((len(rows), len(families)))
     for i, (family, text) in enumerate(rows):
@@ -113,15 +128,17 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """(key, paragraph, family, probability, similarity, confirmed, notice_text): one row for each notice.
 
     A paragraph is a line of the whole text, numbered from 0. Only paragraphs for which some
-    family is likelier than ``unknown`` appear. ``similarity`` is the share of the
-    paragraph's word pairs that the closest notice of the family has. At most
+    family is likelier than ``unknown`` appear, with the likeliest confirmed family, or else
+    the likeliest one. ``similarity`` is the share of the closest notice's word pairs that
+    the paragraph has; of a paragraph shorter than the notice, which may be one line of it,
+    the share of its own pairs. At most
     ``background`` paragraphs are fetched for training. Null and empty texts have no
     notices; rows that repeat key and text give one row. The paragraphs found are broadcast
     only when they were counted to be at most ``broadcast_rows``.
     """
     spark = docs.sparkSession
     paragraphs = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("paragraph", "content"))
-    licence_word = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribut|permission"
+    licence_word = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribut|permission|rights reserved"
     others = [r[0] for r in docs.select(F.substring_index(F.col(text), "\n", 1).alias("content"))
               .where(~F.col("content").rlike(licence_word)).select(F.substring("content", 1, 400)).limit(background).collect()]
     families, pairs, weights, intercepts = train_classifier(notices, others)
@@ -134,17 +151,28 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .join(table.select("pair"), "pair", "left_semi").distinct().join(table, "pair").groupBy("id").agg(*totals))
     z = [F.col(f"z{i}") for i in range(len(families))]
     best = F.greatest(*z)
-    likely = stored(scores.where(best > z[0]).select(
-        "id", (F.lit(1.0) / sum((F.exp(v - best) for v in z), F.lit(0.0))).alias("probability"),
-        F.coalesce(*(F.when(v == best, F.lit(f)) for v, f in zip(z, families))).alias("family")), "licences")
+    total = sum((F.exp(v - best) for v in z), F.lit(0.0))
+    likely = stored(scores.where(best > z[0]).select("id", F.array(*(F.exp(v - best) / total for v in z)).alias("probabilities")),
+                    "licences")
     if likely.count() <= broadcast_rows:
         likely = F.broadcast(likely)
-    likely = (paragraphs.withColumn("id", identity).join(likely, "id").drop("id")
-              .dropDuplicates(["key", "paragraph", "content"]))
-    known = spark.createDataFrame(list(notices), "family string, notice string").select("family", _pair_keys(F.col("notice")).alias("known"))
-    own = _pair_keys(F.col("content"))
-    similarity = F.max(F.size(F.array_intersect("own", "known")) / F.size("own"))
-    return (likely.withColumn("own", own).join(F.broadcast(known), "family")
-            .groupBy("key", "paragraph", "family", "probability", "content").agg(similarity.alias("similarity"))
-            .select(F.col("key").alias(key), "paragraph", "family", "probability", "similarity",
-                    (F.col("similarity") >= min_similarity).alias("confirmed"), F.col("content").alias("notice_text")))
+    # A notice can be wrapped: its name and its version then stand in lines next to each other.
+    lines = docs.select(F.col(key).alias("key"), F.split(F.col(text), "\n", -1).alias("lines"))
+    around = F.transform("lines", lambda line, i: F.struct(
+        line.alias("content"), F.concat_ws(" ", *(F.get("lines", i + n) for n in range(-3, 4))).alias("around")))
+    likely = (lines.select("key", F.posexplode(around).alias("paragraph", "line")).select("key", "paragraph", "line.*")
+              .withColumn("id", identity).join(likely, "id")
+              .select("key", "paragraph", "content", "probabilities", _pair_keys(F.col("content")).alias("own"),
+                      _pair_keys(F.col("around")).alias("near")))
+    known = spark.createDataFrame([(f, families.index(f), n, [" ".join(p) for p in _telling_pairs(n)]) for f, n in notices],
+                                  "family string, at int, notice string, telling array<string>")
+    known = known.select("family", "at", _pair_keys(F.col("notice")).alias("known"),
+                         F.flatten(F.transform("telling", _pair_keys)).alias("telling"))
+    similarity = F.size(F.array_intersect("own", "known")) / F.least(F.size("own"), F.size("known"))
+    found = likely.crossJoin(F.broadcast(known)).withColumn("similarity", similarity)
+    confirmed = (F.col("similarity") >= min_similarity) & (F.size(F.array_except("telling", "near")) == 0)
+    choice = F.max(F.struct(confirmed.alias("confirmed"), F.get("probabilities", F.col("at")).alias("probability"),
+                            "similarity", "family")).alias("best")
+    return (found.groupBy("key", "paragraph", "content").agg(choice)
+            .select(F.col("key").alias(key), "paragraph", "best.family", "best.probability", "best.similarity",
+                    "best.confirmed", F.col("content").alias("notice_text")))

@@ -191,7 +191,7 @@ def test_training_half_holds_every_class(spark):
 
         def family(text):
             words = re.findall("[a-z0-9]+", text.lower())
-            found = {column[p] for p in zip(["", *words], [*words, ""]) if p in column}
+            found = {column[p] for p in zip(words, words[1:]) if p in column}
             return families[int(np.argmax(weights[sorted(found)].sum(0) + intercepts))]
 
         assert {f for f, notice in NOTICES if family(notice) != f} == set()
@@ -205,6 +205,21 @@ def test_licences(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "MIT"), (2, 0, "Apache-2.0")} and len(found) == 2
 
 
+def test_licences_inside_lines_and_of_similar_wording(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as "
+              "published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    ordinary = "the rain in this town is part of the day and of any work in the fields "
+    texts = {"MIT": ordinary * 8 + "Released under the MIT License. " + ordinary, "GPL-2.0": header.format("General", 2),
+             "GPL-3.0": header.format("General", 3), "AGPL-3.0": header.format("Affero General", 3),
+             "LGPL-2.1": header.format("Lesser General", "2.1").replace("\n", " "), "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+             "older": header.format("General", 1), "other": "Released under the Sample License."}
+    found = licence_notices(spark.createDataFrame([*texts.items(), ("none", ordinary)], "doc_id string, text string"))
+    families = collections.defaultdict(set)
+    for r in found.where("confirmed").collect():
+        families[r.doc_id].add(r.family)
+    assert families == {f: {f} for f in texts if f not in ("older", "other")}
+
+
 def test_archives_return_every_page(spark):
     long = "<html>é" + "x" * 200
     rows = [(3, "http://a/", long), (2, "http://b/", long), (5, "u\r\nv", "short"), (6, None, "short"), (7, "c", None), (8, "d", "\r\n\r\n" * 40)]
