@@ -1,9 +1,10 @@
 """Token sequences written in training order, as shards that are read from front to back.
 
 Documents become one stream of token ids per input partition, cut into sequences of equal
-length. Each has a number, below a bound that text sizes give without tokenizing, and a
-keyed Feistel permutation sends that number to a place of its own in the global order.
-Places are dealt in ranges, one shard file each, and all records have the same size. The
+length. Each has a number from its partition and its place there, and a keyed Feistel
+permutation sends that number to a place of its own in the global order. Places are dealt
+in ranges, one shard file each, as many as text sizes ask for without tokenizing, and all
+records have the same size. The
 slots are the places in use, counted from 0: record r of a shard has the slot after all
 earlier shards' records and r more. File sizes tell where that is, so a stopped run resumes
 with one seek.
@@ -31,6 +32,8 @@ from tenantlens.sources.catalog import run_folder
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 1_000_000
+#: Places in the global order, and sequence numbers that each input partition has.
+PLACES, NUMBERS = 1 << 62, 1 << 40
 _memory: dict[int, tuple] = {}
 
 
@@ -101,11 +104,10 @@ def _streams(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[
                 yield key, tokenizer.encode(text or "") + end
 
 
-def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: int, seed: int, span: int,
-         key_type: pa.DataType):
+def _cut(ranks: bytes, length: int, seed: int, width: int, key_type: pa.DataType):
     """Sequences of one input partition with their places."""
     def run(batches):
-        start, bound = starts.get(TaskContext.get().partitionId(), (0, 0))
+        start = TaskContext.get().partitionId() * NUMBERS
         buffer, keys, done = bytearray(), [], 0
         size, first = 2 * length, None
 
@@ -115,12 +117,10 @@ def _cut(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], total: i
             if not rows:
                 return
             records = [bytes(buffer[i * size:(i + 1) * size]) for i in range(rows)]
-            if done + rows > bound:
-                raise RuntimeError("the input partitions changed after they were measured; store the documents first")
-            places = feistel_places(np.arange(start + done, start + done + rows), total, seed)
+            places = feistel_places(np.arange(start + done, start + done + rows), PLACES, seed)
             begun = np.searchsorted([at for at, _ in keys], np.arange(rows) * size, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(places), pa.array(places // span), pa.array([keys[i][1] for i in begun], key_type),
+                [pa.array(places), pa.array(places // width), pa.array([keys[i][1] for i in begun], key_type),
                  pa.array([len(r) // 2 for r in records], pa.int32()), pa.array(records, pa.binary())],
                 ["place", "shard", "first_key", "n_tokens", "record"])
             done += rows
@@ -174,11 +174,11 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
 
     ``vocabulary`` is a file of BPE ranks (by default ``byte_bpe_50k.tiktoken`` in
     TOKENIZER_DIR). Records hold ``length`` ids as little-endian uint16; the last one of an
-    input partition is filled up with the end-of-text id. A shard takes ``span`` places, of
-    which one in two to four is in use. The index has one row for each record: slot, shard,
+    input partition is filled up with the end-of-text id. There is a shard for each ``span``
+    sequences that the texts could have at one byte a token; a half to a quarter of them exist. The index has one row for each record: slot, shard,
     offset (bytes into the shard), first_key (of the document in which it begins), n_tokens
     and path. A null or empty text is an end-of-text id alone; no documents give no records.
-    ``docs`` must be read from files, so that both scans see the same partitions.
+    ``docs`` must be read from files, so that a repeated task sees the same rows.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
@@ -191,14 +191,11 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # A token has at least one byte, and each document ends with one token more.
     bytes_at_most = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    sizes = texts.groupBy(F.spark_partition_id().alias("part")).agg(bytes_at_most.alias("tokens")).collect()
-    starts, total = {}, 0
-    for part, tokens in sorted((r.part, r.tokens) for r in sizes):
-        starts[part] = total, -(-tokens // length)
-        total += starts[part][1]
+    tokens = texts.agg(bytes_at_most).first()[0] or 0
+    width = -(-PLACES // max(1, -(-tokens // (length * span))))
     kind = texts.schema["key"].dataType.simpleString()
     key_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
-    rows = texts.mapInArrow(_cut(ranks, length, starts, total, seed, span, key_type),
+    rows = texts.mapInArrow(_cut(ranks, length, seed, width, key_type),
                             f"place long, shard long, first_key {kind}, n_tokens int, record binary")
     written = stored(rows.repartition("shard").sortWithinPartitions("place").mapInArrow(
         _write_shards(folder, length, padding), f"shard long, first_key {kind}, n_tokens int, row long"), "training_order")

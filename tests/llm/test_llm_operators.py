@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenantlens.llm import training_order
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.exact_duplicates import RadixTrie, distinct_texts, duplicate_report
 from tenantlens.llm.frequent_lines import line_frequency_report, without_frequent_lines
@@ -161,6 +162,26 @@ def test_shards_hold_every_token_and_resume(spark, docs, tmp_path):
     assert all((a == b).all() for a, b in zip(later, records[9:], strict=True))
 
 
+def test_sequences_do_not_depend_on_how_files_are_split(spark, docs, tmp_path, monkeypatch):
+    docs.repartition(6).write.parquet(f"{tmp_path}/docs")
+    cut, setting = training_order._cut, "spark.sql.files.maxPartitionBytes"
+
+    def cut_after_new_splits(*args):
+        spark.conf.set(setting, "1k")
+        return cut(*args)
+
+    monkeypatch.setattr(training_order, "_cut", cut_after_new_splits)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        index = write_training_order(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/shards", length=64, span=100).collect()
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    records = list(read_training_order(f"{tmp_path}/shards", length=64))
+    assert sorted(r.slot for r in index) == list(range(len(records))) and len({r.shard for r in index}) > 1
+    assert sum(int((r == 50256).sum()) for r in records) - sum(64 - r.n_tokens for r in index) == docs.count()
+
+
 def test_line_rules(spark):
     body = "\n".join(f"line {i} of this text has words w{i} x{i} y{i} z{i}" for i in range(10))
     rows = [(i, "Menu  home\n" + body.replace("text", f"text{i}"), "h", "x", 0.0) for i in range(30)]
