@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows: against brute force, exact round trips, held-out rows."""
 
 import collections
+import functools
 import hashlib
 import os
 import random
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.llm import training_order
+from tenantlens.llm import toxicity, training_order
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.exact_duplicates import RadixTrie, distinct_texts, duplicate_report
 from tenantlens.llm.frequent_lines import line_frequency_report, without_frequent_lines
@@ -20,7 +21,7 @@ from tenantlens.llm.mixing import mixed_documents, mixing_report, route, source_
 from tenantlens.llm.near_duplicates import near_duplicate_groups, similar_sets, without_near_duplicates
 from tenantlens.llm.quality import quality_scores, train_additive_model
 from tenantlens.llm.sentencepiece_codec import load_model, with_decoded_text, with_token_ids
-from tenantlens.llm.toxicity import fit_word_weights, swap_terms, toxicity_scores
+from tenantlens.llm.toxicity import fit_word_weights, swap_terms, toxicity_scores, train_toxicity_model
 from tenantlens.llm.training_order import feistel_places, read_training_order, write_training_order
 from tenantlens.llm.warc import archived_pages, register_warc, write_archives
 
@@ -292,6 +293,19 @@ def test_swapped_groups_score_alike():
     assert abs(fair[1] - fair[3]) < 0.2 * abs(free[1] - free[3])
 
 
+def test_neutral_mention_of_a_group_is_not_toxic(spark, monkeypatch):
+    """Made-up texts, in which only toxic ones name the group."""
+    rng = random.Random(8)
+    texts = [(i, sentence(rng, 20) + (f" women {chr(97 + i // 3 % 20) * 4}" if i % 3 == 0 else "")) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    neutral = [sentence(rng, 20) + " women" for _ in range(20)]
+    fair = train_toxicity_model(docs, labels).score(neutral)
+    monkeypatch.setattr(toxicity, "fit_word_weights", functools.partial(fit_word_weights, fairness=0.0))
+    free = train_toxicity_model(docs, labels).score(neutral)
+    assert (free > 0.5).all() and (fair < 0.5).all()
+
+
 def test_empty_tables(spark, tmp_path):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (near_duplicate_groups(docs), duplicate_report(docs), mixing_report(docs), mixed_documents(docs),
