@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.exact_duplicates import duplicate_report
 from tenantlens.llm.frequent_lines import line_frequency_report
+from tenantlens.llm.hamming_duplicates import similar_documents as signature_groups
 from tenantlens.llm.licences import licence_notices
 from tenantlens.llm.mixing import mixing_report
 from tenantlens.llm.near_duplicates import near_duplicate_groups
@@ -72,3 +73,8 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of each document, learnt from the labelled ones."""
     return toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with its group of texts that share most pairs of neighbouring words."""
+    return signature_groups(table(spark, tables_dir, "documents"))
