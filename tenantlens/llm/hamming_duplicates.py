@@ -63,10 +63,15 @@ def chunk_keys(rows: np.ndarray) -> np.ndarray:
     return mix(terms.sum(axis=2, keepdims=True) - terms + at).reshape(len(rows), -1)
 
 
+def _parts(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that a worker holds the sets of few documents at a time."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def _profiles(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task send one signature
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [shingle_set(w, width) for w in words_of_texts(batch.column("text").to_pylist())]
             nodes = [set_node(s) if len(s) else None for s in sets]
             new = [i for i, node in enumerate(nodes) if node is not None and node not in seen and not seen.add(node)]
@@ -85,12 +90,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 2_000):
-            part = batch.slice(at, 2_000)
-            keys = chunk_keys(_matrix(part.column("signature")))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(part.column("node").to_numpy(), SYMBOLS))], ["key", "node"])
+    for batch in _parts(batches):
+        keys = chunk_keys(_matrix(batch.column("signature")))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), SYMBOLS))], ["key", "node"])
 
 
 def _near_pivot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +225,7 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
 def _wanted_sets(width: int, wanted: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _parts(batches):
             nodes, sets = [], []
             for words in words_of_texts(batch.column("text").to_pylist()):
                 if len(words) and (node := set_node(s := shingle_set(words, width))) not in seen:

@@ -29,12 +29,6 @@ from tenantlens.llm.words import mix
 
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Units whose ids a Python worker remembers; frequent words are encoded once.
-REMEMBERED_UNITS = 400_000
-#: Substrings looked up at once.
-_TABLE_CELLS = 1 << 20
-#: Characters of text encoded together.
-BLOCK_CHARS = 2_000_000
 _memory: dict[str, dict[str, bytes]] = {}
 
 
@@ -74,7 +68,12 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PieceModel:
-    """The pieces of a model file as arrays. ``rank`` orders BPE merges; letters come first."""
+    """The pieces of a model file as arrays. ``rank`` orders BPE merges; letters come first.
+
+    The last three fields bound the memory of a Python worker, at the price of time: the units
+    whose ids it remembers, so that frequent words are encoded once; the characters of text
+    encoded together; and the substrings looked up at once.
+    """
 
     name: str
     pieces: list[str]
@@ -83,6 +82,9 @@ class PieceModel:
     byte_ids: list[int]
     unknown_id: int
     silent: frozenset[int]
+    remembered_units: int = 400_000
+    block_chars: int = 2_000_000
+    table_cells: int = 1 << 20
     longest: int = 0
     lookup: _Lookup = field(init=False)
 
@@ -206,7 +208,7 @@ class PieceModel:
         at = int(np.searchsorted(sizes, 1))
         while at < len(order):
             widest = sizes[at] + sizes[at] // 8
-            fitting = max(1, _TABLE_CELLS // int(widest * self.longest))
+            fitting = max(1, self.table_cells // int(widest * self.longest))
             group = order[at:min(at + fitting, int(np.searchsorted(sizes, widest, "right")))].tolist()
             for i, ids in zip(group, self._advance([units[i] for i in group])):
                 out[i] = ids
@@ -277,9 +279,10 @@ class PieceModel:
         memory = _memory.setdefault(self.name, {})
         new = list(units.difference(memory))
         if new:
-            if len(memory) + len(new) > REMEMBERED_UNITS:
+            if len(memory) + len(new) > self.remembered_units:  # units in use again are the frequent ones
+                again = {u: memory[u] for u in units if u in memory}
                 memory.clear()
-                new = list(units)
+                memory.update(again)
             memory.update(zip(new, self.segment(new)))
         return memory
 
@@ -288,15 +291,15 @@ class PieceModel:
         group: list[list[str] | None] = []
         held = 0
         for text in texts:
-            if text is not None and len(text) > BLOCK_CHARS:
+            if text is not None and len(text) > self.block_chars:
                 yield from self._encode_units(group)
                 group, held = [], 0
                 found = (m[0] for m in self.units.finditer((SPACE + text).replace(" ", SPACE)))
-                yield np.concatenate([next(self._encode_units([list(b)])) for b in batched(found, BLOCK_CHARS // 8)])
+                yield self._merged(np.concatenate([next(self._encode_units([list(b)])) for b in batched(found, self.block_chars // 8)]))
                 continue
             group.append(None if text is None else self.units.findall((SPACE + text).replace(" ", SPACE)) if text else [])
             held += len(text or "")
-            if held > BLOCK_CHARS:
+            if held > self.block_chars:
                 yield from self._encode_units(group)
                 group, held = [], 0
         yield from self._encode_units(group)
@@ -304,7 +307,12 @@ class PieceModel:
     def _encode_units(self, group: list[list[str] | None]) -> Iterator[np.ndarray | None]:
         memory = self._remembered(set().union(*(units for units in group if units)))
         for units in group:
-            yield None if units is None else np.frombuffer(b"".join(map(memory.__getitem__, units)), np.int32)
+            yield None if units is None else self._merged(np.frombuffer(b"".join(map(memory.__getitem__, units)), np.int32))
+
+    def _merged(self, ids: np.ndarray) -> np.ndarray:
+        """``ids`` with one unknown id for each run of unknown letters."""
+        unknown = ids == self.unknown_id
+        return ids if self.byte_ids or not unknown.any() else ids[~unknown | ~np.concatenate(([False], unknown[:-1]))]
 
     def decode(self, ids: Iterable[np.ndarray | None]) -> Iterator[str | None]:
         """The text of each row of ids, without the space that encoding puts in front."""
@@ -317,10 +325,10 @@ class PieceModel:
             yield data.removeprefix(b" ").decode("utf-8", "replace")
 
 
-def load_model(path: str | None = None) -> PieceModel:
+def load_model(path: str | None = None, **memory: int) -> PieceModel:
     """Read a model file on the driver; by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
 
-    The model must keep texts as they are (identity normalisation, a space put in front).
+    ``memory`` sets the fields of ``PieceModel`` that bound a worker's memory. The model must keep texts as they are (identity normalisation, a space put in front).
     """
     import sentencepiece
 
@@ -332,7 +340,7 @@ def load_model(path: str | None = None) -> PieceModel:
     # A BPE trainer writes the order of merges as scores; a unigram model has log probabilities.
     is_bpe = bool(np.array_equal(scores, np.round(scores)))
     return PieceModel(f"{path}:{len(pieces)}", pieces, scores, is_bpe, [i for i in every if library.is_byte(i)],
-                      library.unk_id(), frozenset(i for i in every if library.is_control(i)))
+                      library.unk_id(), frozenset(i for i in every if library.is_control(i)), **memory)
 
 
 def _int_lists(rows: list[np.ndarray | None]) -> pa.Array:

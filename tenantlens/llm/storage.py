@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenantlens.sources.catalog import run_folder
 
@@ -19,6 +20,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df`` marked for a broadcast if it was counted to have at most ``rows`` (short) rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

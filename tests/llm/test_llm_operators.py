@@ -3,6 +3,7 @@
 import collections
 import functools
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -107,8 +108,59 @@ def test_radix_trie_keeps_prefixes_apart():
     assert sorted(trie.values()) == list(range(len(words), 2 * len(words)))
 
 
-def test_targets_stop_at_three_times_the_source():
-    assert source_targets({"a": 10, "b": 500, None: 490}) == {"a": 30.0, "b": 970 * 2 / 3, None: 970 / 3}
+def targets_one_by_one(sizes):
+    """The rule for targets in plain Python, for {source: size}."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    free, left, targets = set(order), sum(sizes.values()), {}
+    while free:
+        unit = left / sum(weight[s] for s in free)
+        full = [s for s in free if unit * weight[s] > 3 * sizes[s]]
+        targets |= {s: 3.0 * sizes[s] if full else unit * weight[s] for s in full or free}
+        left -= sum(targets[s] for s in full)
+        free -= set(full or free)
+    return targets
+
+
+def test_targets_stop_at_three_times_the_source(spark):
+    rng = random.Random(9)
+    for sizes in ({"a": 10, "b": 500, None: 490}, {f"é{i}" if i else None: int(10 ** rng.uniform(0, 5)) for i in range(300)}):
+        found = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}
+        assert found == pytest.approx(targets_one_by_one(sizes))
+
+
+def cheapest_flow(words, quotas, passes):
+    """(words delivered, cost) of the best flow, by trying all deliveries; pass n costs n a word."""
+    sets = [set(c) for n in range(len(quotas) + 1) for c in itertools.combinations(quotas, n)]
+    best = (0, 0)
+    for flow in itertools.product(*(range(passes * w + 1) for w in words.values())):
+        fits = all(sum(f for p, f in zip(words, flow) if set(p) <= s) <= sum(quotas[q] for q in s) for s in sets)
+        cost = sum(i // w + 1 for f, w in zip(flow, words.values()) for i in range(f))
+        if fits:
+            best = max(best, (sum(flow), -cost))
+    return best
+
+
+def test_flow_equals_trying_all_deliveries():
+    rng = random.Random(4)
+    for _ in range(60):
+        patterns = rng.sample([("a",), ("b",), ("c",), ("a", "b"), ("b", "c"), ("a", "b", "c")], 4)
+        words = {p: rng.randrange(1, 4) for p in patterns}
+        quotas = {s: rng.randrange(6) for s in "abc"}
+        flow = route(words, quotas, 2)
+        cost = sum(i // words[p] + 1 for p, f in flow.items() for i in range(f))
+        assert (sum(flow.values()), -cost) == cheapest_flow(words, quotas, 2)
+
+
+def test_mix_of_very_many_and_of_overlapping_sources(spark):
+    hosts = spark.range(120_000).selectExpr("id AS doc_id", "concat('host', id) AS source", "repeat('w ', int(id % 50)) AS text")
+    report = mixing_report(hosts).persist()
+    assert report.count() == 120_000 and report.where("abs(taken - target) > size / 2 + 1").isEmpty()  # whole documents
+    rows = [(i, "w " * 10, [["a"], ["a", "b"], ["b", "c"], ["c"]][i % 4]) for i in range(400)]
+    shared = spark.createDataFrame(rows, "doc_id long, text string, of array<string>")
+    for most in (100, 1):  # all overlapping patterns routed, or only the largest
+        report = mixing_report(shared, sources=F.col("of"), most_patterns=most)
+        assert report.count() == 400 and report.agg(F.sum("taken")).first()[0] == pytest.approx(6000, abs=40)
 
 
 def test_flow_spreads_repetition_over_overlapping_sources():
@@ -146,6 +198,31 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs):
         assert row.decoded == row.text
 
 
+@pytest.mark.parametrize("with_bytes", [False, True])
+def test_unigram_ids_equal_the_library(tmp_path, with_bytes):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as proto
+
+    # A model written by hand: a few pieces with invented scores.
+    model = proto.ModelProto()
+    model.trainer_spec.model_type = proto.TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = with_bytes
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    kinds = proto.ModelProto.SentencePiece
+    pieces = [("<unk>", 0.0, kinds.UNKNOWN), ("<s>", 0.0, kinds.CONTROL), ("</s>", 0.0, kinds.CONTROL)]
+    pieces += [(f"<0x{i:02X}>", 0.0, kinds.BYTE) for i in range(256 * with_bytes)]
+    pieces += [(p, -2.5 - i * 0.37, kinds.NORMAL) for i, p in enumerate(["▁", "a", "b", "▁a", "ab", "ba", "aba", "c", "▁bab", "!"])]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    path = tmp_path / "hand.model"
+    path.write_bytes(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    rng = random.Random(6)
+    texts = ["xy", "x y", "x!?z", "aéé b", "", *("".join(rng.choices("abc xyé!?", k=rng.randrange(30))) for _ in range(400))]
+    for small in ({}, {"remembered_units": 5, "block_chars": 16, "table_cells": 8}):
+        assert [i.tolist() for i in load_model(str(path), **small).encode(texts)] == library.encode(texts)
+
+
 def test_permutation_uses_every_place_once():
     for size in (1, 2, 3, 17, 1000, 4097):
         assert sorted(feistel_places(np.arange(size), size, 7).tolist()) == list(range(size))
