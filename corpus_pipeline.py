@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document of the mix with its SentencePiece ids."""
-    return with_token_ids(docs, load_model())
+    """Each document of the mix with its SentencePiece ids.
+
+    Executors still hold memory of the stages before, so the encoder works in small blocks.
+    """
+    return with_token_ids(docs, load_model(remembered_units=100_000, block_chars=500_000, table_cells=1 << 17))
 
 
 STAGES = [
