@@ -63,6 +63,27 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def conform_elements(df: DataFrame, column: str, element: StructType, mapping: Mapping[str, str] = EXPORT_HEADERS) -> DataFrame:
+    """Rename the fields inside an array of structs and bring each element to the declared fields, by name.
+
+    A cast would pair the fields by position. Null elements stay null; fields that are absent
+    become typed nulls, others are dropped, and a name collision is refused as in
+    :func:`rename_columns`.
+    """
+    names: dict[str, str] = {}
+    for name in df.schema[column].dataType.elementType.fieldNames():
+        new = mapping.get(name, name)
+        if new in names:
+            raise ValueError(f"renaming would give {column!r} two fields named {new!r}: {names[new]!r} and {name!r}")
+        names[new] = name
+
+    def conform(e: Column) -> Column:
+        fields = [(e.getField(names[f.name]) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in element.fields]
+        return F.when(e.isNotNull(), F.struct(*fields))
+
+    return df.withColumn(column, F.transform(column, conform))
+
+
 def pin_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add computed columns that later filters cannot copy back into their own condition.
 

@@ -141,3 +141,71 @@ def access_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
     change = F.when(~F.col("_old"), "added").when(~F.col("_new"), "removed")
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select(*ACCESS_KEYS, "change"))
+
+
+GRANT = ["principal_id", "principal_type", "role"]
+
+
+def group_members(connections: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+    """(keys, connection_id) of the connections in each duplicate group."""
+    members = connections.where(F.col("connection_path").isNotNull()).select(*keys, "connection_id").distinct()
+    return _null_safe_join(members.alias("m"), duplicate_connections(connections, keys).select(*keys).alias("g"), keys, "left_semi")
+
+
+def connections_to_keep(connections: DataFrame, grants: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+    """(keys, connection_id, kept_connection_id): which connection of its duplicate group replaces each one.
+
+    That with the most grants stays; of equal ones, that with the smallest id.
+    """
+    members = group_members(connections, keys)
+    counted = members.join(grants.groupBy("connection_id").agg(F.count(F.lit(1)).alias("_n")), "connection_id", "left")
+    best = counted.groupBy(*keys).agg(F.min(F.struct((-F.coalesce("_n", F.lit(0))).alias("n"), "connection_id"))
+                                      .getField("connection_id").alias("kept_connection_id"))
+    return (_null_safe_join(members.alias("m"), best.alias("b"), keys, "inner")
+            .select(*[F.col(f"m.{k}").alias(k) for k in keys], "m.connection_id", "b.kept_connection_id"))
+
+
+def missing_grants(replacements: DataFrame, grants: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+    """The grants that a retired connection of a group has and the kept one lacks, once each.
+
+    All grants of a group are grouped once, marked by whether the kept connection has them,
+    so nulls need no join and no large group meets in one task.
+    """
+    has = F.max(F.col("connection_id") == F.col("kept_connection_id")).alias("_kept_has")
+    return (replacements.join(grants, "connection_id").groupBy(*keys, "kept_connection_id", *GRANT).agg(has)
+            .where(~F.col("_kept_has")).drop("_kept_has"))
+
+
+def _mismatch_counts(members: DataFrame, mismatches: DataFrame, keys: list[str]) -> DataFrame:
+    """(connection_id, issue, n_principals) for findings about the groups of each connection.
+
+    Findings are counted per group. Only for the few connections listed with two states, and
+    so in several groups, are the principals themselves brought together.
+    """
+    groups = members.groupBy("connection_id").agg(F.count(F.lit(1)).alias("_groups"))
+    members = members.join(groups, "connection_id")
+    once, several = members.where("_groups = 1"), members.where("_groups > 1")
+    per_group = mismatches.groupBy(*keys, "finding").agg(F.count_distinct("principal_id").alias("n_principals"))
+    one = (_null_safe_join(once.alias("m"), per_group.alias("p"), keys, "inner")
+           .select("m.connection_id", F.col("p.finding").alias("issue"), "p.n_principals"))
+    more = (_null_safe_join(several.alias("m"), mismatches.alias("p"), keys, "inner")
+            .groupBy("m.connection_id", F.col("p.finding").alias("issue")).agg(F.count_distinct("p.principal_id").alias("n_principals")))
+    return one.unionByName(more)
+
+
+def connection_issues(connections: DataFrame, assignments: DataFrame, mismatches: DataFrame, owners: DataFrame,
+                      keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+    """(connection_id, issue, n_principals): every ownership, duplicate and access issue of each connection.
+
+    ``mismatches`` is :func:`access_mismatches`; ``owners`` has connection_id, owner_ids and
+    owner_names for every connection.
+    """
+    members = group_members(connections, keys)
+    assigned = assignments.where(F.col("connection_id").isNotNull()).select("connection_id").distinct().withColumn("_assigned", F.lit(True))
+    ownership = (F.when(F.col("_assigned").isNull(), "unassigned").when(F.size("owner_ids") == 0, "no_owner")
+                 .when(F.size("owner_names") == 0, "unnamed_owner"))
+    owned = (owners.join(assigned, "connection_id", "left").withColumn("issue", ownership).where(F.col("issue").isNotNull())
+             .select("connection_id", "issue", F.when(F.col("issue") == "unnamed_owner", F.size("owner_ids")).otherwise(0)
+                     .cast("long").alias("n_principals")))
+    duplicate = members.select("connection_id", F.lit("duplicate").alias("issue"), F.lit(0).cast("long").alias("n_principals")).distinct()
+    return owned.unionByName(duplicate).unionByName(_mismatch_counts(members, mismatches, keys))

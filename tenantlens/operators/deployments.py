@@ -161,3 +161,38 @@ def deployment_admin_coverage(created: DataFrame, checked_grants: DataFrame) ->
     return (joined.select("pipeline_id", "pipeline_name",
                           *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
             .withColumn("only_users", (F.col("n_admins") > 0) & (F.col("n_users") == F.col("n_admins"))))
+
+
+def latest_wanted(checked_specs: DataFrame) -> DataFrame:
+    """The latest valid creation request for each display name, with its decoded document as ``wanted``."""
+    valid = (checked_specs.where("is_valid").select("spec_id", "submitted_at", "payload")
+             .withColumn("wanted", F.from_json("payload", CREATED_PIPELINE_DOC)))
+    latest = (valid.groupBy(F.col("wanted.displayName").alias("display_name"))
+              .agg(F.max(F.struct("submitted_at", "spec_id")).getField("spec_id").alias("spec_id")))
+    return latest.join(valid, "spec_id").select("display_name", "spec_id", "payload", "wanted")
+
+
+def reconcile_deployments(wanted: DataFrame, created: DataFrame) -> DataFrame:
+    """Each wanted deployment against the created ones of its name, and created ones that nobody asked for.
+
+    ``differing_stages`` lists the positions where only one side has a stage, or where name,
+    description or visibility differ; absent values equal null.
+    """
+    existing = parse_created(created).where("doc.id IS NOT NULL").withColumn("_name", F.col("doc.displayName"))
+    both = wanted.join(existing, F.col("display_name") == F.col("_name"), "full")
+    ours, theirs = (F.coalesce(F.col(c), F.array()) for c in ("wanted.stages", "doc.stages"))
+
+    def differs(i):
+        a, b = F.get(ours, i), F.get(theirs, i)
+        fields = [~a.getField(f).eqNullSafe(b.getField(f)) for f in ("displayName", "description", "isPublic")]
+        return (i >= F.size(ours)) | (i >= F.size(theirs)) | fields[0] | fields[1] | fields[2]
+
+    longest = F.greatest(F.size(ours), F.size(theirs))
+    positions = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)).otherwise(F.array().cast("array<int>"))
+    paired = F.col("spec_id").isNotNull() & F.col("doc").isNotNull()
+    return (both.withColumn("description_differs", F.when(paired, ~F.col("wanted.description").eqNullSafe(F.col("doc.description"))))
+            .withColumn("differing_stages", F.when(paired, F.filter(positions, differs)))
+            .withColumn("status", F.when(F.col("doc").isNull(), "to_create").when(F.col("spec_id").isNull(), "not_requested")
+                        .when(F.col("description_differs") | (F.size("differing_stages") > 0), "differs").otherwise("matches"))
+            .select(F.coalesce("display_name", "_name").alias("display_name"), "spec_id", F.col("doc.id").alias("pipeline_id"),
+                    "status", "description_differs", "differing_stages"))

@@ -133,3 +133,28 @@ def principal_type_conflicts(inventory: DataFrame) -> DataFrame:
             .groupBy("principal_id")
             .agg(sorted_set("principal_type").alias("types"), F.count(F.lit(1)).alias("n_rows"))
             .where(F.size("types") >= 2))
+
+
+def departed_principals(principals: DataFrame, cache: DataFrame, directory: DataFrame) -> DataFrame:
+    """(principal_id, last_name) of the distinct ``principals`` that an earlier run knew and the directory no longer has.
+
+    Ids are compared without regard to letter case. ``last_name`` is the smallest stored name.
+    """
+    known = cache.groupBy(_folded("principal_id").alias("_id")).agg(F.min("principal_name").alias("last_name"))
+    present = directory.select(_folded("id").alias("_id")).distinct()
+    return (principals.select("principal_id", _folded("principal_id").alias("_id")).join(known, "_id")
+            .join(present, "_id", "left_anti").select("principal_id", "last_name"))
+
+
+def departed_principal_access(access: DataFrame, departed: DataFrame) -> DataFrame:
+    """One row per connection and departed principal: its roles, and whether only departed ones own the connection.
+
+    ``access`` has distinct (connection_id, principal_id, role) with a principal. The verdict is
+    worked out once per connection, from flags that are combined before they are shuffled.
+    """
+    marked = access.join(departed.withColumn("_gone", F.lit(True)), "principal_id", "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
+    owners = marked.where("role = 'Owner'").groupBy("connection_id").agg(F.min("_gone").alias("leaves_no_owner"))
+    held = (marked.where("_gone").groupBy("connection_id", "principal_id")
+            .agg(F.min("last_name").alias("last_name"), sorted_set("role").alias("roles")))
+    return (held.join(owners, "connection_id", "left")
+            .select("connection_id", "principal_id", "last_name", "roles", F.coalesce("leaves_no_owner", F.lit(False)).alias("leaves_no_owner")))

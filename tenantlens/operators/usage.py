@@ -169,3 +169,20 @@ def weakly_protected_connections(connections: DataFrame, assignments: DataFrame)
             .select("connection_id", "connection_name", "connection_type", "connectivity_type", "reasons",
                     F.coalesce("n_principals", F.lit(0)).alias("n_principals"),
                     F.coalesce("n_owners", F.lit(0)).alias("n_owners")))
+
+
+def access_profiles(access: DataFrame) -> DataFrame:
+    """(principal_id, profile_id, n_principals, n_grants) of principals whose access equals another's.
+
+    ``access`` has distinct (connection_id, principal_id, role) with a principal. A set of grants is
+    known by its size and two 64-bit hashes that don't depend on order, so a principal with very
+    many grants is never gathered. A profile is named by its smallest principal.
+    """
+    grant = [F.col("connection_id"), F.col("role"), F.col("role").isNull()]
+    sets = access.groupBy("principal_id").agg(
+        F.count(F.lit(1)).alias("n_grants"), F.bit_xor(F.xxhash64(*grant)).alias("_a"),
+        F.bit_xor(F.xxhash64(F.lit("grant"), *reversed(grant))).alias("_b"))
+    profile = ["n_grants", "_a", "_b"]
+    shared = (sets.groupBy(*profile).agg(F.min("principal_id").alias("profile_id"), F.count(F.lit(1)).alias("n_principals"))
+              .where("n_principals >= 2"))
+    return sets.join(shared, profile).select("principal_id", "profile_id", "n_principals", "n_grants")

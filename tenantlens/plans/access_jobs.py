@@ -171,3 +171,27 @@ def approx_connections_per_principal_quantiles(spark: SparkSession, tables_dir:
 def approx_heavy_principals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principals holding at least 1% of all assignment rows, estimated without a full group-by."""
     return approx.approx_heavy_principals(Exports(spark, tables_dir).inventory(marked=True))
+
+
+def _access(ex: Exports) -> DataFrame:
+    """The distinct (connection_id, principal_id, role) of listed connections, with a principal."""
+    held = ex.assignments().where("principal_id IS NOT NULL").select("connection_id", "principal_id", "role").distinct()
+    return held.join(ex.listing().select("connection_id").distinct(), "connection_id", "left_semi")
+
+
+def departed_principal_access(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Write the access still held by principals that left the directory, and where revoking it leaves no owner."""
+    ex = Exports(spark, tables_dir)
+    ns, access = store(_access(ex), namespace, "principal_access")
+    departed = pr.departed_principals(access.select("principal_id").distinct(), ex.table("principal_cache"), ex.table("directory_objects"))
+    _, table = store(pr.departed_principal_access(access, departed), ns, "departed_principal_access")
+    return table
+
+
+def group_shared_access(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Find principals with exactly the same access; write the grants that one group for each such profile would need."""
+    ns, access = store(_access(Exports(spark, tables_dir)), namespace, "principal_access")
+    _, profiles = store(usage.access_profiles(access), ns, "access_profiles")
+    named = profiles.where("principal_id = profile_id").select("principal_id", "profile_id")
+    store(access.join(named, "principal_id").select("profile_id", "connection_id", "role"), ns, "group_grants")
+    return profiles

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.operators import changes
 from tenantlens.operators import deployments as dep
 from tenantlens.operators import validation as val
-from tenantlens.plans.common import Exports, store_split
+from tenantlens.operators.numbering import number_within
+from tenantlens.plans.common import Exports, store, store_split
 
 STAGE_POSITION = 2
 
@@ -164,3 +165,23 @@ def deployment_admin_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per created pipeline, its prospective administrators by type; user-only ones flagged."""
     ex = Exports(spark, tables_dir)
     return dep.deployment_admin_coverage(ex.table("created_pipelines"), _checked_grants(spark, tables_dir))
+
+
+def deployment_change_plan(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Write every grant and binding that configures the created deployments, once and in sending order, and what is held back."""
+    created = scan_created_deployments(spark, tables_dir)
+    known = created.select("pipeline_id").where("pipeline_id IS NOT NULL").distinct()
+    to_send, held_back = changes.deployment_requests(known, _checked_grants(spark, tables_dir), _bound(spark, tables_dir))
+    ns, _ = store(held_back, namespace, "held_back_requests")
+    steps = number_within(to_send, "pipeline_id", ["kind", "place"], "step")
+    _, plan = store(steps.select("pipeline_id", "step", "action", "target", "body"), ns, "deployment_change_plan")
+    return plan
+
+
+def reconcile_deployments(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Compare the deployments that valid requests ask for with the created ones; write a create change for each missing one."""
+    ns, wanted = store(dep.latest_wanted(_checked_specs(spark, tables_dir)), namespace, "wanted_deployments")
+    _, compared = store(dep.reconcile_deployments(wanted, Exports(spark, tables_dir).table("created_pipelines")), ns, "deployment_differences")
+    missing = wanted.join(compared.where("status = 'to_create'").select("spec_id"), "spec_id", "left_semi")
+    store(changes.pipeline_changes(missing), ns, "create_changes")
+    return compared

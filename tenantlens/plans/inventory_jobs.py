@@ -10,9 +10,9 @@ from tenantlens.operators import export_quality as quality
 from tenantlens.operators import inventory as inv
 from tenantlens.operators import principals as pr
 from tenantlens.plans.common import Exports, store
-from tenantlens.schemas import CONNECTION_LISTING
+from tenantlens.schemas import CONNECTION_LISTING, EXPORT_SCHEMAS
 from tenantlens.sources.catalog import create_namespace, show_version, write_snapshot, write_version
-from tenantlens.sources.exports import export_path, scan_connections as read_listing
+from tenantlens.sources.exports import export_path, read_raw_export, scan_connections as read_listing
 
 # The raw headers the flat assignment export carries for its five renamed columns.
 FLAT_EXPORT_HEADERS = {
@@ -65,6 +65,18 @@ def build_connection_inventory(spark: SparkSession, tables_dir: str, namespace:
     return table
 
 
+def inventory_from_raw_exports(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Build and store the inventory from exports that still carry the collectors' own headers ("Connection Id", ...).
+
+    Columns may come in any order, and unknown ones are ignored. All headers are checked
+    before anything is written.
+    """
+    listing, flat, pages = (read_raw_export(spark, export_path(tables_dir, name), EXPORT_SCHEMAS[name], "parquet")
+                            for name in ("connection_listing", "assignment_rows", "assignment_pages"))
+    _, table = store(inv.build_inventory(listing, flat, inv.scan_role_assignment_pages(pages)), namespace, "connections")
+    return table
+
+
 def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace: str | None = None,
                                  table: str = "connections") -> DataFrame:
     """Write the inventory over an existing snapshot table, then read the table back.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens import schemas
-from tenantlens.functions.columns import conform_schema, rename_columns
+from tenantlens.functions.columns import conform_elements, conform_schema, rename_columns
 
 
 def export_path(tables_dir: str, name: str) -> str:
@@ -39,8 +39,13 @@ def read_raw_export(spark: SparkSession, path: str, schema=None, fmt: str = "csv
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    raw = reader.options(**options).load(path)
-    return conform_schema(rename_columns(raw), schema or schemas.CONNECTION_LISTING)
+    renamed = rename_columns(reader.options(**options).load(path))
+    if "connection_id" not in renamed.columns:
+        raise ValueError(f"{path} has no column 'Connection Id'")
+    schema = schema or schemas.CONNECTION_LISTING
+    if "assignments" in schema.fieldNames() and "assignments" in renamed.columns:
+        renamed = conform_elements(renamed, "assignments", schemas.ASSIGNMENT_ELEMENT)
+    return conform_schema(renamed, schema)
 
 
 def store_raw_listing(spark: SparkSession, path: str, tables_dir: str, **options) -> None:

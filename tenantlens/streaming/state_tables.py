@@ -1,4 +1,9 @@
-"""Streams that keep a current state: each micro-batch is reduced, logged and folded on reading."""
+"""Streams that keep a current state: each micro-batch is reduced and logged, and every few are merged into the stored state.
+
+Reading a state folds the stored one with the batches since, fewer than ``merge_every``, so
+its cost doesn't grow with the age of the stream. A merge changes what readers see in one
+catalog operation and can be repeated, so a stop at any point loses and repeats nothing.
+"""
 
 from __future__ import annotations
 
@@ -33,6 +38,10 @@ WHERE listed_at = newest
 """
 
 
+#: Micro-batches between two merges into the stored state. Each merge rewrites the state once.
+MERGE_EVERY = 20
+
+
 def count_assignments(rows: DataFrame) -> DataFrame:
     """One row per assignment tuple (nulls equal): its rows, first and last fetch time."""
     return rows.groupBy(*ASSIGNMENT_TUPLE).agg(
@@ -43,7 +52,8 @@ def count_assignments(rows: DataFrame) -> DataFrame:
 
 def start_assignment_ingest(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
                             table: str = "assignments", glob: str = "assignment_rows*.parquet",
-                            available_now: bool = True, max_files_per_trigger: int | None = None
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            merge_every: int = MERGE_EVERY
                             ) -> StreamingQuery:
     """De-duplicate the flat assignment export into ``namespace.table`` as it arrives.
 
@@ -56,6 +66,8 @@ def start_assignment_ingest(spark: SparkSession, source_dir: str, namespace: str
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         batch_log.append_batch(count_assignments(batch), namespace, f"{table}_batches", checkpoint, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            compact_assignments(batch.sparkSession, namespace, table)
 
     return start_batches(rows, log_batch, checkpoint, available_now, f"{table}_ingest")
 
@@ -67,7 +79,8 @@ def compact_assignments(spark: SparkSession, namespace: str, table: str = "assig
 
 def start_listing_upsert(spark: SparkSession, source_dir: str, namespace: str, checkpoint: str,
                          table: str = "connections_current", glob: str = "connection_listing*.parquet",
-                         available_now: bool = True, max_files_per_trigger: int | None = None
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         merge_every: int = MERGE_EVERY
                          ) -> StreamingQuery:
     """Keep ``namespace.table`` equal to the latest listing of each connection as rows arrive.
 
@@ -80,6 +93,8 @@ def start_listing_upsert(spark: SparkSession, source_dir: str, namespace: str, c
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         batch_log.append_batch(latest_listing(batch), namespace, f"{table}_batches", checkpoint, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            compact_listing(batch.sparkSession, namespace, table)
 
     return start_batches(listing, log_batch, checkpoint, available_now, f"{table}_upsert")
 

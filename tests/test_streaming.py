@@ -145,3 +145,22 @@ def test_stream_jobs_read_folder_shaped_exports(spark, small_dir):
     assert got == rows(deployment_jobs.stage_role_grants(spark, small_dir))
     got = rows(streaming_jobs.stream_deployment_create_changes(spark, folder))
     assert got == rows(deployment_jobs.stage_deployment_creates(spark, small_dir))
+
+
+def test_states_are_merged_as_the_stream_goes_on(spark, odd_dir):
+    ns = create_namespace(spark)
+    for export, start, view in (("assignment_rows", state_tables.start_assignment_ingest, "assignments"),
+                                ("connection_listing", state_tables.start_listing_upsert, "connections_current")):
+        source, files = staged_source(f"{odd_dir}/{export}.parquet", export, 5)
+        checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-")
+        release(files, source, 4)
+        run([start(spark, source, ns, checkpoint, max_files_per_trigger=1, merge_every=2)])
+        forget_last_commit(checkpoint)  # the batch that was merged last runs again
+        release(files, source, 5)
+        run([start(spark, source, ns, checkpoint, max_files_per_trigger=1, merge_every=2)])
+        unmerged = {f.rsplit("/", 2)[1] for f in spark.table(f"{ns}.{view}").inputFiles() if f"/{view}_batches/" in f}
+        assert len(unmerged) == 1
+    want = latest_listing(spark.read.parquet(f"{odd_dir}/connection_listing.parquet"))
+    assert rows(spark.table(f"{ns}.connections_current")) == rows(want)
+    total = spark.table(f"{ns}.assignments").selectExpr("sum(n_rows)").first()[0]
+    assert total == spark.read.parquet(f"{odd_dir}/assignment_rows.parquet").count()
