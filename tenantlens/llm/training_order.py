@@ -1,39 +1,43 @@
 """Token sequences written in training order, as shards that are read from front to back.
 
 Documents become one stream of token ids per input partition, cut into sequences of equal
-length. Each has a number from its partition and its place there, and a keyed Feistel
-permutation sends that number to a place of its own in the global order. Places are dealt
-in ranges, one shard file each, as many as text sizes ask for without tokenizing, and all
-records have the same size. The
-slots are the places in use, counted from 0: record r of a shard has the slot after all
-earlier shards' records and r more. File sizes tell where that is, so a stopped run resumes
-with one seek.
+length. The sequences are stored once and counted, which numbers them from 0 to N - 1 over
+all partitions. A keyed Feistel permutation of these N numbers gives every sequence its slot
+in the global order, by cycle-walking where N is no power of four. A slot alone tells the
+shard, a range of ``span`` slots, and the place there: all records have the same size, so a
+stopped run resumes with one seek.
 """
 
 from __future__ import annotations
 
 import base64
+import itertools
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.llm.storage import stored
+from tenantlens.llm.storage import arrow_uri, shared_uri, stored
 from tenantlens.llm.words import mix
 from tenantlens.sources.catalog import run_folder
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 1_000_000
-#: Places in the global order, and sequence numbers that each input partition has.
-PLACES, NUMBERS = 1 << 62, 1 << 40
+#: A space between two other signs starts a token; one in a longer run of white space may not.
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: How many words are remembered with their ids, and how long these are at most.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
+#: Most partitions that shards are dealt to; beyond as many shards, one task writes several.
+WRITERS = 100_000
 _memory: dict[int, tuple] = {}
 
 
@@ -73,16 +77,13 @@ class WordTokenizer:
         return array("H", self.coder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """No token crosses a single space, so words with their space are encoded on their own."""
-        first, *rest = text.split(" ")
-        if "" in rest:  # runs of spaces have tokens of their own
-            return self._pack(text)
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(rest).difference(known):
-            known[word] = self._pack(" " + word)
-        return self._pack(first) + b"".join(map(known.__getitem__, rest))
+        """The ids of a whole text, from those of its words with the space before them."""
+        first, *rest = WORD_START.split(text)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = {word: self._pack(" " + word) for word in set(rest).difference(self.known)}
+        self.known.update((word, ids) for word, ids in new.items() if len(word) <= REMEMBERED_LENGTH)
+        return self._pack(first) + b"".join([self.known.get(word) or new[word] for word in rest])
 
 
 def _tokenizer(ranks: bytes) -> WordTokenizer:
@@ -104,10 +105,10 @@ def _streams(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[
                 yield key, tokenizer.encode(text or "") + end
 
 
-def _cut(ranks: bytes, length: int, seed: int, width: int, key_type: pa.DataType):
-    """Sequences of one input partition with their places."""
+def _cut(ranks: bytes, length: int, key_type: pa.DataType):
+    """Sequences of one input partition, numbered from 0."""
     def run(batches):
-        start = TaskContext.get().partitionId() * NUMBERS
+        part = TaskContext.get().partitionId()
         buffer, keys, done = bytearray(), [], 0
         size, first = 2 * length, None
 
@@ -117,12 +118,11 @@ def _cut(ranks: bytes, length: int, seed: int, width: int, key_type: pa.DataType
             if not rows:
                 return
             records = [bytes(buffer[i * size:(i + 1) * size]) for i in range(rows)]
-            places = feistel_places(np.arange(start + done, start + done + rows), PLACES, seed)
             begun = np.searchsorted([at for at, _ in keys], np.arange(rows) * size, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(places), pa.array(places // width), pa.array([keys[i][1] for i in begun], key_type),
+                [pa.array(np.full(rows, part)), pa.array(np.arange(done, done + rows)), pa.array([keys[i][1] for i in begun], key_type),
                  pa.array([len(r) // 2 for r in records], pa.int32()), pa.array(records, pa.binary())],
-                ["place", "shard", "first_key", "n_tokens", "record"])
+                ["part", "number", "first_key", "n_tokens", "record"])
             done += rows
             open_key = [k for k in keys if k[0] <= rows * size][-1:]
             keys = [(0, k) for _, k in open_key] + [(at - rows * size, k) for at, k in keys if at > rows * size]
@@ -137,11 +137,11 @@ def _cut(ranks: bytes, length: int, seed: int, width: int, key_type: pa.DataType
     return run
 
 
-def _write_shards(folder: str, length: int, padding: int):
-    """One file for each shard; rows arrive sorted by place. A repeated task writes the same file again."""
+def _write_shards(uri: str, length: int, span: int, padding: int):
+    """One file for each shard; rows arrive sorted by slot. A repeated task writes the same file again."""
     def run(batches):
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
-        shard, sink, part, row = None, None, "", 0
+        files, root = pyarrow.fs.FileSystem.from_uri(uri)
+        shard, sink, part = None, None, ""
 
         def close():
             if sink is not None:
@@ -149,16 +149,13 @@ def _write_shards(folder: str, length: int, padding: int):
                 files.move(part, f"{root}/{_shard_name(shard)}")
 
         for batch in batches:
-            positions = []
-            for number, record in zip(batch.column("shard").to_pylist(), batch.column("record").to_pylist()):
-                if number != shard:
+            for slot, record in zip(batch.column("slot").to_pylist(), batch.column("record").to_pylist()):
+                if slot // span != shard:
                     close()
-                    shard, part, row = number, f"{root}/{uuid.uuid4().hex}.tmp", 0
+                    shard, part = slot // span, f"{root}/{uuid.uuid4().hex}.tmp"
                     sink = files.open_output_stream(part)
                 sink.write(record + np.full(length - len(record) // 2, padding, np.uint16).tobytes())
-                positions.append(row)
-                row += 1
-            yield batch.drop_columns(["record", "place"]).append_column("row", pa.array(positions, pa.int64()))
+            yield batch.drop_columns(["record"])
         close()
     return run
 
@@ -174,48 +171,55 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
 
     ``vocabulary`` is a file of BPE ranks (by default ``byte_bpe_50k.tiktoken`` in
     TOKENIZER_DIR). Records hold ``length`` ids as little-endian uint16; the last one of an
-    input partition is filled up with the end-of-text id. There is a shard for each ``span``
-    sequences that the texts could have at one byte a token; a half to a quarter of them exist. The index has one row for each record: slot, shard,
-    offset (bytes into the shard), first_key (of the document in which it begins), n_tokens
-    and path. A null or empty text is an end-of-text id alone; no documents give no records.
-    ``docs`` must be read from files, so that a repeated task sees the same rows.
+    input partition is filled up with the end-of-text id. Each shard holds ``span`` records,
+    the last one the rest. The index has one row for each record: slot, shard, offset (bytes
+    into the shard), first_key (of the document in which it begins), n_tokens and path. A
+    null or empty text is an end-of-text id alone; no documents give no records. ``folder``
+    is resolved as Spark resolves it and must be reachable by all executors.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
     padding = max(int(line.split()[1]) for line in ranks.splitlines()) + 1
-    folder = folder or run_folder(docs.sparkSession, "training_order")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{os.path.abspath(folder)}"
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    spark = docs.sparkSession
+    uri = shared_uri(spark, folder or run_folder(spark, "training_order"))
+    files, root = pyarrow.fs.FileSystem.from_uri(uri)
     files.create_dir(root)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    # A token has at least one byte, and each document ends with one token more.
-    bytes_at_most = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    tokens = texts.agg(bytes_at_most).first()[0] or 0
-    width = -(-PLACES // max(1, -(-tokens // (length * span))))
     kind = texts.schema["key"].dataType.simpleString()
     key_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
-    rows = texts.mapInArrow(_cut(ranks, length, seed, width, key_type),
-                            f"place long, shard long, first_key {kind}, n_tokens int, record binary")
-    written = stored(rows.repartition("shard").sortWithinPartitions("place").mapInArrow(
-        _write_shards(folder, length, padding), f"shard long, first_key {kind}, n_tokens int, row long"), "training_order")
-    before = F.sum("records").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    shards = written.groupBy("shard").agg(F.count("*").alias("records")).select("shard", F.coalesce(before, F.lit(0)).alias("start"))
-    return written.join(shards, "shard").select(
-        (F.col("start") + F.col("row")).alias("slot"), "shard", (F.col("row") * 2 * length).alias("offset"), "first_key",
-        "n_tokens", F.concat(F.lit(f"{folder}/shard-"), F.lpad(F.col("shard").cast("string"), 8, "0"), F.lit(".u16")).alias("path"))
+    sequences = stored(texts.mapInArrow(_cut(ranks, length, key_type),
+                                        f"part long, number long, first_key {kind}, n_tokens int, record binary"), "sequences")
+    # A row for each task of the step before: no more than Spark's driver has scheduled.
+    counts = sorted(map(tuple, sequences.groupBy("part").count().collect()))
+    *starts, total = itertools.accumulate((count for _, count in counts), initial=0)
+    starts = spark.createDataFrame([(part, start) for (part, _), start in zip(counts, starts)], "part long, start long")
+
+    @F.pandas_udf("long")
+    def slot(number: pd.Series) -> pd.Series:
+        return pd.Series(feistel_places(number.to_numpy(), total, seed))
+
+    placed = sequences.join(F.broadcast(starts), "part").select(
+        slot(F.col("start") + F.col("number")).alias("slot"), "first_key", "n_tokens", "record")
+    shard = F.floor(F.col("slot") / span)
+    writers = min(WRITERS, max(1, -(-total // span)))
+    written = stored(placed.repartitionById(writers, (shard % writers).cast("int")).sortWithinPartitions("slot").mapInArrow(
+        _write_shards(uri, length, span, padding), f"slot long, first_key {kind}, n_tokens int"), "training_order")
+    return written.select("slot", shard.alias("shard"), (F.col("slot") % span * 2 * length).alias("offset"), "first_key", "n_tokens",
+                          F.format_string(f"{uri.replace('%', '%%')}/shard-%08d.u16", shard).alias("path"))
 
 
 def read_training_order(folder: str, start: int = 0, length: int = 2048) -> Iterator[np.ndarray]:
-    """The records from slot ``start`` on, in order, reading each shard from front to back."""
-    files, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
-    for shard in sorted(files.get_file_info(pyarrow.fs.FileSelector(root)), key=lambda f: f.path):
-        if not shard.path.endswith(".u16"):
-            continue
-        records = shard.size // (2 * length)
-        if start < records:
-            with files.open_input_file(shard.path) as source:
-                source.seek(start * 2 * length)
-                while record := source.read(2 * length):
-                    yield np.frombuffer(record, np.uint16)
-        start = max(0, start - records)
+    """The records from slot ``start`` on, in order, reading each shard from front to back.
+
+    ``folder`` is a local one or a URI as in the index. All shards but the last are as long as the first.
+    """
+    files, root = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder if ":/" in folder else os.path.abspath(folder)))
+    span = (files.get_file_info(f"{root}/{_shard_name(0)}").size or 0) // (2 * length)
+    for shard in itertools.count(start // span) if span else ():
+        path = f"{root}/{_shard_name(shard)}"
+        if files.get_file_info(path).type == pyarrow.fs.FileType.NotFound:
+            return
+        with files.open_input_file(path) as source:
+            source.seek(max(0, start - shard * span) * 2 * length)
+            while record := source.read(2 * length):
+                yield np.frombuffer(record, np.uint16)

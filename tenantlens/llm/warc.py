@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition
 
-from tenantlens.llm.storage import stored
+from tenantlens.llm.storage import arrow_uri, shared_uri, stored
 from tenantlens.sources.catalog import run_folder
 
 #: Payloads from this size on are stored once; later records refer to the first.
@@ -92,8 +92,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
     a response and the others revisit it. A null payload is empty. Rows that repeat that
     key are all responses. Files that a lost task left behind are not in the list.
     """
-    folder = folder or run_folder(pages.sparkSession, "warc")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = shared_uri(pages.sparkSession, folder or run_folder(pages.sparkSession, "warc"))
     files, root = pyarrow.fs.FileSystem.from_uri(folder)
     files.create_dir(root)
     rows = pages.select(F.col(key).alias("key"), F.col(uri).alias("uri"), F.col(payload).alias("payload"),
@@ -150,7 +149,7 @@ class WarcReader(DataSourceReader):
     """Reads archives; predicates on header columns are checked before a payload is touched."""
 
     def __init__(self, options):
-        self.folder = options["path"]
+        self.folder = arrow_uri(options["path"])
         self.names = options.get("files", "").split()
         self.with_payload = options.get("payload", "true").lower() != "false"
         self.tests: list[tuple[str, frozenset]] = []

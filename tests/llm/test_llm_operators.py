@@ -22,6 +22,7 @@ from tenantlens.llm.mixing import mixed_documents, mixing_report, route, source_
 from tenantlens.llm.near_duplicates import near_duplicate_groups, similar_sets, without_near_duplicates
 from tenantlens.llm.quality import quality_scores, train_additive_model
 from tenantlens.llm.sentencepiece_codec import load_model, with_decoded_text, with_token_ids
+from tenantlens.llm.storage import arrow_uri, shared_uri
 from tenantlens.llm.toxicity import fit_word_weights, swap_terms, toxicity_scores, train_toxicity_model
 from tenantlens.llm.training_order import feistel_places, read_training_order, write_training_order
 from tenantlens.llm.warc import archived_pages, register_warc, write_archives
@@ -240,6 +241,38 @@ def test_shards_hold_every_token_and_resume(spark, docs, tmp_path):
     assert all((a == b).all() for a, b in zip(later, records[9:], strict=True))
 
 
+def test_slots_are_the_permutation_and_tokens_those_of_whole_texts(spark, docs, tmp_path):
+    """Undoing the permutation gives back the ids of all texts, white space of every kind included."""
+    odd = ["a \xa0 \xa0 b", "a\t \tb", "  x  y \n z ", "end.\n  next 's", "\x1c \x1c a", " ", "a\u2003 b \u2003c"]
+    rows = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    docs.select("doc_id", "text").unionByName(rows).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    table = spark.read.parquet(f"{tmp_path}/docs").coalesce(1)
+    index = {r.slot: r for r in write_training_order(table, f"{tmp_path}/my shards", length=64, span=100, seed=3).collect()}
+    records = list(read_training_order(f"{tmp_path}/my shards", length=64))
+    order = feistel_places(np.arange(len(records)), len(records), 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        coder = training_order.WordTokenizer(f.read()).coder
+    expected = [i for r in table.collect() for i in [*coder.encode_ordinary(r.text or ""), 50256]]
+    assert [int(i) for slot in order for i in records[slot][:index[slot].n_tokens]] == expected
+    assert all(r.shard == s // 100 and r.offset == s % 100 * 128 for s, r in index.items())
+
+
+def test_folders_are_where_spark_puts_them(spark, tmp_path):
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b" and arrow_uri("hdfs://host:8020/x") == "hdfs://host:8020/x"
+    assert arrow_uri("file:/x") == arrow_uri("file:///x") == arrow_uri("/x") == "file:///x"
+    assert shared_uri(spark, f"{tmp_path}/x") == f"file://{tmp_path}/x"
+    with pytest.raises(ValueError):
+        arrow_uri("ftp://host/x")
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", f"file://{tmp_path}")
+    try:
+        assert shared_uri(spark, "/data/x") == "viewfs://cluster/data/x"
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
 def test_sequences_do_not_depend_on_how_files_are_split(spark, docs, tmp_path, monkeypatch):
     docs.repartition(6).write.parquet(f"{tmp_path}/docs")
     cut, setting = training_order._cut, "spark.sql.files.maxPartitionBytes"
