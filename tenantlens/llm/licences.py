@@ -1,16 +1,18 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-A logistic regression over word pairs tells licence families and ``unknown`` apart. It is
-trained on known notices, on notices with words left out or exchanged, and on paragraphs
-of the documents as ``unknown``; its confidence is calibrated on copies kept apart. A
-family counts as confirmed when the paragraph also holds enough of one of its notices, and
-the words that tell the licence and its version stand there or in the lines around. Training takes a bounded sample; scoring is DataFrame operations.
+Logistic regressions over pairs of neighbouring words tell for each licence family, and for
+``unknown``, how likely a paragraph is to belong to it. They are trained on known notices
+with words left out or exchanged, and on ``unknown`` texts: paragraphs of the documents,
+shuffled and negated notices, and sentences that only mention a licence. Probabilities are
+calibrated on copies kept apart. The classifier alone names families; a notice of the same
+family, compared with the paragraph, then confirms the name or not. Training takes a bounded
+sample; scoring is DataFrame operations.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,30 +21,45 @@ from pyspark.sql import functions as F
 from tenantlens.llm.storage import stored
 
 UNKNOWN = "unknown"
+#: Where paragraphs end: at blank lines, at lines that end a sentence, and between sentences of a line.
+#: Other line ends are wrapped text.
+PARAGRAPH_END = r"\n[ \t\r]*\n\s*|(?<=[.!?])[ \t\r]*\n(?![ \t]*\d)|(?<=[.!?]) +(?=\p{Lu})"
 #: The GNU licences share their wording but for name and version.
 GNU_NOTICES = ("This work is licensed under the [{name}] Public License, [version {version}].",
               "This program is free software: you can redistribute it and/or modify it under the terms of the [{name}] "
               "Public License as published by the Free Software Foundation, either [version {version}] of the License, or "
               "(at your option) any later version.")
-#: Notices by which public licences are applied to a work, by family. Words in brackets tell
-#: the licence and its version from others of similar wording.
+#: Notices by which public licences are applied to a work, and titles of licences, by family. Words in
+#: brackets tell the licence and its version from others of similar wording; where they come first, as
+#: in titles, the paragraph must begin with them.
 NOTICES = (
-    ("MIT", "Released under the [MIT License]."),
-    ("MIT", "Licensed under the [MIT License]. See the LICENSE file for details."),
+    *((family, f"{verb} under the {name}.") for family, name in (
+        ("MIT", "[MIT License]"), ("ISC", "[ISC License]"), ("BSD-2-Clause", "[BSD 2-Clause] License"),
+        ("BSD-3-Clause", "[BSD 3-Clause] License")) for verb in ("Released", "Licensed")),
+    ("MIT", "This project is licensed under the terms of the [MIT License]."),
+    ("MIT", "[MIT License]"),
+    ("MIT", "The [MIT License] (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any [person obtaining] a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("ISC", "Released under the [ISC License]."),
+    ("ISC", "[ISC License]"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is hereby granted"),
     ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
     ("Apache-2.0", "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
+    ("Apache-2.0", "[Apache License Version 2.0], January 2004"),
+    ("Apache", "[Apache License]"),
+    ("GPL", "[GNU General Public License]"),
+    ("LGPL", "[GNU Lesser General Public License]"),
+    ("AGPL", "[GNU Affero General Public License]"),
     *((family, notice.format(name=name, version=version)) for family, name, version in (
         ("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU General", "3"), ("AGPL-3.0", "GNU Affero General", "3"),
-        ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3")) for notice in GNU_NOTICES),
+        ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3"))
+      for notice in (*GNU_NOTICES, "[{name} Public License Version {version}]")),
     ("BSD", "Redistribution and use in [source and binary forms], with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("BSD-2-Clause", "Released under the [BSD 2-Clause] License."),
-    ("BSD-3-Clause", "Released under the [BSD 3-Clause] License."),
+    ("BSD-2-Clause", "[BSD 2-Clause License]"),
+    ("BSD-3-Clause", "[BSD 3-Clause License]"),
+    ("MPL-2.0", "[Mozilla Public License Version 2.0]"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the [Eclipse Public License 2.0]"),
     ("Unlicense", "This is free and [unencumbered software] released into the public domain."),
@@ -53,95 +70,128 @@ NOTICES = (
       for notice in (f"Licensed under [CC {short} 4.0].",
                      f"This work is licensed under a [Creative Commons {long} 4.0] International License.")),
     ("CC0-1.0", "Dedicated to the public domain under [CC0 1.0] Universal."),
-    ("proprietary", "Copyright. [All rights reserved]."),
+    ("proprietary", "Copyright, all [rights reserved]."),
 )
 
 
+#: Names of licences, which texts also mention without applying them.
+LICENCE_NAME = re.compile(r"License|\d")
+APPLIES = re.compile(r"\b(licensed|released|dedicated|subject|made available)\b", re.IGNORECASE)
+
+
 def _pairs(text: str) -> list[tuple[str, str]]:
-    words = re.findall(r"[a-z0-9]+", text.lower())
+    """The distinct pairs of neighbouring words; ``^`` and ``$`` stand for the edges of the text."""
+    words = ["^", *re.findall(r"[a-z0-9]+", text.lower()), "$"]
     return list(dict.fromkeys(zip(words, words[1:])))
 
 
 def _telling_pairs(notice: str) -> list[tuple[str, str]]:
-    return [p for part in re.findall(r"\[(.*?)\]", notice) for p in _pairs(part)]
+    parts = [_pairs(m[1])[0 if m.start() == 0 else 1:-1] for m in re.finditer(r"\[(.*?)\]", notice)]
+    return [pair for part in parts for pair in part]
 
 
 def _pair_keys(paragraph: Column) -> Column:
-    """The distinct adjacent word pairs of a paragraph as numbers."""
+    """``_pairs`` of a column, each pair as a number."""
     words = F.regexp_extract_all(F.lower(paragraph), F.lit("[a-z0-9]+"), F.lit(0))
-    return F.array_distinct(F.transform(F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("a"),
-                                                     F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))).alias("b")),
-                                        lambda p: F.xxhash64(p["a"], p["b"])))
+    return F.array_distinct(F.zip_with(F.concat(F.array(F.lit("^")), words), F.concat(words, F.array(F.lit("$"))),
+                                       lambda a, b: F.xxhash64(a, b)))
 
 
-def train_classifier(notices: Sequence[tuple[str, str]], others: Sequence[str], copies: int = 40, seed: int = 17,
-                     steps: int = 300) -> tuple[list[str], list[tuple[str, str]], np.ndarray, np.ndarray]:
-    """(families, word pairs, weights, intercepts) of a softmax regression, scaled to be calibrated.
+def _examples(notices: Sequence[tuple[str, str]], filler: np.ndarray, copies: int,
+              draw: np.random.Generator) -> Iterator[tuple[set[str], str, int]]:
+    """(families, text, number of the copy): altered notices, and texts like them that apply no licence."""
+    def some(count: int) -> str:
+        return " ".join(draw.choice(filler, count))
 
-    ``others`` are paragraphs without a licence. Half of them, of each notice's altered
-    copies and of its shuffled ones are kept apart to choose the factor that makes the
+    names = [(family, " ".join(re.findall(r"\[(.*?)\]", notice))) for family, notice in notices]
+    named = [(family, name) for family, name in names if LICENCE_NAME.search(name)]
+    for (family, notice), (_, telling) in zip(notices, names):
+        title = notice.startswith("[")
+        for copy in range(copies):
+            parts = re.split(r"(\[.*?\])", notice)
+            kept = " ".join(part if part.startswith("[") else " ".join(
+                w if draw.random() > 0.06 else some(1) for w in part.split() if draw.random() > 0.06) for part in parts)
+            before = "" if title or copy & 2 else some(6)
+            after = "" if copy & 4 else f"Copyright (c) {some(3)}" if title else some(6)
+            yield {family}, f"{before} {kept} {after}", copy
+            other, second = named[draw.integers(len(named))]
+            if APPLIES.search(notice) and LICENCE_NAME.search(telling):
+                yield {family, other}, f"{notice} or the {second}", copy
+            yield set(), " ".join([*draw.permutation(notice.split())[:len(notice.split()) // 2], some(4)]), copy
+            if APPLIES.search(notice):
+                yield set(), APPLIES.sub(r"not \1", notice, count=1), copy
+            if LICENCE_NAME.search(telling):
+                yield set(), f"{some(4)} the {telling} {some(4)}", copy
+
+
+def train_classifier(notices: Sequence[tuple[str, str]], others: Sequence[str], copies: int = 24, seed: int = 17,
+                     steps: int = 400) -> tuple[list[str], list[tuple[str, str]], np.ndarray, np.ndarray]:
+    """(families, word pairs, weights, intercepts) of one logistic regression for each family.
+
+    The first family is ``unknown``. ``others`` are paragraphs without a licence. Half of
+    them and of each notice's copies are kept apart to choose the factor that makes the
     probabilities fit.
     """
     draw = np.random.default_rng(seed)
     families = [UNKNOWN, *dict.fromkeys(f for f, _ in notices)]
-    filler = sorted({w for t in others for w in t.split()})[:5000] or ["text"]
-    rows = [(UNKNOWN, t) for t in others]
-    apart = [i % 2 == 1 for i in range(len(others))]
-    for family, notice in notices:
-        words = notice.split()
-        for copy in range(copies):
-            kept = [w if draw.random() > 0.06 else str(draw.choice(filler)) for w in words if draw.random() > 0.06]
-            rows.append((family, " ".join(kept)))
-            shuffled = list(draw.permutation(words))  # licence words in no licence's order
-            rows.append((UNKNOWN, " ".join([*shuffled[:len(words) // 2], *draw.choice(filler, 4)])))
-            apart += [copy % 2 == 1] * 2
+    filler = np.array(sorted({w for t in others for w in t.split()})[:5000] or ["text"])
+    rows = [(set(), text, i) for i, text in enumerate(others)] + list(_examples(notices, filler, copies, draw))
     ordinary = {p for t in others for p in _pairs(t)}  # would add up in long paragraphs
-    pairs = list(dict.fromkeys(p for _, notice in notices for p in _pairs(notice)
-                               if p not in ordinary or p in _telling_pairs(notice)))
+    negated = [p for _, notice in notices for p in _pairs(APPLIES.sub(r"not \1", notice)) if p[0] == "not"]
+    pairs = list(dict.fromkeys([*negated, *(p for _, notice in notices for p in _pairs(notice)
+                                            if p not in ordinary or p in _telling_pairs(notice))]))
     column = {p: i for i, p in enumerate(pairs)}
-    x, y = np.zeros((len(rows), len(pairs))), np.zeros((len(rows), len(families)))
-    for i, (family, text) in enumerate(rows):
+    x, y = np.zeros((len(rows), len(pairs)), np.float32), np.zeros((len(rows), len(families)), np.float32)
+    for i, (found, text, _) in enumerate(rows):
         x[i, [column[p] for p in _pairs(text) if p in column]] = 1
-        y[i, families.index(family)] = 1
-    apart = np.array(apart)
+        y[i, [families.index(f) for f in found or {UNKNOWN}]] = 1
+    apart = np.array([number % 2 == 1 for *_, number in rows])
 
-    def softmax(z: np.ndarray) -> np.ndarray:
-        e = np.exp(z - z.max(1, keepdims=True))
-        return e / e.sum(1, keepdims=True)
+    def chance(z: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-    weights, intercepts = np.zeros((len(pairs), len(families))), np.zeros(len(families))
+    weights, intercepts = np.zeros((len(pairs), len(families)), np.float32), np.zeros(len(families), np.float32)
     a, b = x[~apart], y[~apart]
-    for _ in range(steps):
-        error = softmax(a @ weights + intercepts) - b
-        weights -= 5.0 * (a.T @ error / len(a) + 1e-4 * weights)
-        intercepts -= 5.0 * error.mean(0)
+    moved, shifted = np.zeros_like(weights), np.zeros_like(intercepts)
+    for _ in range(steps):  # gradient steps with momentum
+        error = chance(a @ weights + intercepts) - b
+        moved = 0.9 * moved - 2.0 * (a.T @ error / len(a) + 1e-5 * weights)
+        shifted = 0.9 * shifted - 2.0 * error.mean(0)
+        weights, intercepts = weights + moved, intercepts + shifted
     logits = x[apart] @ weights + intercepts
-    loss = {s: -np.log((softmax(s * logits) * y[apart]).sum(1) + 1e-12).mean() for s in (0.25, 0.5, 0.75, 1, 1.5, 2, 3, 4)}
+    loss = {s: -np.log(np.abs(1 - y[apart] - chance(s * logits)) + 1e-9).mean() for s in (0.25, 0.5, 0.75, 1, 1.5, 2, 3, 4)}
     scale = min(loss, key=loss.get)
     return families, pairs, scale * weights, scale * intercepts
 
 
+def background_texts(docs: DataFrame, key: str, text: str, count: int, size: int = 400) -> list[str]:
+    """Passages without licence words from ``count`` rows, drawn from all rows by a hash of key and text."""
+    licence_word = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribut|permission|rights reserved"
+    number = F.xxhash64(F.col(key), F.col(text))
+    start = F.pmod(number, F.greatest(F.length(text) - size, F.lit(0)) + 1).cast("int") + 1
+    drawn = docs.select(F.xxhash64(number).alias("number"), F.substr(F.col(text), start, F.lit(size)).alias("passage"))
+    return [r.passage for r in drawn.where(~F.col("passage").rlike(licence_word)).orderBy("number", "passage").limit(count).collect()]
+
+
 def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     notices: Sequence[tuple[str, str]] = NOTICES, background: int = 2_000,
                     min_similarity: float = 0.6,
                     broadcast_rows: int = 200_000) -> DataFrame:
     """(key, paragraph, family, probability, similarity, confirmed, notice_text): one row for each notice.
 
-    A paragraph is a line of the whole text, numbered from 0. Only paragraphs for which some
-    family is likelier than ``unknown`` appear, with the likeliest confirmed family, or else
-    the likeliest one. ``similarity`` is the share of the closest notice's word pairs that
-    the paragraph has; of a paragraph shorter than the notice, which may be one line of it,
-    the share of its own pairs. At most
-    ``background`` paragraphs are fetched for training. Null and empty texts have no
-    notices; rows that repeat key and text give one row. The paragraphs found are broadcast
-    only when they were counted to be at most ``broadcast_rows``.
+    A paragraph is text up to a blank line or the end of a sentence, numbered from 0; wrapped
+    lines are joined. It has a row for each family that the classifier finds likelier than
+    not, so a notice that offers two licences has two. ``similarity`` is the share of the
+    family's closest notice that the paragraph has, in word pairs; of a paragraph shorter
+    than the notice, the share of its own pairs. A row is ``confirmed`` when that reaches
+    ``min_similarity`` and the words that tell the licence and its version are there. At most
+    ``background`` passages are fetched for training. Null and empty texts have no notices;
+    rows that repeat key and text give one row. The paragraphs found are broadcast only when
+    they were counted to be at most ``broadcast_rows``.
     """
     spark = docs.sparkSession
-    paragraphs = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("paragraph", "content"))
-    licence_word = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribut|permission|rights reserved"
-    others = [r[0] for r in docs.select(F.substring_index(F.col(text), "\n", 1).alias("content"))
-              .where(~F.col("content").rlike(licence_word)).select(F.substring("content", 1, 400)).limit(background).collect()]
-    families, pairs, weights, intercepts = train_classifier(notices, others)
+    families, pairs, weights, intercepts = train_classifier(notices, background_texts(docs, key, text, background))
+    paragraphs = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), PARAGRAPH_END, -1)).alias("paragraph", "content"))
     table = spark.createDataFrame([(a, b, w.tolist()) for (a, b), w in zip(pairs, weights)], "a string, b string, weights array<double>")
     table = F.broadcast(table.select(F.xxhash64("a", "b").alias("pair"), "weights"))
     # Only numbers are shuffled: a hash stands for key, place and content of a paragraph.
@@ -149,30 +199,23 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text",
     totals = [(F.sum(F.get("weights", F.lit(i))) + float(intercepts[i])).alias(f"z{i}") for i in range(len(families))]
     scores = (paragraphs.select(identity.alias("id"), F.explode(_pair_keys(F.col("content"))).alias("pair"))
               .join(table.select("pair"), "pair", "left_semi").distinct().join(table, "pair").groupBy("id").agg(*totals))
-    z = [F.col(f"z{i}") for i in range(len(families))]
-    best = F.greatest(*z)
-    total = sum((F.exp(v - best) for v in z), F.lit(0.0))
-    likely = stored(scores.where(best > z[0]).select("id", F.array(*(F.exp(v - best) / total for v in z)).alias("probabilities")),
-                    "licences")
+    named = F.array(*(F.struct(F.lit(f).alias("family"), (1 / (1 + F.exp(-F.col(f"z{i}")))).alias("probability"))
+                      for i, f in enumerate(families) if i))
+    likely = scores.where("z0 < 0").select("id", F.filter(named, lambda f: f["probability"] > 0.5).alias("named"))
+    likely = stored(likely.where(F.size("named") > 0), "licences")
     if likely.count() <= broadcast_rows:
         likely = F.broadcast(likely)
-    # A notice can be wrapped: its name and its version then stand in lines next to each other.
-    lines = docs.select(F.col(key).alias("key"), F.split(F.col(text), "\n", -1).alias("lines"))
-    around = F.transform("lines", lambda line, i: F.struct(
-        line.alias("content"), F.concat_ws(" ", *(F.get("lines", i + n) for n in range(-3, 4))).alias("around")))
-    likely = (lines.select("key", F.posexplode(around).alias("paragraph", "line")).select("key", "paragraph", "line.*")
-              .withColumn("id", identity).join(likely, "id")
-              .select("key", "paragraph", "content", "probabilities", _pair_keys(F.col("content")).alias("own"),
-                      _pair_keys(F.col("around")).alias("near")))
-    known = spark.createDataFrame([(f, families.index(f), n, [" ".join(p) for p in _telling_pairs(n)]) for f, n in notices],
-                                  "family string, at int, notice string, telling array<string>")
-    known = known.select("family", "at", _pair_keys(F.col("notice")).alias("known"),
-                         F.flatten(F.transform("telling", _pair_keys)).alias("telling"))
-    similarity = F.size(F.array_intersect("own", "known")) / F.least(F.size("own"), F.size("known"))
-    found = likely.crossJoin(F.broadcast(known)).withColumn("similarity", similarity)
-    confirmed = (F.col("similarity") >= min_similarity) & (F.size(F.array_except("telling", "near")) == 0)
-    choice = F.max(F.struct(confirmed.alias("confirmed"), F.get("probabilities", F.col("at")).alias("probability"),
-                            "similarity", "family")).alias("best")
-    return (found.groupBy("key", "paragraph", "content").agg(choice)
-            .select(F.col("key").alias(key), "paragraph", "best.family", "best.probability", "best.similarity",
-                    "best.confirmed", F.col("content").alias("notice_text")))
+    found = (paragraphs.withColumn("id", identity).join(likely, "id").dropDuplicates(["id"])
+             .select("key", "paragraph", "content", _pair_keys(F.col("content")).alias("own"), F.explode("named").alias("named")))
+    known = spark.createDataFrame([(f, n, [list(p) for p in _telling_pairs(n)]) for f, n in notices],
+                                  "family string, notice string, telling array<array<string>>")
+    known = known.groupBy("family").agg(F.collect_list(F.struct(
+        _pair_keys(F.col("notice")).alias("pairs"),
+        F.transform("telling", lambda p: F.xxhash64(p[0], p[1])).alias("telling"))).alias("notices"))
+    compared = F.array_max(F.transform("notices", lambda n: F.struct(
+        (F.size(F.array_except(n["telling"], F.col("own"))) == 0).alias("telling"),
+        (F.size(F.array_intersect(F.col("own"), n["pairs"])) / F.least(F.size("own"), F.size(n["pairs"]))).alias("similarity"))))
+    return (found.withColumn("family", F.col("named.family")).join(F.broadcast(known), "family").withColumn("best", compared)
+            .select(F.col("key").alias(key), "paragraph", "family", "named.probability", "best.similarity",
+                    (F.col("best.telling") & (F.col("best.similarity") >= min_similarity)).alias("confirmed"),
+                    F.col("content").alias("notice_text")))

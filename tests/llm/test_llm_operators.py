@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.llm import toxicity, training_order
+from tenantlens.llm import licences, toxicity, training_order
 from tenantlens.llm.components import connected_components
 from tenantlens.llm.exact_duplicates import RadixTrie, distinct_texts, duplicate_report
 from tenantlens.llm.frequent_lines import line_frequency_report, without_frequent_lines
@@ -322,8 +322,7 @@ def test_training_half_holds_every_class(spark):
         column = {p: i for i, p in enumerate(pairs)}
 
         def family(text):
-            words = re.findall("[a-z0-9]+", text.lower())
-            found = {column[p] for p in zip(words, words[1:]) if p in column}
+            found = {column[p] for p in licences._pairs(text) if p in column}
             return families[int(np.argmax(weights[sorted(found)].sum(0) + intercepts))]
 
         assert {f for f, notice in NOTICES if family(notice) != f} == set()
@@ -334,7 +333,7 @@ def test_licences(spark):
     rows = [(1, "some words here\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."),
             (3, "a licence to nothing in particular"), (4, None), (5, ""), (2, "Licensed under the Apache License, Version 2.0.")]
     found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "MIT"), (2, 0, "Apache-2.0")} and len(found) == 2
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 0, "MIT"), (2, 0, "Apache-2.0")} and len(found) == 2
 
 
 def test_licences_inside_lines_and_of_similar_wording(spark):
@@ -352,6 +351,22 @@ def test_licences_inside_lines_and_of_similar_wording(spark):
     assert families == {f: {f} for f in texts if f not in ("older", "other")}
 
 
+def test_licence_titles_negations_and_mentions(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+              "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n")
+    texts = {"MIT License": ["MIT"], "The MIT License (MIT)\n\nCopyright (c) 2021 Some Body": ["MIT"], "Apache License": ["Apache"],
+             "GNU GENERAL PUBLIC LICENSE": ["GPL"], "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nmore": ["GPL-3.0"],
+             "This work is not released under the MIT License.": [], "We read about the MIT License in a book": [], header * 2: ["GPL-3.0"] * 2,
+             "This work is not released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+             "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+             "long words " * 200_000 + "Released under the ISC License.": ["ISC"]}
+    rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "MIT License", None)]
+    found = licence_notices(spark.createDataFrame(rows, "doc_id long, text string, family string")).where("confirmed").collect()
+    assert all(r.probability > 0.5 for r in found)
+    assert [sorted(r.family for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
+    assert [r.family for r in found if r.doc_id is None] == ["MIT"]
+
+
 def test_archives_return_every_page(spark):
     long = "<html>é" + "x" * 200
     rows = [(3, "http://a/", long), (2, "http://b/", long), (5, "u\r\nv", "short"), (6, None, "short"), (7, "c", None), (8, "d", "\r\n\r\n" * 40)]
