@@ -78,12 +78,21 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, from those of its words with the space before them."""
-        first, *rest = WORD_START.split(text)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = {word: self._pack(" " + word) for word in set(rest).difference(self.known)}
-        self.known.update((word, ids) for word, ids in new.items() if len(word) <= REMEMBERED_LENGTH)
-        return self._pack(first) + b"".join([self.known.get(word) or new[word] for word in rest])
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        first, *rest = text.split(" ")
+        new = set(rest).difference(known)
+        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
+            first, *rest = WORD_START.split(text)  # white space in runs
+            new = set(rest).difference(known)
+        ids = {word: self._pack(" " + word) for word in new}
+        known.update(ids)
+        packed = self._pack(first) + b"".join(map(known.__getitem__, rest))
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH or word[-1].isspace():
+                del known[word]
+        return packed
 
 
 def _tokenizer(ranks: bytes) -> WordTokenizer:
@@ -106,7 +115,7 @@ def _streams(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[
 
 
 def _cut(ranks: bytes, length: int, key_type: pa.DataType):
-    """Sequences of one input partition, numbered from 0."""
+    """Sequences of one input partition, numbered from 0; records are compressed until they are written."""
     def run(batches):
         part = TaskContext.get().partitionId()
         buffer, keys, done = bytearray(), [], 0
@@ -121,7 +130,7 @@ def _cut(ranks: bytes, length: int, key_type: pa.DataType):
             begun = np.searchsorted([at for at, _ in keys], np.arange(rows) * size, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(rows, part)), pa.array(np.arange(done, done + rows)), pa.array([keys[i][1] for i in begun], key_type),
-                 pa.array([len(r) // 2 for r in records], pa.int32()), pa.array(records, pa.binary())],
+                 pa.array([len(r) // 2 for r in records], pa.int32()), pa.array([pa.compress(r, "zstd", asbytes=True) for r in records], pa.binary())],
                 ["part", "number", "first_key", "n_tokens", "record"])
             done += rows
             open_key = [k for k in keys if k[0] <= rows * size][-1:]
@@ -149,12 +158,13 @@ def _write_shards(uri: str, length: int, span: int, padding: int):
                 files.move(part, f"{root}/{_shard_name(shard)}")
 
         for batch in batches:
-            for slot, record in zip(batch.column("slot").to_pylist(), batch.column("record").to_pylist()):
+            for slot, tokens, record in zip(*(batch.column(c).to_pylist() for c in ("slot", "n_tokens", "record"))):
                 if slot // span != shard:
                     close()
                     shard, part = slot // span, f"{root}/{uuid.uuid4().hex}.tmp"
                     sink = files.open_output_stream(part)
-                sink.write(record + np.full(length - len(record) // 2, padding, np.uint16).tobytes())
+                ids = pa.decompress(record, 2 * tokens, "zstd", asbytes=True)
+                sink.write(ids + np.full(length - tokens, padding, np.uint16).tobytes())
             yield batch.drop_columns(["record"])
         close()
     return run
