@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import rename_columns
 from tenantlens.schemas import ASSIGNMENT_FIELDS, CONNECTION_COLUMNS, CONNECTION_LISTING
+from tenantlens.sources.catalog import run_folder
 
 ASSIGNMENT_TUPLE = ["connection_id", *ASSIGNMENT_FIELDS]
 
@@ -60,11 +61,14 @@ def union_assignment_exports(flat: DataFrame, paged: DataFrame) -> DataFrame:
     return flat.unionByName(paged, allowMissingColumns=True).select(*cols)
 
 
+def assignment_tuples(flat: DataFrame, paged: DataFrame) -> DataFrame:
+    """(connection_id, assignment id, principal id, type, role) of both exports, repeats kept."""
+    return flat.select(*ASSIGNMENT_TUPLE).unionByName(paged.select(*ASSIGNMENT_TUPLE))
+
+
 def assignment_set(flat: DataFrame, paged: DataFrame) -> DataFrame:
-    """Distinct (connection_id, assignment id, principal id, type, role) tuples of both exports."""
-    return (flat.select(*ASSIGNMENT_TUPLE)
-            .unionByName(paged.select(*ASSIGNMENT_TUPLE))
-            .distinct())
+    """The distinct :func:`assignment_tuples` of both exports."""
+    return assignment_tuples(flat, paged).distinct()
 
 
 def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | None = None) -> DataFrame:
@@ -114,7 +118,18 @@ def unassigned_connections(connections: DataFrame, assignments: DataFrame) -> Da
             .select("connection_id", "connection_name", "connection_type", "connectivity_type"))
 
 
-def orphan_assignments(assignments: DataFrame, listing: DataFrame) -> DataFrame:
-    """Assignment tuples whose connection is null or not listed; the inventory drops them."""
-    listed = listing.select("connection_id").distinct()
-    return assignments.join(listed, "connection_id", "left_anti").select(*ASSIGNMENT_TUPLE)
+def orphan_assignments(assignments: DataFrame, listing: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """Distinct assignment tuples whose connection is null or not listed; the inventory drops them.
+
+    ``assignments`` may repeat. The connection ids are compared first, and only tuples of
+    unlisted ones are kept, before anything else of them is shuffled. Up to
+    ``broadcast_ids`` unlisted ids are sent to every task; more are joined by a shuffle.
+    """
+    spark = assignments.sparkSession
+    path = run_folder(spark, "unlisted_ids")
+    ids = assignments.select("connection_id").distinct()
+    ids.join(listing.select("connection_id").distinct(), "connection_id", "left_anti").write.parquet(path)
+    unlisted = spark.read.schema(ids.schema).parquet(path)
+    wanted = F.broadcast(unlisted) if unlisted.count() <= broadcast_ids else unlisted
+    return (assignments.join(wanted, assignments.connection_id.eqNullSafe(wanted.connection_id), "left_semi")
+            .select(*ASSIGNMENT_TUPLE).distinct())

@@ -34,6 +34,10 @@ class Exports:
         """The connection side of the inventory: the latest listing of each connection."""
         return inv.latest_listing(self.listing())
 
+    def assignment_tuples(self) -> DataFrame:
+        """The tuples of both exports as delivered, with repeats."""
+        return inv.assignment_tuples(self.flat_assignments(), self.paged_assignments())
+
     def assignments(self) -> DataFrame:
         """The assignment side of the inventory: distinct tuples of both exports."""
         return inv.assignment_set(self.flat_assignments(), self.paged_assignments())

@@ -129,7 +129,7 @@ def unassigned_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignment tuples whose connection is not listed."""
     ex = Exports(spark, tables_dir)
-    return inv.orphan_assignments(ex.assignments(), ex.listing())
+    return inv.orphan_assignments(ex.assignment_tuples(), ex.listing())
 
 
 def repeated_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

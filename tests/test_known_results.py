@@ -50,6 +50,14 @@ def test_unassigned_and_orphans(listed, assignments):
     assert {r[1] for r in rows(inventory.orphan_assignments(assignments, listed))} == {"a6", "a7"}
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_orphans_are_found_before_whole_tuples_are_shuffled(assignments, listed, broadcast_ids):
+    orphans = inventory.orphan_assignments(assignments.union(assignments), listed, broadcast_ids)
+    assert sorted(r[1] for r in rows(orphans)) == ["a6", "a7"]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi") and plan.count("Aggregate") == 1
+
+
 def test_distinct_keys_and_type_conflicts(spark, assignments):
     assert {r[0] for r in rows(principals.distinct_keys(assignments, "principal_id"))} == {"p1", "p2", "P1", None}
     mixed = spark.createDataFrame([("p", "User"), ("p", "Group"), ("q", "User"), ("q", None)], "principal_id string, principal_type string")
