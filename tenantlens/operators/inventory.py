@@ -21,6 +21,9 @@ ASSIGNMENT_TUPLE = ["connection_id", *ASSIGNMENT_FIELDS]
 # connection without any. Internal: the stored table does not carry it.
 ASSIGNED = "_assigned"
 
+# A connection with more assignment rows than this is not gathered in one task.
+BUSY_CONNECTION_ROWS = 100_000
+
 
 def latest_listing(listing: DataFrame) -> DataFrame:
     """Current state of each connection: its rows with the latest ``listed_at``, repeats once.
@@ -71,7 +74,8 @@ def assignment_set(flat: DataFrame, paged: DataFrame) -> DataFrame:
     return assignment_tuples(flat, paged).distinct()
 
 
-def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | None = None) -> DataFrame:
+def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | None = None,
+                    right_keys: DataFrame | None = None) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` written as an inner join plus an anti join.
 
     Spark can split a skewed partition of either side of an inner join at run time, but
@@ -80,11 +84,13 @@ def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | N
     from an anti join against the distinct right keys. Both read the same left rows with
     a key, so their shuffle is shared; rows with a null key never match and pass by.
     ``marker``, when given, names a boolean column that is true on matched rows.
+    ``right_keys`` may give the keys of ``right`` where they can be had for less.
     """
     right_cols = [c for c in right.columns if c != key]
     keyed, assigned = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
     matched = keyed.join(assigned, key, "inner")
-    unmatched = keyed.join(assigned.select(key).distinct(), key, "left_anti").unionByName(left.where(F.col(key).isNull()))
+    right_keys = (assigned if right_keys is None else right_keys.where(F.col(key).isNotNull())).select(key).distinct()
+    unmatched = keyed.join(right_keys, key, "left_anti").unionByName(left.where(F.col(key).isNull()))
     for c in right_cols:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     if marker:
@@ -106,9 +112,31 @@ def inventory_with_marker(listing: DataFrame, flat: DataFrame, paged: DataFrame)
     return attach_assignments(connections, assignments, marker=ASSIGNED)
 
 
+def attach_distinct_assignments(connections: DataFrame, tuples: DataFrame, busy_rows: int = BUSY_CONNECTION_ROWS) -> DataFrame:
+    """Left-join connection rows to the distinct ``tuples``, which may repeat, in one shuffle of them.
+
+    Tuples are dealt by connection and sorted once, so copies follow each other and all but
+    the first have a row number above their rank; the join uses the same order. Connections with more than ``busy_rows`` tuples are
+    counted first, and theirs are de-duplicated across tasks and joined apart. There are
+    at most as many such ids as ``busy_rows`` goes into the number of tuples.
+    """
+    key = "connection_id"
+    tuples = tuples.where(F.col(key).isNotNull())
+    busy = [r[0] for r in tuples.groupBy(key).count().where(F.col("count") > busy_rows).select(key).collect()]
+    is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False)) if busy else F.lit(False)
+    few = tuples.where(~is_busy)
+    within = Window.partitionBy(key).orderBy(*ASSIGNMENT_FIELDS)
+    once = (few.repartition(key).withColumns({"_row": F.row_number().over(within), "_rank": F.rank().over(within)})
+            .where("_row = _rank").drop("_row", "_rank"))
+    joined = left_join_split(connections.where(~is_busy), once, key, right_keys=few)
+    if busy:
+        joined = joined.unionByName(left_join_split(connections.where(is_busy), tuples.where(is_busy).distinct(), key))
+    return joined
+
+
 def build_inventory(listing: DataFrame, flat: DataFrame, paged: DataFrame) -> DataFrame:
     """The stored connections table: 11 connection columns and 4 assignment columns."""
-    return inventory_with_marker(listing, flat, paged).drop(ASSIGNED)
+    return attach_distinct_assignments(latest_listing(listing).select(*CONNECTION_COLUMNS), assignment_tuples(flat, paged))
 
 
 def unassigned_connections(connections: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def publish_access_report(spark: SparkSession, tables_dir: str, namespace: str |
     """Publish the access-report view over the stored inventory and a stored principals
     table, here the names kept by an earlier lookup run (the principal cache)."""
     ex = Exports(spark, tables_dir)
-    ns, _ = store(ex.inventory(), namespace, "connections")
+    ns, _ = store(ex.inventory_to_store(), namespace, "connections")
     cache = ex.table("principal_cache").select("principal_id", "principal_name")
     store(cache, ns, "principals")
     return spark.table(publish_view(spark, ns, REPORT_VIEW))

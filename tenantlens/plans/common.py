@@ -47,6 +47,10 @@ class Exports:
         df = inv.inventory_with_marker(self.listing(), self.flat_assignments(), self.paged_assignments())
         return df if marked else df.drop(inv.ASSIGNED)
 
+    def inventory_to_store(self) -> DataFrame:
+        """The inventory built for writing it whole; assignments are counted by connection at once."""
+        return inv.build_inventory(self.listing(), self.flat_assignments(), self.paged_assignments())
+
 
 def store(df: DataFrame, namespace: str | None, table: str) -> tuple[str, DataFrame]:
     """Write ``df`` as table ``table`` (a fresh namespace when none is given); read it back."""

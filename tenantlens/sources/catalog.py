@@ -70,10 +70,13 @@ def write_version(df: DataFrame, namespace: str, table: str, fmt: str = "parquet
     """Write ``df`` beside the versions of a table without showing it there; return its folder.
 
     A frame whose columns the table would refuse is refused before anything is written.
+    Parquet is compressed with zstd: most columns hold random hex ids, which Spark's
+    default codec hardly shrinks.
     """
     _added_columns(df, f"{_check_ident(namespace)}.{_check_ident(table)}")
     version = f"{namespace_folder(df.sparkSession, namespace)}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).mode("errorifexists").save(version)
+    codec = {"compression": "zstd"} if fmt == "parquet" else {}
+    df.write.format(fmt).options(**codec).mode("errorifexists").save(version)
     return version
 
 
@@ -117,7 +120,8 @@ def write_snapshot(df: DataFrame, namespace: str, table: str, fmt: str = "parque
 
 ACCESS_REPORT_VIEW_SQL = """
 CREATE OR REPLACE VIEW {ns}.{view} AS
-SELECT c.connection_id,
+SELECT /*+ SHUFFLE_HASH(p) */
+       c.connection_id,
        c.connection_name,
        c.gateway_id,
        c.connectivity_type,
@@ -140,7 +144,8 @@ def publish_view(spark: SparkSession, namespace: str, view: str = "connections_p
     The principal id comes from the principals side, as the published report always
     had it: a connection row whose principal is missing from the principals table shows
     a null id and name, which makes a stale principals table visible. The view is
-    resolved at query time, so it reflects later rewrites of either table.
+    resolved at query time, so it reflects later rewrites of either table. Each task looks
+    names up in its share of the principals, so the far larger connections aren't sorted.
     """
     for part in (namespace, view, connections_table, principals_table):
         _check_ident(part)

@@ -45,6 +45,18 @@ def test_inventory_join_shares_a_shuffle(spark, listed, assignments, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("busy_rows", [1, 3, 100])
+def test_repeated_assignments_are_attached_once(assignments, listed, busy_rows):
+    got = inventory.attach_distinct_assignments(listed, assignments.union(assignments), busy_rows)
+    assert rows(got) == rows(inventory.attach_assignments(listed, assignments))
+
+
+def test_assignments_are_shuffled_once_for_the_stored_inventory(assignments, listed):
+    plan = inventory.attach_distinct_assignments(listed, assignments)._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "connection_role_assignment_id" in line.split("hashpartitioning")[1]]
+    assert "REPARTITION_BY_COL" in plan and not whole
+
+
 def test_unassigned_and_orphans(listed, assignments):
     assert {r[0] for r in rows(inventory.unassigned_connections(listed, assignments))} == {None, "c4"}
     assert {r[1] for r in rows(inventory.orphan_assignments(assignments, listed))} == {"a6", "a7"}

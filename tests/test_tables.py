@@ -67,6 +67,7 @@ def test_view_follows_rewrites_and_listing(spark):
                    ns, "principals")
     view = publish_view(spark, ns)
     assert spark.table(view).first().principal_name == "Old"
+    assert "ShuffledHashJoin" in spark.table(view)._jdf.queryExecution().executedPlan().toString()
     write_snapshot(spark.createDataFrame([("p1", "New")], "principal_id string, principal_name string"),
                    ns, "principals")
     assert spark.table(view).first().principal_name == "New"
