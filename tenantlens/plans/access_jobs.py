@@ -23,7 +23,7 @@ def resolve_principal_names(spark: SparkSession, tables_dir: str, namespace: str
     """Store the inventory as ``connections``, then resolve its principals from the stored
     table and store them as ``principals``. No id is collected to the driver."""
     ex = Exports(spark, tables_dir)
-    ns, connections = store(ex.inventory(), namespace, "connections")
+    ns, connections = store(ex.inventory_to_store(), namespace, "connections")
     _, principals = store(pr.resolve_principal_names(connections, ex.table("directory_objects")),
                           ns, "principals")
     return principals
@@ -43,7 +43,7 @@ def access_report_from_exports(spark: SparkSession, tables_dir: str, namespace:
     """End to end: store the inventory, resolve and store fresh principal names, publish
     the access-report view and return it."""
     ex = Exports(spark, tables_dir)
-    ns, connections = store(ex.inventory(), namespace, "connections")
+    ns, connections = store(ex.inventory_to_store(), namespace, "connections")
     store(pr.resolve_principal_names(connections, ex.table("directory_objects")), ns, "principals")
     return spark.table(publish_view(spark, ns, REPORT_VIEW))
 
