@@ -100,7 +100,7 @@ def inventory_access_changes(spark: SparkSession, tables_dir: str, namespace: st
     """
     ns = create_namespace(spark, namespace)
     name = f"{ns}.{table}"
-    inventory = Exports(spark, tables_dir).inventory()
+    inventory = Exports(spark, tables_dir).inventory_to_store()
     version = write_version(inventory, ns, table)
     newer = spark.read.schema(inventory.schema).parquet(version)
     older = spark.table(name) if spark.catalog.tableExists(name) else newer.limit(0)
