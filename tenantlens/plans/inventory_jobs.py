@@ -61,7 +61,7 @@ def latest_listing_per_connection(spark: SparkSession, tables_dir: str) -> DataF
 
 def build_connection_inventory(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Build the inventory and store it as table ``connections`` (an atomic full overwrite)."""
-    _, table = store(Exports(spark, tables_dir).inventory(), namespace, "connections")
+    _, table = store(Exports(spark, tables_dir).inventory_to_store(), namespace, "connections")
     return table
 
 
@@ -85,7 +85,7 @@ def overwrite_inventory_snapshot(spark: SparkSession, tables_dir: str, namespace
     operation, so a failed or stopped write leaves the old snapshot intact.
     """
     ns = create_namespace(spark, namespace)
-    return spark.table(write_snapshot(Exports(spark, tables_dir).inventory(), ns, table))
+    return spark.table(write_snapshot(Exports(spark, tables_dir).inventory_to_store(), ns, table))
 
 
 def inventory_access_changes(spark: SparkSession, tables_dir: str, namespace: str | None = None,
