@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tenantlens.sources.catalog import run_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet into a new shared folder and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it ran, not the steps before.
+    ``options`` are those of Spark's Parquet writer.
     """
     path = f"{run_folder(df.sparkSession, purpose)}/{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

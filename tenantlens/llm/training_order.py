@@ -38,6 +38,10 @@ WORD_START = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 #: Most partitions that shards are dealt to; beyond as many shards, one task writes several.
 WRITERS = 100_000
+#: How hard zstd tries on records.
+LEVEL = 3
+#: Stored sequences are compressed many at a time, which takes less room than each alone.
+PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6", "parquet.page.size": str(8 << 20), "parquet.enable.dictionary": "false"}
 _memory: dict[int, tuple] = {}
 
 
@@ -115,7 +119,7 @@ def _streams(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[
 
 
 def _cut(ranks: bytes, length: int, key_type: pa.DataType):
-    """Sequences of one input partition, numbered from 0; records are compressed until they are written."""
+    """Sequences of one input partition, numbered from 0."""
     def run(batches):
         part = TaskContext.get().partitionId()
         buffer, keys, done = bytearray(), [], 0
@@ -130,7 +134,7 @@ def _cut(ranks: bytes, length: int, key_type: pa.DataType):
             begun = np.searchsorted([at for at, _ in keys], np.arange(rows) * size, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(rows, part)), pa.array(np.arange(done, done + rows)), pa.array([keys[i][1] for i in begun], key_type),
-                 pa.array([len(r) // 2 for r in records], pa.int32()), pa.array([pa.compress(r, "zstd", asbytes=True) for r in records], pa.binary())],
+                 pa.array([len(r) // 2 for r in records], pa.int32()), pa.array(records, pa.binary())],
                 ["part", "number", "first_key", "n_tokens", "record"])
             done += rows
             open_key = [k for k in keys if k[0] <= rows * size][-1:]
@@ -198,7 +202,7 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
     kind = texts.schema["key"].dataType.simpleString()
     key_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
     sequences = stored(texts.mapInArrow(_cut(ranks, length, key_type),
-                                        f"part long, number long, first_key {kind}, n_tokens int, record binary"), "sequences")
+                                        f"part long, number long, first_key {kind}, n_tokens int, record binary"), "sequences", **PACKED)
     # A row for each task of the step before: no more than Spark's driver has scheduled.
     counts = sorted(map(tuple, sequences.groupBy("part").count().collect()))
     *starts, total = itertools.accumulate((count for _, count in counts), initial=0)
@@ -208,8 +212,13 @@ def write_training_order(docs: DataFrame, folder: str | None = None, key: str =
     def slot(number: pd.Series) -> pd.Series:
         return pd.Series(feistel_places(number.to_numpy(), total, seed))
 
+    @F.pandas_udf("binary")
+    def compressed(record: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd", LEVEL)
+        return record.map(lambda r: codec.compress(r, asbytes=True))
+
     placed = sequences.join(F.broadcast(starts), "part").select(
-        slot(F.col("start") + F.col("number")).alias("slot"), "first_key", "n_tokens", "record")
+        slot(F.col("start") + F.col("number")).alias("slot"), "first_key", "n_tokens", compressed("record").alias("record"))
     shard = F.floor(F.col("slot") / span)
     writers = min(WRITERS, max(1, -(-total // span)))
     written = stored(placed.repartitionById(writers, (shard % writers).cast("int")).sortWithinPartitions("slot").mapInArrow(

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,6 +258,14 @@ def test_slots_are_the_permutation_and_tokens_those_of_whole_texts(spark, docs,
     assert all(r.shard == s // 100 and r.offset == s % 100 * 128 for s, r in index.items())
 
 
+def test_stored_sequences_take_less_room_than_each_compressed_alone(spark, docs, tmp_path, monkeypatch):
+    seen, store = {}, training_order.stored
+    monkeypatch.setattr(training_order, "stored", lambda df, purpose, **options: seen.setdefault(purpose, store(df, purpose, **options)))
+    write_training_order(docs.coalesce(1), f"{tmp_path}/shards", length=64, span=100)
+    size = sum(os.path.getsize(file.removeprefix("file://")) for file in seen["sequences"].inputFiles())
+    assert size < sum(len(pa.compress(r.tobytes(), "zstd", asbytes=True)) for r in read_training_order(f"{tmp_path}/shards", length=64))
+
+
 def test_folders_are_where_spark_puts_them(spark, tmp_path):
     assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b" and arrow_uri("hdfs://host:8020/x") == "hdfs://host:8020/x"
     assert arrow_uri("file:/x") == arrow_uri("file:///x") == arrow_uri("/x") == "file:///x"
