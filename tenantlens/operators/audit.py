@@ -42,7 +42,8 @@ def access_mismatches(connections: DataFrame, assignments: DataFrame,
 
     ``connections`` gives the group of each connection (the inventory or its connection
     side); ``assignments`` gives (connection_id, principal_id, role) rows (the inventory
-    or the assignment set). A principal's role set on a connection is its distinct
+    or the assignment set, repeats allowed). :func:`group_members` and the assignments of
+    :func:`access_to` give the same findings for less. A principal's role set on a connection is its distinct
     roles there, null counting as a value.
 
     The role sets are built per (connection, principal) before group keys are attached,
@@ -145,11 +146,26 @@ def access_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 GRANT = ["principal_id", "principal_type", "role"]
 
+# Most connection ids that are sent to every task, as hashes of 8 bytes.
+SENT_HASHES = 4_000_000
+
 
 def group_members(connections: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
     """(keys, connection_id) of the connections in each duplicate group."""
     members = connections.where(F.col("connection_path").isNotNull()).select(*keys, "connection_id").distinct()
-    return _null_safe_join(members.alias("m"), duplicate_connections(connections, keys).select(*keys).alias("g"), keys, "left_semi")
+    return _null_safe_join(members.alias("m"), duplicate_connections(members, keys).select(*keys).alias("g"), keys, "left_semi")
+
+
+def access_to(members: DataFrame, assignments: DataFrame, sent_hashes: int = SENT_HASHES) -> DataFrame:
+    """The ``assignments`` of the connections in ``members``, picked before they are shuffled.
+
+    Up to ``sent_hashes`` ids are sent to every task as 64-bit hashes, by which a few other
+    connections may stay; with more ids all assignments stay. So an exact join must follow.
+    """
+    if members.count() > sent_hashes:
+        return assignments
+    hashes = members.select(F.xxhash64("connection_id").alias("_hash")).distinct()
+    return assignments.join(F.broadcast(hashes), F.xxhash64("connection_id") == F.col("_hash"), "left_semi")
 
 
 def connections_to_keep(connections: DataFrame, grants: DataFrame, keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
@@ -194,13 +210,13 @@ def _mismatch_counts(members: DataFrame, mismatches: DataFrame, keys: list[str])
 
 
 def connection_issues(connections: DataFrame, assignments: DataFrame, mismatches: DataFrame, owners: DataFrame,
-                      keys: list[str] = DUPLICATE_KEYS) -> DataFrame:
+                      keys: list[str] = DUPLICATE_KEYS, members: DataFrame | None = None) -> DataFrame:
     """(connection_id, issue, n_principals): every ownership, duplicate and access issue of each connection.
 
     ``mismatches`` is :func:`access_mismatches`; ``owners`` has connection_id, owner_ids and
-    owner_names for every connection.
+    owner_names for every connection. ``members`` may give the stored :func:`group_members`.
     """
-    members = group_members(connections, keys)
+    members = group_members(connections, keys) if members is None else members
     assigned = assignments.where(F.col("connection_id").isNotNull()).select("connection_id").distinct().withColumn("_assigned", F.lit(True))
     ownership = (F.when(F.col("_assigned").isNull(), "unassigned").when(F.size("owner_ids") == 0, "no_owner")
                  .when(F.size("owner_names") == 0, "unnamed_owner"))

@@ -19,8 +19,9 @@ def duplicate_connections(spark: SparkSession, tables_dir: str, namespace: str |
 def access_mismatches(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Store and return principals with partial access or differing roles in a duplicate group."""
     ex = Exports(spark, tables_dir)
-    _, table = store(audit.access_mismatches(ex.connections(), ex.assignments()),
-                     namespace, "access_mismatches")
+    ns, members = store(audit.group_members(ex.connections()), namespace, "duplicate_members")
+    _, table = store(audit.access_mismatches(members, audit.access_to(members, ex.assignment_tuples())),
+                     ns, "access_mismatches")
     return table
 
 
@@ -46,6 +47,8 @@ def connection_audit(spark: SparkSession, tables_dir: str, namespace: str | None
     ns, connections = store(ex.connections(), namespace, "latest_connections")
     _, assignments = store(ex.assignments(), ns, "distinct_assignments")
     names = pr.directory_names(ex.table("directory_objects")).withColumnRenamed("id", "principal_id")
-    _, issues = store(audit.connection_issues(connections, assignments, audit.access_mismatches(connections, assignments),
-                                              usage.connection_owner_names(connections, assignments, names)), ns, "connection_issues")
+    _, members = store(audit.group_members(connections), ns, "duplicate_members")
+    _, mismatches = store(audit.access_mismatches(members, audit.access_to(members, assignments)), ns, "access_mismatches")
+    owners = usage.connection_owner_names(connections, assignments, names)
+    _, issues = store(audit.connection_issues(connections, assignments, mismatches, owners, members=members), ns, "connection_issues")
     return issues

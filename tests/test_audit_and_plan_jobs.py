@@ -1,5 +1,6 @@
 """Merge plans, change plans, departed access, profiles and raw exports on small made-up tables, with results written by hand."""
 
+import datetime
 import json
 
 import pytest
@@ -7,12 +8,27 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators import audit, changes, deployments, principals, usage
 from tenantlens.operators.numbering import number_within
+from tenantlens.plans.audit_jobs import connection_audit
 from tenantlens.plans.inventory_jobs import build_connection_inventory, inventory_from_raw_exports
 from tenantlens.functions.columns import EXPORT_HEADERS
+from tenantlens.schemas import EXPORT_SCHEMAS
 
 CONNECTIONS = "connection_id string, connection_type string, connection_path string, connectivity_type string, gateway_id string"
 
 
+def build_small_exports(spark, folder):
+    """Made-up exports: two connections to one target and a single one, each with one user."""
+    rows = {name: [] for name in ("connection_listing", "assignment_rows", "assignment_pages", "directory_objects")}
+    at = datetime.datetime(2026, 1, 1)
+    for n, (c, path, user, role) in enumerate([("a", "db", "u", "Owner"), ("b", "db", "v", "User"), ("z", "other", "u", "Owner")]):
+        rows["connection_listing"].append({"connection_id": c, "connection_type": "SQL", "connection_path": path, "connectivity_type": "Cloud", "listed_at": at})
+        rows["assignment_rows"].append({"connection_id": c, "connection_role_assignment_id": f"r{n}", "principal_id": user, "principal_type": "User",
+                                        "role": role, "fetch_seq": n, "fetched_at": at})
+    for name, some in rows.items():
+        schema = EXPORT_SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in some], schema).write.parquet(f"{folder}/{name}.parquet")
+
+
 def same(df, *rows):
     assert sorted(map(repr, (tuple(r) for r in df.collect()))) == sorted(map(repr, rows))
 
@@ -83,6 +99,32 @@ def test_connection_issues(spark, connections):
          ("y", "unassigned", 0), ("n", "unassigned", 0), ("m", "unassigned", 0))
 
 
+@pytest.mark.parametrize("sent_hashes", [0, 100])
+def test_mismatches_need_only_the_access_to_duplicates(spark, connections, sent_hashes):
+    grants = spark.createDataFrame([("a", "u", "User"), ("b", "u", "Owner"), ("c", "u", None), ("x", "v", "Owner"), ("z", "w", "Owner"), ("gone", "w", "User")] * 2,
+                                   "connection_id string, principal_id string, role string")
+    members = audit.group_members(connections)
+    access = audit.access_to(members, grants, sent_hashes)
+    assert {r.connection_id for r in access.collect()} == ({*"abcx"} if sent_hashes else {*"abcxz", "gone"})
+    assert "Exchange hashpartitioning" not in access._jdf.queryExecution().sparkPlan().toString()
+    same(audit.access_mismatches(members, access), *map(tuple, audit.access_mismatches(connections, grants).collect()))
+    owners = usage.connection_owner_names(connections, grants, spark.createDataFrame([("w", "Wim")], "principal_id string, principal_name string"))
+    expected = audit.connection_issues(connections, grants, audit.access_mismatches(connections, grants), owners)
+    same(audit.connection_issues(connections, grants, audit.access_mismatches(members, access), owners, members=members), *map(tuple, expected.collect()))
+
+
+def test_audit_shuffles_no_access_of_single_connections(spark, tmp_path, monkeypatch):
+    """The role sets of the stored audit come from duplicates alone."""
+    seen = []
+    mismatches = audit.access_mismatches
+    monkeypatch.setattr(audit, "access_mismatches", lambda members, access: seen.append(access) or mismatches(members, access))
+    build_small_exports(spark, tmp_path)
+    issues = connection_audit(spark, str(tmp_path))
+    assert {r.connection_id for r in seen[0].collect()} == {"a", "b"}
+    same(issues, ("a", "duplicate", 0), ("b", "duplicate", 0), ("a", "partial_access", 2), ("b", "partial_access", 2),
+         ("a", "unnamed_owner", 1), ("b", "no_owner", 0), ("z", "unnamed_owner", 1))
+
+
 def test_departed_principals_differ_in_case_only(spark):
     access = spark.createDataFrame([("c", "ID-1", "Owner"), ("c", "ID-1", None), ("c", "id-2", "User"), ("d", "id-1", "Owner"), ("d", "id-2", "Owner"),
                                     ("e", "never", "Owner"), ("e", "id-1 ", "User")], "connection_id string, principal_id string, role string")
