@@ -75,7 +75,7 @@ def assignment_set(flat: DataFrame, paged: DataFrame) -> DataFrame:
 
 
 def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | None = None,
-                    right_keys: DataFrame | None = None) -> DataFrame:
+                    skewed: bool = True) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` written as an inner join plus an anti join.
 
     Spark can split a skewed partition of either side of an inner join at run time, but
@@ -84,19 +84,23 @@ def left_join_split(left: DataFrame, right: DataFrame, key: str, marker: str | N
     from an anti join against the distinct right keys. Both read the same left rows with
     a key, so their shuffle is shared; rows with a null key never match and pass by.
     ``marker``, when given, names a boolean column that is true on matched rows.
-    ``right_keys`` may give the keys of ``right`` where they can be had for less.
+    Where no key has very many rows of ``right``, ``skewed=False`` keeps it a plain left
+    join, which reads each side once.
     """
     right_cols = [c for c in right.columns if c != key]
+    cols = [*left.columns, *right_cols, *([marker] if marker else [])]
+    if not skewed:
+        hits = right.withColumn(marker, F.lit(True)) if marker else right
+        joined = left.join(hits, key, "left")
+        return (joined.withColumn(marker, F.coalesce(marker, F.lit(False))) if marker else joined).select(*cols)
     keyed, assigned = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
     matched = keyed.join(assigned, key, "inner")
-    right_keys = (assigned if right_keys is None else right_keys.where(F.col(key).isNotNull())).select(key).distinct()
-    unmatched = keyed.join(right_keys, key, "left_anti").unionByName(left.where(F.col(key).isNull()))
+    unmatched = keyed.join(assigned.select(key).distinct(), key, "left_anti").unionByName(left.where(F.col(key).isNull()))
     for c in right_cols:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     if marker:
         matched = matched.withColumn(marker, F.lit(True))
         unmatched = unmatched.withColumn(marker, F.lit(False))
-    cols = [*left.columns, *right_cols, *([marker] if marker else [])]
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
@@ -128,7 +132,7 @@ def attach_distinct_assignments(connections: DataFrame, tuples: DataFrame, busy_
     within = Window.partitionBy(key).orderBy(*ASSIGNMENT_FIELDS)
     once = (few.repartition(key).withColumns({"_row": F.row_number().over(within), "_rank": F.rank().over(within)})
             .where("_row = _rank").drop("_row", "_rank"))
-    joined = left_join_split(connections.where(~is_busy), once, key, right_keys=few)
+    joined = left_join_split(connections.where(~is_busy), once, key, skewed=False)
     if busy:
         joined = joined.unionByName(left_join_split(connections.where(is_busy), tuples.where(is_busy).distinct(), key))
     return joined

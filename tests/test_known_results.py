@@ -26,8 +26,9 @@ def listed(spark):
          (None, "no id", "Cloud", "Web")], "connection_id string, connection_name string, connectivity_type string, connection_type string")
 
 
-def test_left_join_keeps_unmatched_and_null_keys(listed, assignments):
-    got = inventory.left_join_split(listed, assignments, "connection_id", "hit").select(
+@pytest.mark.parametrize("skewed", [True, False])
+def test_left_join_keeps_unmatched_and_null_keys(listed, assignments, skewed):
+    got = inventory.left_join_split(listed, assignments, "connection_id", "hit", skewed).select(
         "connection_name", "connection_role_assignment_id", "hit")
     assert rows(got) == sorted([("one", "a1", True), ("one", "a2", True), ("two", "a3", True), ("two", "a4", True),
                                 ("three", "a5", True), (None, None, False), ("no id", None, False)], key=str)
@@ -57,6 +58,11 @@ def test_assignments_are_shuffled_once_for_the_stored_inventory(assignments, lis
     assert "REPARTITION_BY_COL" in plan and not whole
 
 
+def test_stored_inventory_joins_ordinary_connections_once(assignments, listed):
+    plan = inventory.attach_distinct_assignments(listed, assignments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Join LeftOuter" in plan
+
+
 def test_unassigned_and_orphans(listed, assignments):
     assert {r[0] for r in rows(inventory.unassigned_connections(listed, assignments))} == {None, "c4"}
     assert {r[1] for r in rows(inventory.orphan_assignments(assignments, listed))} == {"a6", "a7"}
