Connections of a principal: names and roles are gathered for the chosen principal only (connections_of_principal)

Symptom: finding the busiest principal and its connections shuffled 436 MB and read 655 MB of shuffled data for 0.09 GB of exports.
Evidence: the plan built the inventory twice, and grouped names and roles of every principal on every connection, though all but one principal were dropped at the end.
Fix: the busiest principal is found by a subquery over ids and counts, and the result is built as for a given principal, with the filter at the scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 499 s, shuffle 4.90 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.21 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 822 -> 436 MB; at 6 GB of input CPU 3080 -> 2238 s, shuffle 31.27 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 7.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 629 -> 556 s, shuffle 4.56 -> 3.86 GB, spill 0.04 -> 0.00 GB, read 0.68 -> 1.19 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 907 -> 655 MB.

@@ -84,29 +84,22 @@ def principal_access_top_k(counts: DataFrame, names: DataFrame, k: int = 100) ->
 def connections_of_principal(inventory: DataFrame, principal: str | None = None) -> DataFrame:
     """Every connection one principal can use, with its distinct roles there.
 
-    Given a principal, the filter reaches the scans. Without one, the principal with
-    the most inventory rows (ties to the smallest id) is taken: the inventory is
-    reduced once to one row per (principal, connection), the choice is a distributed
-    top-1 over those rows, and the chosen row meets them in a broadcast inner join of
-    one row, so both uses share one pass over the inventory.
+    Without a principal, the one with the most inventory rows (ties to the smallest id) is
+    taken. It is found from ids and counts alone, as a subquery, so in both cases the
+    filter reaches the scans and names and roles are gathered for that principal only.
     """
-    if principal is not None:
-        rows = inventory.where(F.col("principal_id") == F.lit(principal))
-        return (rows.groupBy("connection_id")
-                .agg(F.min("connection_name").alias("connection_name"),
-                     F.min("connection_type").alias("connection_type"),
-                     sorted_set("role").alias("roles")))
-    pairs = (inventory.where(F.col("principal_id").isNotNull())
-             .groupBy("principal_id", "connection_id")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.min("connection_name").alias("connection_name"),
-                  F.min("connection_type").alias("connection_type"),
-                  sorted_set("role").alias("roles")))
-    chosen = (pairs.groupBy("principal_id").agg(F.sum("_n").alias("_total"))
-              .orderBy(F.desc("_total"), F.asc("principal_id")).limit(1)
-              .select("principal_id"))
-    return (pairs.join(F.broadcast(chosen), "principal_id", "inner")
-            .select("connection_id", "connection_name", "connection_type", "roles"))
+    if principal is None:
+        wanted = (inventory.where(F.col("principal_id").isNotNull())
+                  .groupBy("principal_id").agg(F.count(F.lit(1)).alias("_total"))
+                  .orderBy(F.desc("_total"), F.asc("principal_id")).limit(1)
+                  .select("principal_id").scalar())
+    else:
+        wanted = F.lit(principal)
+    return (inventory.where(F.col("principal_id") == wanted)
+            .groupBy("connection_id")
+            .agg(F.min("connection_name").alias("connection_name"),
+                 F.min("connection_type").alias("connection_type"),
+                 sorted_set("role").alias("roles")))
 
 
 def connection_owner_names(connections: DataFrame, assignments: DataFrame, names: DataFrame) -> DataFrame:

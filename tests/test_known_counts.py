@@ -55,6 +55,16 @@ def test_connections_of_the_busiest_and_of_a_given_principal(held):
     same(usage.connections_of_principal(held, "p2"), ("c1", "one", "SQL", ["User"]), ("c4", None, "Web", ["User"]))
 
 
+def test_connections_of_the_busiest_principal(spark):
+    schema = "principal_id string, connection_id string, connection_name string, connection_type string, role string"
+    held = spark.createDataFrame([(None, "c1", "one", "SQL", "User")] * 3 + [("", "c1", "one", "SQL", None)] * 2
+                                 + [("p1", "c2", "two", "SQL", "User"), ("p1", "c2", "2", None, "User")], schema)
+    same(usage.connections_of_principal(held), ("c1", "one", "SQL", []))
+    same(usage.connections_of_principal(held.where("principal_id = 'p1'")), ("c2", "2", "SQL", ["User"]))
+    same(usage.connections_of_principal(held.where("principal_id IS NULL")))
+    same(usage.connections_of_principal(held.limit(0)))
+
+
 def test_owners(held, names):
     same(usage.connections_without_owner(held), ("c3", 1), ("c4", 1), ("c5", 0))
     same(usage.connection_owner_names(held, held, names), ("c1", ["p1"], ["Ann"], 1), ("c2", ["p1"], ["Ann"], 1),

@@ -33,6 +33,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "LeftAnti" not in plan
 
 
+def test_busiest_principal_filters_the_exports_before_they_are_combined(spark, small_dir):
+    plan = all_jobs()["connections_of_principal"](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    combined, exports = plan.split("Union", 1)
+    assert "scalar-subquery" not in combined
+    assert "= scalar-subquery" in exports
+
+
+
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
